@@ -1,0 +1,168 @@
+"""Tables kept as immutable versions with a commit log, for rule-based rewrites.
+
+Layout under ``root``::
+
+    _log/<version>-<token>/part-*.json   one commit record per version
+    data/v<version>-<token>/             the Parquet files of a version
+
+A rewrite writes its data to a fresh folder first and then appends one small commit record.
+Readers only follow committed records, so the previous version stays readable until the new one
+is committed, an interrupted write leaves nothing visible, and no file is ever deleted. Version 0
+may point at the original table where it already lives, so registering a table copies nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable, Mapping
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("token", StringType(), False),
+        StructField("location", StringType(), False),
+        StructField("format", StringType(), False),
+        StructField("operation", StringType(), False),
+        StructField("params", StringType(), False),
+        StructField("parent", LongType(), True),
+        StructField("committed_at", StringType(), False),
+    ]
+)
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed the same version first."""
+
+
+class VersionedTable:
+    """One logical table whose every rewrite is a new, separately readable version."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # The log is metadata: one short record per version.
+    def log(self) -> list[dict[str, Any]]:
+        try:
+            rows = (
+                self.spark.read.schema(LOG_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.root}/_log")
+                .collect()
+            )
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return []
+            raise
+        winners: dict[int, dict[str, Any]] = {}
+        for row in rows:
+            rec = row.asDict()
+            best = winners.get(rec["version"])
+            if best is None or rec["token"] < best["token"]:
+                winners[rec["version"]] = rec
+        return [winners[v] for v in sorted(winners)]
+
+    def current_version(self) -> int | None:
+        entries = self.log()
+        return entries[-1]["version"] if entries else None
+
+    def record(self, version: int | None = None) -> dict[str, Any]:
+        entries = self.log()
+        if not entries:
+            raise LookupError(f"{self.root} has no committed version")
+        if version is None:
+            return entries[-1]
+        for rec in entries:
+            if rec["version"] == version:
+                return rec
+        raise LookupError(f"{self.root} has no committed version {version}")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The data of a committed version (the latest by default)."""
+        rec = self.record(version)
+        return self.spark.read.format(rec["format"]).load(rec["location"])
+
+    def _append(self, rec: dict[str, Any]) -> None:
+        folder = f"{self.root}/_log/{rec['version']:08d}-{rec['token']}"
+        self.spark.createDataFrame([rec], LOG_SCHEMA).coalesce(1).write.mode(
+            "errorifexists"
+        ).json(folder)
+        if self.record(rec["version"])["token"] != rec["token"]:
+            raise ConcurrentCommit(f"version {rec['version']} of {self.root} was taken")
+
+    def initialize(self, location: str, file_format: str = "parquet") -> int:
+        """Register an existing table as version 0, once; returns 0."""
+        for rec in self.log():
+            if rec["version"] == 0:
+                if rec["location"] != location:
+                    raise ValueError(f"{self.root} already starts from {rec['location']}")
+                return 0
+        self._append(_record(0, location, file_format, "register", {}, None))
+        return 0
+
+    def commit(
+        self, df: DataFrame, operation: str, params: Mapping[str, Any], parent: int | None
+    ) -> int:
+        """Write ``df`` as the next version and commit it; returns the new version number."""
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        token = uuid.uuid4().hex[:12]
+        location = f"{self.root}/data/v{version:08d}-{token}"
+        df.write.mode("errorifexists").parquet(location)
+        rec = _record(version, location, "parquet", operation, params, parent)
+        rec["token"] = token
+        self._append(rec)
+        return version
+
+    def apply_once(
+        self,
+        operation: str,
+        params: Mapping[str, Any],
+        transform: Callable[[DataFrame], DataFrame],
+        base_version: int | None = None,
+    ) -> int:
+        """Apply ``transform`` to ``base_version`` unless that was already committed.
+
+        The same operation with the same parameters on the same base version is committed at most
+        once, so a job restarted after a stop returns the existing result instead of applying the
+        rewrite a second time.
+        """
+        base = self.current_version() if base_version is None else base_version
+        if base is None:
+            raise LookupError(f"{self.root} has no version to rewrite")
+        wanted = _params_text(params)
+        for rec in self.log():
+            if rec["parent"] == base and rec["operation"] == operation and rec["params"] == wanted:
+                return rec["version"]
+        return self.commit(transform(self.read(base)), operation, params, base)
+
+
+def _params_text(params: Mapping[str, Any]) -> str:
+    return json.dumps(dict(params), sort_keys=True, default=str)
+
+
+def _record(
+    version: int,
+    location: str,
+    file_format: str,
+    operation: str,
+    params: Mapping[str, Any],
+    parent: int | None,
+) -> dict[str, Any]:
+    return {
+        "version": version,
+        "token": uuid.uuid4().hex[:12],
+        "location": location,
+        "format": file_format,
+        "operation": operation,
+        "params": _params_text(params),
+        "parent": parent,
+        "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+    }
