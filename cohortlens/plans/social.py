@@ -21,7 +21,11 @@ from cohortlens.operators import degree, rank_top, reciprocal_edges, recode, sta
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.plans.hospital import versioned_copy
 
-ONE = F.lit(1).cast("bigint")
+
+
+def _one() -> Column:
+    """The BIGINT literal 1 (built per call: a Column needs an active session)."""
+    return F.lit(1).cast("bigint")
 
 
 def _zero(name: str) -> Column:
@@ -50,14 +54,14 @@ def photo_counts(
     """
     parts, aggs = [], []
     if likes is not None:
-        parts.append(likes.select("photo_id", ONE.alias("_l"),
+        parts.append(likes.select("photo_id", _one().alias("_l"),
                                   F.col("user_id").isNotNull().cast("bigint").alias("_lr")))
         aggs += [F.count("_l").alias("like_count"), F.sum("_lr").alias("liker_rows")]
     if comments is not None:
-        parts.append(comments.select("photo_id", ONE.alias("_c")))
+        parts.append(comments.select("photo_id", _one().alias("_c")))
         aggs.append(F.count("_c").alias("comment_count"))
     if photo_tags is not None:
-        parts.append(photo_tags.select("photo_id", ONE.alias("_t")))
+        parts.append(photo_tags.select("photo_id", _one().alias("_t")))
         aggs.append(F.count("_t").alias("tag_count"))
     return stack_by_key("photo_id", parts).groupBy("photo_id").agg(*aggs)
 
@@ -88,9 +92,9 @@ def user_activity_summary(
     """Posts, distinct photos liked and comments written by every user."""
     liked = likes.select("user_id", "photo_id").distinct()
     stacked = stack_by_key("user_id", [
-        photos.select("user_id", ONE.alias("_p")),
-        liked.select("user_id", ONE.alias("_l")),
-        comments.select("user_id", ONE.alias("_c")),
+        photos.select("user_id", _one().alias("_p")),
+        liked.select("user_id", _one().alias("_l")),
+        comments.select("user_id", _one().alias("_c")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.count("_p").alias("post_count"),
@@ -156,10 +160,10 @@ def user_totals(
     ``COUNT(*)`` over a left join would; :func:`user_totals_exact` turns it off.
     """
     level = _photo_level(photos, photo_counts(likes=likes, photo_tags=photo_tags))
-    likes_term = F.greatest("like_count", ONE) if unliked_counts_one else F.col("like_count")
+    likes_term = F.greatest("like_count", _one()) if unliked_counts_one else F.col("like_count")
     stacked = stack_by_key("user_id", [
         level.select("user_id", likes_term.alias("_l"), F.col("tag_count").alias("_t")),
-        comments.select("user_id", ONE.alias("_c")),
+        comments.select("user_id", _one().alias("_c")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.sum("_l").alias("total_likes"),
@@ -199,8 +203,8 @@ def user_like_hour_engagement(users: DataFrame, likes: DataFrame, comments: Data
         F.col("id").alias("user_id"),
         "username",
         "engagement_hour",
-        (L * F.greatest(C, ONE)).alias("total_likes"),
-        (F.greatest(L, ONE) * C).alias("total_comments"),
+        (L * F.greatest(C, _one())).alias("total_likes"),
+        (F.greatest(L, _one()) * C).alias("total_comments"),
     )
 
 
@@ -216,9 +220,9 @@ def user_distinct_totals(
         .distinct()
     )
     stacked = stack_by_key("user_id", [
-        level.where(F.col("like_count") > 0).select("user_id", ONE.alias("_l")),
-        comments.select("user_id", ONE.alias("_c")),
-        owned_tags.select("user_id", ONE.alias("_t")),
+        level.where(F.col("like_count") > 0).select("user_id", _one().alias("_l")),
+        comments.select("user_id", _one().alias("_c")),
+        owned_tags.select("user_id", _one().alias("_t")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.count("_l").alias("total_likes"),
@@ -232,10 +236,10 @@ def user_distinct_totals(
 
 def _given(likes: DataFrame, comments: DataFrame, follows: DataFrame | None = None) -> DataFrame:
     """Per acting user: likes given, comments written and (optionally) follows made."""
-    parts = [likes.select("user_id", ONE.alias("_l")), comments.select("user_id", ONE.alias("_c"))]
+    parts = [likes.select("user_id", _one().alias("_l")), comments.select("user_id", _one().alias("_c"))]
     aggs = [F.count("_l").alias("total_likes"), F.count("_c").alias("total_comments")]
     if follows is not None:
-        parts.append(follows.select(F.col("follower_id").alias("user_id"), ONE.alias("_f")))
+        parts.append(follows.select(F.col("follower_id").alias("user_id"), _one().alias("_f")))
         aggs.append(F.count("_f").alias("total_follows"))
     return stack_by_key("user_id", parts).groupBy("user_id").agg(*aggs)
 
@@ -335,9 +339,9 @@ def creator_metrics(
     """For users who post: likes and comments received, and follows rows they made."""
     level = _photo_level(photos, photo_counts(likes, comments))
     stacked = stack_by_key("user_id", [
-        level.select("user_id", ONE.alias("_p"), F.col("like_count").alias("_l"),
+        level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_l"),
                      F.col("comment_count").alias("_c")),
-        follows.select(F.col("follower_id").alias("user_id"), ONE.alias("_f")),
+        follows.select(F.col("follower_id").alias("user_id"), _one().alias("_f")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.count("_p").alias("posts"),
@@ -359,9 +363,9 @@ def _received_and_followers(
     level = _photo_level(photos, photo_counts(likes, comments))
     pairs = follows.groupBy("followee_id", "follower_id").agg(F.count(F.lit(1)).alias("_r"))
     stacked = stack_by_key("user_id", [
-        level.select("user_id", ONE.alias("_p"), F.col("like_count").alias("_l"),
+        level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_l"),
                      F.col("comment_count").alias("_c")),
-        pairs.select(F.col("followee_id").alias("user_id"), "_r", ONE.alias("_d")),
+        pairs.select(F.col("followee_id").alias("user_id"), "_r", _one().alias("_d")),
     ])
     return stacked.groupBy("user_id").agg(
         F.count("_p").alias("P"),
@@ -392,7 +396,7 @@ def user_segments(
     m = _per_user(users, _received_and_followers(photos, likes, comments, follows))
     P, L, C, Fr, D = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("P", "L", "C", "F", "D"))
     if inflate_by_followers:
-        k = F.greatest(Fr, ONE)
+        k = F.greatest(Fr, _one())
         P, L, C = P * k, L * k, C * k
     label = (
         F.when((L > likes_over) & (C > comments_over) & (P > posts_pivot), "Engaged User")
@@ -434,12 +438,12 @@ def influencer_candidates(
     stacked = stack_by_key("user_id", [
         level.select(
             "user_id",
-            ONE.alias("_p"),
+            _one().alias("_p"),
             F.when(liked, F.col("liker_rows")).alias("_lr"),
             F.when(commented, F.col("comment_count")).alias("_cc"),
             F.col("created_dat").alias("_t"),
         ),
-        follows.select(F.col("followee_id").alias("user_id"), ONE.alias("_f")),
+        follows.select(F.col("followee_id").alias("user_id"), _one().alias("_f")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.count("_f").alias("total_followers"),
@@ -472,12 +476,12 @@ def user_profile_rollup(
     """One row per user: posts, activity given and received, follower edges and last post."""
     level = _photo_level(photos, photo_counts(likes, comments))
     stacked = stack_by_key("user_id", [
-        level.select("user_id", ONE.alias("_p"), F.col("like_count").alias("_lr"),
+        level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_lr"),
                      F.col("comment_count").alias("_cr"), F.col("created_dat").alias("_t")),
-        likes.select("user_id", ONE.alias("_lg")),
-        comments.select("user_id", ONE.alias("_cg")),
-        follows.select(F.col("followee_id").alias("user_id"), ONE.alias("_fr")),
-        follows.select(F.col("follower_id").alias("user_id"), ONE.alias("_fg")),
+        likes.select("user_id", _one().alias("_lg")),
+        comments.select("user_id", _one().alias("_cg")),
+        follows.select(F.col("followee_id").alias("user_id"), _one().alias("_fr")),
+        follows.select(F.col("follower_id").alias("user_id"), _one().alias("_fg")),
     ])
     measures = stacked.groupBy("user_id").agg(
         F.count("_p").alias("post_count"),
@@ -518,7 +522,7 @@ def user_hourly_engagement(
         if until is not None:
             keep = keep & (ts <= until)
         return df.where(keep).select("user_id", hour_of_day(ts).alias("engagement_hour"),
-                                     ONE.alias(flag))
+                                     _one().alias(flag))
 
     stacked = stack_by_key("user_id", [events(likes, "_l"), events(comments, "_c")])
     hourly = stacked.groupBy("user_id", "engagement_hour").agg(
@@ -653,9 +657,9 @@ def top_tags_by_usage(
     pairs = _tag_photo_pairs(photo_tags, photo_counts(likes, comments))
     L, C, r = F.col("like_count"), F.col("comment_count"), F.col("r")
     measures = pairs.groupBy("tag_id").agg(
-        F.sum(r * F.greatest(L, ONE) * F.greatest(C, ONE)).alias("usage_count"),
-        F.sum(r * L * F.greatest(C, ONE)).alias("likes_photo"),
-        F.sum(r * F.greatest(L, ONE) * C).alias("comments_photo"),
+        F.sum(r * F.greatest(L, _one()) * F.greatest(C, _one())).alias("usage_count"),
+        F.sum(r * L * F.greatest(C, _one())).alias("likes_photo"),
+        F.sum(r * F.greatest(L, _one()) * C).alias("comments_photo"),
     )
     scored = _per_tag(tags, measures, {"usage_count": 1, "likes_photo": 0, "comments_photo": 0})
     return top_k(scored, n, [F.col("usage_count").desc(), F.col("tag_id").asc()])
