@@ -9,7 +9,6 @@ which stays linear in the input even for patients with many visits and many enco
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions import ratio
 from cohortlens.operators import capped_increment, conditional_update, falling_run
 from cohortlens.operators import lagged_period_means, top_k
-from cohortlens.sources import TableSet, VersionedTable, work_dir
+from cohortlens.sources import TableSet, VersionedTable
+from cohortlens.sources.versioned import versioned_copy
 
 
 def top_revenue_doctors(er_doctor: DataFrame, n: int = 5) -> DataFrame:
@@ -204,19 +204,6 @@ def adjust_satisfaction_version(
     )
 
 
-def versioned_copy(spark: SparkSession, tables: TableSet, name: str) -> tuple[VersionedTable, int]:
-    """The versioned store for one table of a data set, with the original as version 0."""
-    source = tables.path(name)
-    key = abs(hash_text(source))
-    store = VersionedTable(spark, f"{work_dir(spark)}/tables/{name}-{key:016x}")
-    return store, store.initialize(source)
-
-
-def hash_text(text: str) -> int:
-    """A stable 64-bit hash of a string (Python's ``hash`` changes between processes)."""
-    return int.from_bytes(hashlib.sha1(text.encode()).digest()[:8], "big", signed=True)
-
-
 # Runners: load the checked tables of one data set and run an analysis.
 
 def top_revenue_doctors_from(spark: SparkSession, location: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import EPOCH, hour_of_day, lookback_start, ratio, to_timestamp_ntz
 from cohortlens.operators import degree, rank_top, reciprocal_edges, recode, stack_by_key, top_k
 from cohortlens.sources import TableSet, VersionedTable
-from cohortlens.plans.hospital import versioned_copy
+from cohortlens.sources.versioned import versioned_copy
 
 
 

@@ -23,6 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlens.sources.tables import TableSet
+from cohortlens.sources.workspace import job_folder
+
 LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -47,9 +50,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[dict[str, Any]] | None = None
 
     # The log is metadata: one short record per version.
-    def log(self) -> list[dict[str, Any]]:
+    def log(self, refresh: bool = False) -> list[dict[str, Any]]:
+        """Committed records in version order (cached per instance until this one commits)."""
+        if self._cached is None or refresh:
+            self._cached = self._read_log()
+        return self._cached
+
+    def _read_log(self) -> list[dict[str, Any]]:
         try:
             rows = (
                 self.spark.read.schema(LOG_SCHEMA)
@@ -94,6 +104,7 @@ class VersionedTable:
         self.spark.createDataFrame([rec], LOG_SCHEMA).coalesce(1).write.mode(
             "errorifexists"
         ).json(folder)
+        self._cached = None
         if self.record(rec["version"])["token"] != rec["token"]:
             raise ConcurrentCommit(f"version {rec['version']} of {self.root} was taken")
 
@@ -143,6 +154,19 @@ class VersionedTable:
                 return rec["version"]
         return self.commit(transform(self.read(base)), operation, params, base)
 
+    def publish_once(
+        self, operation: str, params: Mapping[str, Any], build: Callable[[], DataFrame]
+    ) -> int:
+        """Commit ``build()`` as a new version unless ``operation`` with ``params`` exists.
+
+        Lets a multi-output job stop anywhere and, rerun, write only what it had not committed.
+        """
+        wanted = _params_text(params)
+        for rec in self.log():
+            if rec["operation"] == operation and rec["params"] == wanted:
+                return rec["version"]
+        return self.commit(build(), operation, params, self.current_version())
+
 
 def _params_text(params: Mapping[str, Any]) -> str:
     return json.dumps(dict(params), sort_keys=True, default=str)
@@ -166,3 +190,16 @@ def _record(
         "parent": parent,
         "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
     }
+
+
+def versioned_copy(
+    spark: SparkSession, tables: TableSet, name: str
+) -> tuple[VersionedTable, int]:
+    """The versioned store for one table of a data set, with the original as version 0.
+
+    The store lives under the work root, keyed by the table's source path, so reruns over the
+    same source find their earlier versions.
+    """
+    source = tables.path(name)
+    store = VersionedTable(spark, job_folder(spark, f"tables/{name}", source))
+    return store, store.initialize(source)

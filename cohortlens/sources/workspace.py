@@ -7,6 +7,7 @@ without either gets a fresh private folder, because there every task runs on thi
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,13 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="cohortlens-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def stable_digest(text: str) -> str:
+    """A short hex digest of a string that is the same in every process and run."""
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def job_folder(spark: SparkSession, kind: str, source: str) -> str:
+    """A folder under the work root for one job kind over one source data set."""
+    return f"{work_dir(spark)}/{kind}-{stable_digest(source)}"

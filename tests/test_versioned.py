@@ -1,0 +1,45 @@
+"""Versioned rewrites: previous versions stay readable and a rerun never applies twice."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cohortlens.plans import hospital
+from cohortlens.sources import VersionedTable
+
+
+def test_versions_and_apply_once(spark, sf0001, scratch_dir):
+    root = str(scratch_dir / "versioned_patients")
+    source = f"{sf0001}/er_patients.parquet"
+    store = VersionedTable(spark, root)
+    assert store.initialize(source) == 0
+    assert store.initialize(source) == 0
+    v1 = hospital.adjust_satisfaction_version(store, 0)
+    assert v1 == 1
+    # A new instance stands for a restarted job: it finds the committed result.
+    restarted = VersionedTable(spark, root)
+    assert hospital.adjust_satisfaction_version(restarted, 0) == 1
+    assert restarted.current_version() == 1
+    original = spark.read.parquet(source)
+    assert restarted.read(0).count() == original.count()
+    expected = hospital.adjust_satisfaction(original)
+    assert sorted(restarted.read(1).collect()) == sorted(expected.collect())
+    # Applying on top of version 1 on purpose adds the bonus again.
+    v2 = hospital.adjust_satisfaction_version(restarted, 1)
+    assert v2 == 2
+    assert sorted(restarted.read(2).collect()) == sorted(
+        hospital.adjust_satisfaction(expected).collect()
+    )
+
+
+def test_uncommitted_data_is_invisible(spark, scratch_dir):
+    root = str(scratch_dir / "versioned_plain")
+    store = VersionedTable(spark, root)
+    assert store.commit(spark.range(3), "seed", {}, None) == 0
+    # Data written without a commit record, as by a job that stopped before committing.
+    spark.range(10).write.parquet(f"{root}/data/v00000001-orphan")
+    assert VersionedTable(spark, root).current_version() == 0
+    assert VersionedTable(spark, root).read().count() == 3
+    assert store.publish_once("report", {"k": 1}, lambda: spark.range(5)) == 1
+    assert store.publish_once("report", {"k": 1}, lambda: spark.range(7)) == 1
+    assert VersionedTable(spark, root).read().agg(F.max("id")).first()[0] == 4
