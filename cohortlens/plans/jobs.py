@@ -13,6 +13,7 @@ Each job returns one summary row per output: ``report``, ``version``, ``location
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,16 +102,23 @@ SOCIAL_SUBJECTIVE_REPORTS: dict[str, Report] = {
 
 def publish_reports(
     spark: SparkSession, tables: TableSet, reports: Mapping[str, Report], out_root: str,
-    source_key: str,
+    source_key: str, concurrent_reports: int = 4,
 ) -> list[tuple[str, VersionedTable, int]]:
-    """Write every report not yet committed for ``source_key``; returns (name, store, version)."""
-    published = []
-    for name, build in reports.items():
+    """Write every report not yet committed for ``source_key``; returns (name, store, version).
+
+    Reports are independent, so up to ``concurrent_reports`` of them are submitted at once from
+    driver threads; the scheduler interleaves their stages, which keeps executors busy while one
+    report waits on a small final stage.
+    """
+
+    def publish(item: tuple[str, Report]) -> tuple[str, VersionedTable, int]:
+        name, build = item
         store = VersionedTable(spark, f"{out_root}/{name}")
-        version = store.publish_once(name, {"source": source_key},
-                                     lambda build=build: build(tables))
-        published.append((name, store, version))
-    return published
+        version = store.publish_once(name, {"source": source_key}, lambda: build(tables))
+        return name, store, version
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        return list(pool.map(publish, reports.items()))
 
 
 def summarize(spark: SparkSession, outputs: list[tuple[str, VersionedTable, int]]) -> DataFrame:

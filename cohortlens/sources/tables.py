@@ -2,15 +2,43 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.schemas import TABLE_NAMES, check_schema
 
 
+# Schemas already inferred in this process, per (format, path). Inferring a Parquet schema runs a
+# Spark job that reads footers; analyses load the same tables again and again, so each path is
+# inferred once and later reads pass the schema. Files are still listed afresh on every read.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
+_SCHEMAS_LOCK = threading.Lock()
+
+
+def read_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read a table's files, inferring its schema only the first time the path is read."""
+    key = (file_format, path)
+    with _SCHEMAS_LOCK:
+        known = _SCHEMAS.get(key)
+    if known is not None:
+        return spark.read.format(file_format).schema(known).load(path)
+    df = spark.read.format(file_format).load(path)
+    with _SCHEMAS_LOCK:
+        _SCHEMAS[key] = df.schema
+    return df
+
+
+def forget_schemas() -> None:
+    """Drop remembered schemas, for tables whose files were replaced with another layout."""
+    with _SCHEMAS_LOCK:
+        _SCHEMAS.clear()
+
+
 class TableSet:
     """Resolves table names of one data set to checked DataFrames.
 
@@ -52,7 +80,7 @@ class TableSet:
             if self.database is not None:
                 df = self.spark.table(f"{self.database}.{key}")
             else:
-                df = self.spark.read.format(self.file_format).load(self.path(key))
+                df = read_files(self.spark, self.path(key), self.file_format)
             if key in TABLE_NAMES:
                 check_schema(key, df.schema)
             self._frames[key] = df
