@@ -78,6 +78,30 @@ def departments_with_falling_wait_calendar(er_patients: DataFrame, periods: int
     return runs.select("department_referral").distinct()
 
 
+def department_wait_summary(er_patients: DataFrame, long_wait_over: int = 30) -> DataFrame:
+    """Per department: visits, mean wait, share of long waits and mean satisfaction.
+
+    ``long_wait_share`` is the share of visits with a known wait above ``long_wait_over``
+    minutes (4 places); means skip NULLs. One grouped aggregation with partial combining.
+    """
+    per_dept = er_patients.groupBy("department_referral").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("patient_waittime").alias("_wait_sum"),
+        F.count("patient_waittime").alias("_wait_n"),
+        F.count_if(F.col("patient_waittime") > long_wait_over).alias("_long"),
+        F.sum("patient_sat_score").alias("_score_sum"),
+        F.count("patient_sat_score").alias("scored_visits"),
+    )
+    return per_dept.select(
+        "department_referral",
+        "visits",
+        ratio("_wait_sum", "_wait_n", 4).alias("avg_wait_time"),
+        ratio("_long", "_wait_n", 4).alias("long_wait_share"),
+        "scored_visits",
+        ratio("_score_sum", "scored_visits", 2).alias("avg_satisfaction"),
+    )
+
+
 def _patient_profile(er_patients: DataFrame) -> DataFrame:
     """One row per patient: visit counts by gender and the score total and count."""
     return er_patients.groupBy("patient_id").agg(
@@ -222,6 +246,10 @@ def departments_with_falling_wait_calendar_from(spark: SparkSession, location: s
     return departments_with_falling_wait_calendar(TableSet(spark, location)["er_patients"])
 
 
+def department_wait_summary_from(spark: SparkSession, location: str) -> DataFrame:
+    return department_wait_summary(TableSet(spark, location)["er_patients"])
+
+
 def doctor_gender_ratio_from(spark: SparkSession, location: str) -> DataFrame:
     t = TableSet(spark, location)
     return doctor_gender_ratio(t["er_doctor"], t["er_patients"])

@@ -332,6 +332,42 @@ def inactive_users(
     return idle.select("id", "username")
 
 
+def monthly_active_users(
+    users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame
+) -> DataFrame:
+    """Per calendar month: users of ``users`` who posted, liked or commented, by kind and in all.
+
+    Activity is first reduced to one row per (user, month) with flags for each kind, so the
+    per-month counts need no distinct over the raw events; unknown users and NULL times drop.
+    """
+    def activity(df: DataFrame, ts: str, flag: str) -> DataFrame:
+        keep = F.col("user_id").isNotNull() & F.col(ts).isNotNull()
+        return df.where(keep).select(
+            "user_id",
+            F.year(ts).alias("year"),
+            F.month(ts).alias("month"),
+            F.lit(True).alias(flag),
+        )
+
+    stacked = stack_by_key("user_id", [
+        activity(photos, "created_dat", "_p"),
+        activity(likes, "created_at", "_l"),
+        activity(comments, "created_at", "_c"),
+    ])
+    per_user = stacked.groupBy("user_id", "year", "month").agg(
+        F.bool_or(F.coalesce("_p", F.lit(False))).alias("posted"),
+        F.bool_or(F.coalesce("_l", F.lit(False))).alias("liked"),
+        F.bool_or(F.coalesce("_c", F.lit(False))).alias("commented"),
+    )
+    known = per_user.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    return known.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if("posted").alias("posters"),
+        F.count_if("liked").alias("likers"),
+        F.count_if("commented").alias("commenters"),
+    )
+
+
 def creator_metrics(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
     follows: DataFrame,
@@ -793,6 +829,11 @@ def inactive_users_from(spark: SparkSession, location: str) -> DataFrame:
     return inactive_users(t["users"], t["photos"], t["likes"], t["comments"])
 
 
+def monthly_active_users_from(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return monthly_active_users(t["users"], t["photos"], t["likes"], t["comments"])
+
+
 def creator_metrics_from(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return creator_metrics(t["users"], t["photos"], t["likes"], t["comments"], t["follows"])

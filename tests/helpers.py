@@ -20,6 +20,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
         path = Path(folder) / f"{name}.parquet"
+        if not path.exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
