@@ -47,6 +47,27 @@ def reciprocal_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     per_direction = mutual.select(
         F.inline(directions), (F.col("up") * F.col("down")).alias("copies")
     )
-    return per_direction.select(
-        src, dst, F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("_c")
-    ).drop("_c")
+    return repeat_rows(per_direction, "copies").select(src, dst)
+
+
+# Rows emitted per generator call when a row is repeated; bounds the memory of one expansion.
+REPEAT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, copies: str, spread_over: int | None = None) -> DataFrame:
+    """Emit each row ``copies`` times, in bounded chunks spread over many tasks.
+
+    A row to be repeated a billion times is first cut into chunks of at most
+    :data:`REPEAT_CHUNK` copies; the chunk rows (one per chunk, small) are hash-partitioned so
+    that a hot row's chunks land on many tasks, and each task then expands its chunks.
+    """
+    n = F.col(copies).cast("bigint")
+    chunks = F.floor((n + (REPEAT_CHUNK - 1)) / REPEAT_CHUNK).cast("bigint")
+    with_chunks = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
+    )
+    partitions = spread_over or df.sparkSession.sparkContext.defaultParallelism
+    spread = with_chunks.repartition(partitions, *df.columns, "_chunk")
+    size = F.least(F.lit(REPEAT_CHUNK).cast("bigint"), n - F.col("_chunk") * REPEAT_CHUNK)
+    expanded = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size.cast("int"))))
+    return expanded.drop("_chunk", "_copy", copies)

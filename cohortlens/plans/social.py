@@ -215,7 +215,8 @@ def user_distinct_totals(
     """Own photos liked at least once, comments written and distinct tags on own photos."""
     level = _photo_level(photos, photo_counts(likes=likes))
     owned_tags = (
-        photo_tags.join(photos.select(F.col("id").alias("photo_id"), "user_id"), "photo_id")
+        photo_tags.select("photo_id", "tag_id").distinct()
+        .join(photos.select(F.col("id").alias("photo_id"), "user_id"), "photo_id")
         .select("user_id", "tag_id")
         .distinct()
     )
