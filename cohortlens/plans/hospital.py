@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import ratio
 from cohortlens.operators import capped_increment, conditional_update, falling_run
-from cohortlens.operators import lagged_period_means, top_k
+from cohortlens.operators import lagged_period_means, stack_by_key, top_k
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.versioned import versioned_copy
 
@@ -174,14 +174,44 @@ def department_bill_gender_ratio(er_doctor: DataFrame, er_patients: DataFrame) -
 
 
 def doctor_scorecard(er_doctor: DataFrame, er_patients: DataFrame) -> DataFrame:
-    """One row per doctor: revenue, patients, gender mix, satisfaction and race diversity."""
+    """One row per doctor: revenue, patients, gender mix, satisfaction and race diversity.
+
+    Visits are reduced to one row per (patient, race) carrying gender counts and score sums;
+    encounters to one row per (doctor, patient) with their count. A single join of the two gives
+    every pair measure (weighted sums over the races of a patient) and the distinct races (one
+    row per (doctor, race) after a first grouping), so the product of encounters and visits is
+    never built. Revenue comes from the encounters alone. The per-doctor parts are stacked and
+    grouped once by doctor, so NULL names group together without null-safe joins.
+    """
     revenue = _doctor_revenue(er_doctor)
-    pairs = _doctor_pairs(er_doctor, er_patients).withColumnRenamed("doctor_name", "_pair_doctor")
-    races = doctor_race_diversity(er_doctor, er_patients).withColumnRenamed(
-        "doctor_name", "_race_doctor"
+    encounters = er_doctor.groupBy("doctor_name", "patient_id").agg(
+        F.count(F.lit(1)).alias("encounters")
+    )
+    by_race = er_patients.groupBy("patient_id", "patient_race").agg(
+        F.count_if(F.col("patient_gender") == "Male").alias("male_visits"),
+        F.count_if(F.col("patient_gender") == "Female").alias("female_visits"),
+        F.sum("patient_sat_score").alias("score_sum"),
+        F.count("patient_sat_score").alias("score_n"),
+    )
+    w = F.col("encounters")
+    per_race = encounters.join(by_race, "patient_id").groupBy("doctor_name", "patient_race").agg(
+        F.sum(w * F.col("male_visits")).alias("male_count"),
+        F.sum(w * F.col("female_visits")).alias("female_count"),
+        F.sum(w * F.col("score_sum")).alias("score_sum"),
+        F.sum(w * F.col("score_n")).alias("score_n"),
+    )
+    pairs = per_race.groupBy("doctor_name").agg(
+        F.sum("male_count").alias("male_count"),
+        F.sum("female_count").alias("female_count"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_n").alias("score_n"),
+        F.count("patient_race").alias("race_diversity"),
+    )
+    stacked = stack_by_key("doctor_name", [revenue, pairs])
+    card = stacked.groupBy("doctor_name").agg(
+        *[F.max(c).alias(c) for c in ("patient_count", "total_revenue", "male_count",
+                                      "female_count", "score_sum", "score_n", "race_diversity")]
     )
-    card = revenue.join(pairs, revenue["doctor_name"].eqNullSafe(pairs["_pair_doctor"]), "left")
-    card = card.join(races, card["doctor_name"].eqNullSafe(races["_race_doctor"]), "left")
     return card.select(
         "doctor_name",
         "patient_count",
