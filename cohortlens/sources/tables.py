@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from cohortlens.sources.schemas import TABLE_NAMES, check_schema
+from cohortlens.sources.schemas import TABLE_COLUMNS, TABLE_NAMES, check_schema
 
 
 # Schemas already inferred in this process, per (format, path). Inferring a Parquet schema runs a
@@ -47,6 +47,11 @@ class TableSet:
     read lazily, its declared columns are checked against :mod:`cohortlens.sources.schemas`, and
     extra columns pass through. Each name is resolved once and cached on this object (the plan,
     not the data), so analyses sharing a table share its scan node.
+
+    Text is compared exactly as stored unless ``collation`` names a Spark collation (for example
+    ``"UTF8_LCASE"`` to ignore case, or ``"UNICODE_CI_AI"`` to ignore case and accents); it is
+    then applied to every declared text column, so equality, grouping and distinct counts on
+    those columns follow it.
     """
 
     def __init__(
@@ -57,6 +62,7 @@ class TableSet:
         database: str | None = None,
         file_pattern: str = "{name}.parquet",
         file_format: str = "parquet",
+        collation: str | None = None,
     ) -> None:
         if location is None and database is None:
             raise ValueError("give a folder location or a catalog database")
@@ -65,6 +71,7 @@ class TableSet:
         self.database = database
         self.file_pattern = file_pattern
         self.file_format = file_format
+        self.collation = collation
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -83,6 +90,9 @@ class TableSet:
                 df = read_files(self.spark, self.path(key), self.file_format)
             if key in TABLE_NAMES:
                 check_schema(key, df.schema)
+                if self.collation:
+                    text = [c for c, t in TABLE_COLUMNS[key].items() if t == StringType()]
+                    df = df.withColumns({c: F.collate(c, self.collation) for c in text})
             self._frames[key] = df
         return self._frames[key]
 

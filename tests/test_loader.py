@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.plans import hospital
 from cohortlens.sources import SchemaMismatch, TableSet, load_table_set
 
 
@@ -44,3 +45,15 @@ def test_catalog_database(spark, sf0001):
         "loader_db.tags"
     )
     assert TableSet(spark, database="loader_db")["tags"].count() == 500
+
+
+def test_collation_makes_text_comparisons_ignore_case(spark, odd_dir):
+    exact = TableSet(spark, odd_dir)
+    folded = TableSet(spark, odd_dir, collation="UTF8_LCASE")
+    males_exact = exact["er_patients"].where(F.col("patient_gender") == "Male").count()
+    males_folded = folded["er_patients"].where(F.col("patient_gender") == "Male").count()
+    lower = exact["er_patients"].where(F.col("patient_gender") == "male").count()
+    assert males_folded == males_exact + lower
+    ratios = hospital.doctor_gender_ratio(folded["er_doctor"], folded["er_patients"])
+    names = [r.doctor_name for r in ratios.collect()]
+    assert len(names) == len({n.lower() for n in names})
