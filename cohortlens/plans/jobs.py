@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import __version__
 from cohortlens.plans import campaigns, hospital, social
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.versioned import versioned_copy
@@ -114,7 +115,8 @@ def publish_reports(
     def publish(item: tuple[str, Report]) -> tuple[str, VersionedTable, int]:
         name, build = item
         store = VersionedTable(spark, f"{out_root}/{name}")
-        version = store.publish_once(name, {"source": source_key}, lambda: build(tables))
+        key = {"source": source_key, "library": __version__}
+        version = store.publish_once(name, key, lambda: build(tables))
         return name, store, version
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:

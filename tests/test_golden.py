@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cohortlens.functions import ratio
 from cohortlens.plans import campaigns, hospital, social
@@ -13,10 +12,6 @@ from cohortlens.plans import campaigns, hospital, social
 T = dt.datetime
 
 
-def _ids(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
 def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame(
         [(201, 200), (1, 3), (-1005, 1000), (5, 0), (None, 4), (23 * 100, 160)], "n long, d long"
