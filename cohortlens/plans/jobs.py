@@ -103,7 +103,7 @@ SOCIAL_SUBJECTIVE_REPORTS: dict[str, Report] = {
 
 def publish_reports(
     spark: SparkSession, tables: TableSet, reports: Mapping[str, Report], out_root: str,
-    source_key: str, concurrent_reports: int = 4,
+    source_key: str, concurrent_reports: int = 8,
 ) -> list[tuple[str, VersionedTable, int]]:
     """Write every report not yet committed for ``source_key``; returns (name, store, version).
 
