@@ -6,7 +6,8 @@ part-way can simply be rerun: results already committed for that source are kept
 missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) go through
 :meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
 
-Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
+The social jobs first commit the per-photo counts that most of their reports need, so the
+largest tables are aggregated by photo once per job. Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
 ``row_count`` read back from what was written.
 """
 
@@ -25,7 +26,27 @@ from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.versioned import versioned_copy
 from cohortlens.sources.workspace import job_folder
 
-Report = Callable[[TableSet], DataFrame]
+
+
+class JobInputs:
+    """The tables of a data set plus intermediates a job computes once for all its reports.
+
+    ``inputs["photo_counts"]`` is the committed per-photo likes, named likers, comments and tag
+    rows, so every report that needs them reads one small table instead of aggregating the
+    largest tables again.
+    """
+
+    def __init__(self, tables: TableSet, shared: Mapping[str, DataFrame]) -> None:
+        self.tables = tables
+        self.shared = dict(shared)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self.shared:
+            return self.shared[name]
+        return self.tables[name]
+
+
+Report = Callable[[JobInputs], DataFrame]
 
 HOSPITAL_REPORTS: dict[str, Report] = {
     "top_revenue_doctors": lambda t: hospital.top_revenue_doctors(t["er_doctor"]),
@@ -49,28 +70,30 @@ SOCIAL_OBJECTIVE_REPORTS: dict[str, Report] = {
     ),
     "avg_tags_per_post": lambda t: social.avg_tags_per_post(t["photo_tags"]),
     "top_users_by_engagement_rate": lambda t: social.top_users_by_engagement_rate(
-        t["photos"], t["likes"], t["comments"]
+        t["photos"], t["likes"], t["comments"], counts=t["photo_counts"]
     ),
     "most_followed_users": lambda t: social.most_followed_users(t["follows"]),
     "most_following_users": lambda t: social.most_following_users(t["follows"]),
     "user_avg_engagement_rate": lambda t: social.user_avg_engagement_rate(
-        t["users"], t["photos"], t["likes"], t["comments"]
+        t["users"], t["photos"], t["likes"], t["comments"], counts=t["photo_counts"]
     ),
     "users_who_never_liked": lambda t: social.users_who_never_liked(t["users"], t["likes"]),
     "user_totals": lambda t: social.user_totals(
-        t["users"], t["photos"], t["likes"], t["comments"], t["photo_tags"]
+        t["users"], t["photos"], t["likes"], t["comments"], t["photo_tags"],
+        counts=t["photo_counts"],
     ),
     "user_like_hour_engagement": lambda t: social.user_like_hour_engagement(
         t["users"], t["likes"], t["comments"]
     ),
     "user_distinct_totals": lambda t: social.user_distinct_totals(
-        t["users"], t["photos"], t["likes"], t["comments"], t["photo_tags"]
+        t["users"], t["photos"], t["likes"], t["comments"], t["photo_tags"],
+        counts=t["photo_counts"],
     ),
     "user_total_engagement": lambda t: social.user_total_engagement(
         t["users"], t["likes"], t["comments"]
     ),
     "top_tags_by_avg_likes": lambda t: social.top_tags_by_avg_likes(
-        t["photo_tags"], t["tags"], t["photos"], t["likes"]
+        t["photo_tags"], t["tags"], t["photos"], t["likes"], counts=t["photo_counts"]
     ),
     "mutual_follows": lambda t: social.mutual_follows(t["follows"]),
 }
@@ -83,26 +106,29 @@ SOCIAL_SUBJECTIVE_REPORTS: dict[str, Report] = {
         t["users"], t["photos"], t["likes"], t["comments"]
     ),
     "top_tags_by_usage": lambda t: social.top_tags_by_usage(
-        t["tags"], t["photo_tags"], t["likes"], t["comments"]
+        t["tags"], t["photo_tags"], t["likes"], t["comments"], counts=t["photo_counts"]
     ),
     "user_hourly_engagement": lambda t: social.user_hourly_engagement(
         t["users"], t["likes"], t["comments"]
     ),
     "creator_metrics": lambda t: social.creator_metrics(
-        t["users"], t["photos"], t["likes"], t["comments"], t["follows"]
+        t["users"], t["photos"], t["likes"], t["comments"], t["follows"],
+        counts=t["photo_counts"],
     ),
     "user_segments": lambda t: social.user_segments(
-        t["users"], t["photos"], t["likes"], t["comments"], t["follows"]
+        t["users"], t["photos"], t["likes"], t["comments"], t["follows"],
+        counts=t["photo_counts"],
     ),
     "campaign_kpis": lambda t: campaigns.campaign_kpis(t["ad_campaigns"]),
     "influencer_candidates": lambda t: social.influencer_candidates(
-        t["users"], t["photos"], t["likes"], t["comments"], t["follows"]
+        t["users"], t["photos"], t["likes"], t["comments"], t["follows"],
+        counts=t["photo_counts"],
     ),
 }
 
 
 def publish_reports(
-    spark: SparkSession, tables: TableSet, reports: Mapping[str, Report], out_root: str,
+    spark: SparkSession, tables: JobInputs, reports: Mapping[str, Report], out_root: str,
     source_key: str, concurrent_reports: int = 8,
 ) -> list[tuple[str, VersionedTable, int]]:
     """Write every report not yet committed for ``source_key``; returns (name, store, version).
@@ -139,10 +165,27 @@ def summarize(spark: SparkSession, outputs: list[tuple[str, VersionedTable, int]
     return reduce(DataFrame.unionByName, rows)
 
 
+def shared_photo_counts(
+    spark: SparkSession, tables: TableSet, out_root: str, source_key: str
+) -> DataFrame:
+    """Per-photo counts over likes, comments and photo_tags, committed once per source."""
+    store = VersionedTable(spark, f"{out_root}/_shared/photo_counts")
+    key = {"source": source_key, "library": __version__}
+    version = store.publish_once("photo_counts", key, lambda: social.photo_counts(
+        tables["likes"], tables["comments"], tables["photo_tags"]))
+    return store.read(version)
+
+
 def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Report],
-         rewrites: Mapping[str, tuple[str, Callable[[VersionedTable, int], int]]]) -> DataFrame:
+         rewrites: Mapping[str, tuple[str, Callable[[VersionedTable, int], int]]],
+         share_photo_counts: bool = False) -> DataFrame:
     tables = TableSet(spark, location)
-    outputs = publish_reports(spark, tables, reports, job_folder(spark, kind, location), location)
+    out_root = job_folder(spark, kind, location)
+    shared = {}
+    if share_photo_counts:
+        shared["photo_counts"] = shared_photo_counts(spark, tables, out_root, location)
+    inputs = JobInputs(tables, shared)
+    outputs = publish_reports(spark, inputs, reports, out_root, location)
     for report, (table, rewrite) in rewrites.items():
         store, source_version = versioned_copy(spark, tables, table)
         outputs.append((report, store, rewrite(store, source_version)))
@@ -158,11 +201,12 @@ def hospital_reports_job(spark: SparkSession, location: str) -> DataFrame:
 
 def social_objective_reports_job(spark: SparkSession, location: str) -> DataFrame:
     """The thirteen objective social analyses."""
-    return _run(spark, location, "jobs/social_objective", SOCIAL_OBJECTIVE_REPORTS, {})
+    return _run(spark, location, "jobs/social_objective", SOCIAL_OBJECTIVE_REPORTS, {},
+                share_photo_counts=True)
 
 
 def social_subjective_reports_job(spark: SparkSession, location: str) -> DataFrame:
     """The subjective social and campaign analyses plus the engagement-type rewrite."""
     return _run(spark, location, "jobs/social_subjective", SOCIAL_SUBJECTIVE_REPORTS, {
         "rename_engagement_type": ("user_interactions", social.rename_engagement_type_version),
-    })
+    }, share_photo_counts=True)

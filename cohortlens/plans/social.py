@@ -12,6 +12,7 @@ a viral photo with millions of likes never expands into billions of rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,20 @@ def photo_counts(
     return stack_by_key("photo_id", parts).groupBy("photo_id").agg(*aggs)
 
 
+def _counts(
+    counts: DataFrame | None, columns: list[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Shared per-photo counts (from :func:`photo_counts` over all three children) restricted to
+    ``columns``, or counts built for this analysis alone when none are given.
+
+    A job running several analyses computes the counts once and passes them to each, so the
+    largest tables are aggregated by photo once per job instead of once per analysis.
+    """
+    if counts is None:
+        return build()
+    return counts.select("photo_id", *columns)
+
+
 def _photo_level(photos: DataFrame, counts: DataFrame) -> DataFrame:
     """Every photo with its zero-filled child counts, plus owner and post time."""
     base = photos.select(F.col("id").alias("photo_id"), "user_id", "created_dat")
@@ -75,10 +90,13 @@ def _photo_level(photos: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def photo_engagement_counts(
-    photos: DataFrame, likes: DataFrame, comments: DataFrame, photo_tags: DataFrame
+    photos: DataFrame, likes: DataFrame, comments: DataFrame, photo_tags: DataFrame,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Likes, named likers, comments and tag rows for every photo (0 when none)."""
-    level = _photo_level(photos, photo_counts(likes, comments, photo_tags))
+    level = _photo_level(photos, _counts(
+        counts, ["like_count", "liker_rows", "comment_count", "tag_count"],
+        lambda: photo_counts(likes, comments, photo_tags)))
     return level.select("photo_id", "user_id", "like_count", "liker_rows", "comment_count",
                         "tag_count")
 
@@ -106,9 +124,12 @@ def user_activity_summary(
     )
 
 
-def _owner_engagement(photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+def _owner_engagement(
+    photos: DataFrame, likes: DataFrame, comments: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
     """Per owner in ``photos``: posts and likes plus comments received."""
-    level = _photo_level(photos, photo_counts(likes, comments))
+    level = _photo_level(photos, _counts(counts, ["like_count", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
     return level.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum(F.col("like_count") + F.col("comment_count")).alias("received"),
@@ -116,10 +137,11 @@ def _owner_engagement(photos: DataFrame, likes: DataFrame, comments: DataFrame)
 
 
 def top_users_by_engagement_rate(
-    photos: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 10
+    photos: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 10,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Posters with the most likes plus comments received per post, ranked with gaps."""
-    owners = _owner_engagement(photos, likes, comments).select(
+    owners = _owner_engagement(photos, likes, comments, counts).select(
         "user_id", ratio("received", "posts", 4).alias("engagement_rate")
     )
     ranked = rank_top(owners, n, "engagement_rate", [F.col("user_id").asc()])
@@ -127,10 +149,11 @@ def top_users_by_engagement_rate(
 
 
 def user_avg_engagement_rate(
-    users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame
+    users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """100 x (likes + comments received) / posts, to 2 places, for every posting user."""
-    owners = _owner_engagement(photos, likes, comments)
+    owners = _owner_engagement(photos, likes, comments, counts)
     joined = users.join(owners, users["id"] == owners["user_id"])
     return joined.select(
         users["id"].alias("user_id"),
@@ -153,13 +176,16 @@ def user_totals(
     comments: DataFrame,
     photo_tags: DataFrame,
     unliked_counts_one: bool = True,
+    *,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Likes received, comments written and tag rows on own photos, per user.
 
     With ``unliked_counts_one`` a photo without likes adds 1 to ``total_likes``, as a
     ``COUNT(*)`` over a left join would; :func:`user_totals_exact` turns it off.
     """
-    level = _photo_level(photos, photo_counts(likes=likes, photo_tags=photo_tags))
+    level = _photo_level(photos, _counts(counts, ["like_count", "tag_count"],
+                                         lambda: photo_counts(likes=likes, photo_tags=photo_tags)))
     likes_term = F.greatest("like_count", _one()) if unliked_counts_one else F.col("like_count")
     stacked = stack_by_key("user_id", [
         level.select("user_id", likes_term.alias("_l"), F.col("tag_count").alias("_t")),
@@ -177,10 +203,11 @@ def user_totals(
 
 def user_totals_exact(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
-    photo_tags: DataFrame,
+    photo_tags: DataFrame, *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """As :func:`user_totals`, with true likes received (unliked photos add 0)."""
-    return user_totals(users, photos, likes, comments, photo_tags, unliked_counts_one=False)
+    return user_totals(users, photos, likes, comments, photo_tags, unliked_counts_one=False,
+                       counts=counts)
 
 
 def user_like_hour_engagement(users: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
@@ -210,10 +237,11 @@ def user_like_hour_engagement(users: DataFrame, likes: DataFrame, comments: Data
 
 def user_distinct_totals(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
-    photo_tags: DataFrame,
+    photo_tags: DataFrame, *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Own photos liked at least once, comments written and distinct tags on own photos."""
-    level = _photo_level(photos, photo_counts(likes=likes))
+    level = _photo_level(photos, _counts(counts, ["like_count"],
+                                         lambda: photo_counts(likes=likes)))
     owned_tags = (
         photo_tags.select("photo_id", "tag_id").distinct()
         .join(photos.select(F.col("id").alias("photo_id"), "user_id"), "photo_id")
@@ -371,10 +399,11 @@ def monthly_active_users(
 
 def creator_metrics(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
-    follows: DataFrame,
+    follows: DataFrame, *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """For users who post: likes and comments received, and follows rows they made."""
-    level = _photo_level(photos, photo_counts(likes, comments))
+    level = _photo_level(photos, _counts(counts, ["like_count", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
     stacked = stack_by_key("user_id", [
         level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_l"),
                      F.col("comment_count").alias("_c")),
@@ -394,10 +423,12 @@ def creator_metrics(
 
 
 def _received_and_followers(
-    photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame
+    photos: DataFrame, likes: DataFrame, comments: DataFrame, follows: DataFrame,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: posts P, likes L and comments C received, follower rows F, distinct D."""
-    level = _photo_level(photos, photo_counts(likes, comments))
+    level = _photo_level(photos, _counts(counts, ["like_count", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
     pairs = follows.groupBy("followee_id", "follower_id").agg(F.count(F.lit(1)).alias("_r"))
     stacked = stack_by_key("user_id", [
         level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_l"),
@@ -424,13 +455,15 @@ def user_segments(
     posts_pivot: int = 5,
     followers_over: int = 100,
     inflate_by_followers: bool = True,
+    *,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Label every user by first-match rules on received activity.
 
     With ``inflate_by_followers`` posts, likes and comments are multiplied by the user's follower
     rows (at least 1), as a join of photos to follows would; :func:`user_segments_exact` does not.
     """
-    m = _per_user(users, _received_and_followers(photos, likes, comments, follows))
+    m = _per_user(users, _received_and_followers(photos, likes, comments, follows, counts))
     P, L, C, Fr, D = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("P", "L", "C", "F", "D"))
     if inflate_by_followers:
         k = F.greatest(Fr, _one())
@@ -447,11 +480,11 @@ def user_segments(
 
 def user_segments_exact(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
-    follows: DataFrame, **thresholds: int,
+    follows: DataFrame, *, counts: DataFrame | None = None, **thresholds: int,
 ) -> DataFrame:
     """:func:`user_segments` on true received activity, with no follower multiplier."""
     return user_segments(users, photos, likes, comments, follows, inflate_by_followers=False,
-                         **thresholds)
+                         counts=counts, **thresholds)
 
 
 def influencer_candidates(
@@ -463,13 +496,16 @@ def influencer_candidates(
     followers_over: int = 50,
     photos_over: int = 5,
     avg_likes_over: int = 30,
+    *,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Users strictly above follower, post and mean-likes thresholds.
 
     Means cover only photos with at least one like (or comment) row; likes count non-null likers.
     Last activity is the latest own post, else the signup time.
     """
-    level = _photo_level(photos, photo_counts(likes, comments))
+    level = _photo_level(photos, _counts(counts, ["like_count", "liker_rows", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
     liked = F.col("like_count") > 0
     commented = F.col("comment_count") > 0
     stacked = stack_by_key("user_id", [
@@ -508,10 +544,11 @@ def influencer_candidates(
 
 def user_profile_rollup(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
-    follows: DataFrame,
+    follows: DataFrame, *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per user: posts, activity given and received, follower edges and last post."""
-    level = _photo_level(photos, photo_counts(likes, comments))
+    level = _photo_level(photos, _counts(counts, ["like_count", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
     stacked = stack_by_key("user_id", [
         level.select("user_id", _one().alias("_p"), F.col("like_count").alias("_lr"),
                      F.col("comment_count").alias("_cr"), F.col("created_dat").alias("_t")),
@@ -638,9 +675,12 @@ def avg_tags_per_post(photo_tags: DataFrame) -> DataFrame:
     )
 
 
-def avg_tags_per_photo_all(photos: DataFrame, photo_tags: DataFrame) -> DataFrame:
+def avg_tags_per_photo_all(
+    photos: DataFrame, photo_tags: DataFrame, *, counts: DataFrame | None = None
+) -> DataFrame:
     """Mean tag rows over all photos, untagged ones counting zero; one row."""
-    level = _photo_level(photos, photo_counts(photo_tags=photo_tags))
+    level = _photo_level(photos, _counts(counts, ["tag_count"],
+                                         lambda: photo_counts(photo_tags=photo_tags)))
     return level.agg(
         ratio(F.sum("tag_count"), F.count(F.lit(1)), 4).alias("avg_tags_per_post")
     )
@@ -669,10 +709,12 @@ def _per_tag(tags: DataFrame, measures: DataFrame, defaults: dict[str, int]) ->
 
 
 def tag_scorecard(
-    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame
+    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per tag: bridge rows, distinct photos, and likes and comments on its photos."""
-    pairs = _tag_photo_pairs(photo_tags, photo_counts(likes, comments))
+    pairs = _tag_photo_pairs(photo_tags, _counts(counts, ["like_count", "comment_count"],
+                                                 lambda: photo_counts(likes, comments)))
     measures = pairs.groupBy("tag_id").agg(
         F.sum("r").alias("usage_count"),
         F.count(F.lit(1)).alias("photo_count"),
@@ -684,14 +726,16 @@ def tag_scorecard(
 
 
 def top_tags_by_usage(
-    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 5
+    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 5,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Tags by the row count of their bridge rows x likes x comments product.
 
     Per bridge row with ``L`` likes and ``C`` comments on its photo: usage ``max(L,1) max(C,1)``,
     likes ``L max(C,1)``, comments ``max(L,1) C``; an unused tag scores (1, 0, 0).
     """
-    pairs = _tag_photo_pairs(photo_tags, photo_counts(likes, comments))
+    pairs = _tag_photo_pairs(photo_tags, _counts(counts, ["like_count", "comment_count"],
+                                                 lambda: photo_counts(likes, comments)))
     L, C, r = F.col("like_count"), F.col("comment_count"), F.col("r")
     measures = pairs.groupBy("tag_id").agg(
         F.sum(r * F.greatest(L, _one()) * F.greatest(C, _one())).alias("usage_count"),
@@ -703,20 +747,24 @@ def top_tags_by_usage(
 
 
 def top_tags_exact(
-    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 5
+    tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame, n: int = 5,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Tags by bridge rows plus likes plus comments on their photos."""
-    card = tag_scorecard(tags, photo_tags, likes, comments)
+    card = tag_scorecard(tags, photo_tags, likes, comments, counts=counts)
     total = F.col("usage_count") + F.col("likes_photo") + F.col("comments_photo")
     ranked = top_k(card, n, [total.desc(), F.col("tag_id").asc()])
     return ranked.select("tag_id", "tag_name", "usage_count", "likes_photo", "comments_photo")
 
 
 def top_tags_by_avg_likes(
-    photo_tags: DataFrame, tags: DataFrame, photos: DataFrame, likes: DataFrame, n: int = 10
+    photo_tags: DataFrame, tags: DataFrame, photos: DataFrame, likes: DataFrame, n: int = 10,
+    *, counts: DataFrame | None = None,
 ) -> DataFrame:
     """Tags whose liked, existing photos get the most likes on average (to 4 places)."""
-    liked = photo_counts(likes=likes).select("photo_id", "like_count")
+    liked = _counts(counts, ["like_count"], lambda: photo_counts(likes=likes)).where(
+        F.col("like_count") > 0
+    )
     existing = photos.select(F.col("id").alias("photo_id"))
     pairs = (
         photo_tags.groupBy("tag_id", "photo_id").agg(F.count(F.lit(1)).alias("r"))

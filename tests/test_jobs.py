@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.plans import jobs
+from cohortlens.plans import campaigns, jobs, social
 from cohortlens.sources import TableSet
 
 
@@ -15,7 +15,7 @@ def test_hospital_job_writes_each_report_and_resumes(spark, odd_dir):
     assert {k: (v.version, v.location, v.row_count) for k, v in again.items()} == {
         k: (v.version, v.location, v.row_count) for k, v in first.items()
     }
-    tables = TableSet(spark, odd_dir)
+    tables = jobs.JobInputs(TableSet(spark, odd_dir), {})
     direct = jobs.HOSPITAL_REPORTS["doctor_gender_ratio"](tables)
     written = spark.read.parquet(first["doctor_gender_ratio"].location)
     assert sorted(written.collect()) == sorted(direct.collect())
@@ -29,3 +29,16 @@ def test_social_jobs_cover_all_reports(spark, odd_dir):
     assert set(subjective) == set(jobs.SOCIAL_SUBJECTIVE_REPORTS) | {"rename_engagement_type"}
     renamed = spark.read.parquet(subjective["rename_engagement_type"].location)
     assert renamed.where("engagement_type = 'Like'").count() == 0
+
+
+def test_reports_with_shared_counts_equal_standalone_analyses(spark, odd_dir):
+    written = {}
+    for job in (jobs.social_objective_reports_job, jobs.social_subjective_reports_job):
+        written.update({r.report: r.location for r in job(spark, odd_dir).collect()})
+    names = set(jobs.SOCIAL_OBJECTIVE_REPORTS) | set(jobs.SOCIAL_SUBJECTIVE_REPORTS)
+    for name in sorted(names):
+        standalone = getattr(social, f"{name}_from", None) or getattr(campaigns, f"{name}_from")
+        expected = standalone(spark, odd_dir)
+        got = spark.read.parquet(written[name])
+        assert got.columns == expected.columns, name
+        assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr), name
