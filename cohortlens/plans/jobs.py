@@ -6,17 +6,19 @@ part-way can simply be rerun: results already committed for that source are kept
 missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) go through
 :meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
 
-The social jobs first commit the per-photo counts that most of their reports need, so the
-largest tables are aggregated by photo once per job. Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
+The social jobs compute the per-photo counts that most of their reports need once per run and
+share them (persisted) across reports, so the largest tables are aggregated by photo once. Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
 ``row_count`` read back from what was written.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,21 +31,37 @@ from cohortlens.sources.workspace import job_folder
 
 
 class JobInputs:
-    """The tables of a data set plus intermediates a job computes once for all its reports.
+    """The tables of a data set plus intermediates shared by all reports of one job run.
 
-    ``inputs["photo_counts"]`` is the committed per-photo likes, named likers, comments and tag
-    rows, so every report that needs them reads one small table instead of aggregating the
-    largest tables again.
+    A shared intermediate is built on first use, persisted and materialised once under a lock,
+    so reports running in parallel threads wait for it instead of each computing it; if every
+    report was already committed, it is never computed. Lost blocks are recomputed from lineage.
+    Call :meth:`release` when the job is done.
     """
 
-    def __init__(self, tables: TableSet, shared: Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self, tables: TableSet, shared: Mapping[str, Callable[[TableSet], DataFrame]]
+    ) -> None:
         self.tables = tables
-        self.shared = dict(shared)
+        self._builders = dict(shared)
+        self._built: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.shared:
-            return self.shared[name]
-        return self.tables[name]
+        if name not in self._builders:
+            return self.tables[name]
+        with self._lock:
+            if name not in self._built:
+                df = self._builders[name](self.tables).persist(StorageLevel.MEMORY_AND_DISK)
+                df.count()
+                self._built[name] = df
+            return self._built[name]
+
+    def release(self) -> None:
+        with self._lock:
+            for df in self._built.values():
+                df.unpersist()
+            self._built.clear()
 
 
 Report = Callable[[JobInputs], DataFrame]
@@ -165,15 +183,8 @@ def summarize(spark: SparkSession, outputs: list[tuple[str, VersionedTable, int]
     return reduce(DataFrame.unionByName, rows)
 
 
-def shared_photo_counts(
-    spark: SparkSession, tables: TableSet, out_root: str, source_key: str
-) -> DataFrame:
-    """Per-photo counts over likes, comments and photo_tags, committed once per source."""
-    store = VersionedTable(spark, f"{out_root}/_shared/photo_counts")
-    key = {"source": source_key, "library": __version__}
-    version = store.publish_once("photo_counts", key, lambda: social.photo_counts(
-        tables["likes"], tables["comments"], tables["photo_tags"]))
-    return store.read(version)
+def _photo_counts(tables: TableSet) -> DataFrame:
+    return social.photo_counts(tables["likes"], tables["comments"], tables["photo_tags"])
 
 
 def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Report],
@@ -181,11 +192,11 @@ def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Re
          share_photo_counts: bool = False) -> DataFrame:
     tables = TableSet(spark, location)
     out_root = job_folder(spark, kind, location)
-    shared = {}
-    if share_photo_counts:
-        shared["photo_counts"] = shared_photo_counts(spark, tables, out_root, location)
-    inputs = JobInputs(tables, shared)
-    outputs = publish_reports(spark, inputs, reports, out_root, location)
+    inputs = JobInputs(tables, {"photo_counts": _photo_counts} if share_photo_counts else {})
+    try:
+        outputs = publish_reports(spark, inputs, reports, out_root, location)
+    finally:
+        inputs.release()
     for report, (table, rewrite) in rewrites.items():
         store, source_version = versioned_copy(spark, tables, table)
         outputs.append((report, store, rewrite(store, source_version)))
