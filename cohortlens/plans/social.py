@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import EPOCH, hour_of_day, lookback_start, ratio, to_timestamp_ntz
 from cohortlens.operators import degree, rank_top, reciprocal_edges, recode, stack_by_key, top_k
 from cohortlens.sources import TableSet, VersionedTable
+from cohortlens.sources.layout import at_or_after, at_or_before
 from cohortlens.sources.versioned import versioned_copy
 
 
@@ -349,13 +350,14 @@ def inactive_users(
     """Users with no post, like or comment at or after ``as_of`` minus ``days`` x 24 hours.
 
     ``as_of`` defaults to the current time. Activity after ``as_of`` also counts as active.
-    The cutoff folds to a literal, so each filter reaches the Parquet scan.
+    The cutoff folds to a literal, so each filter reaches the Parquet scan, and tables stored
+    by event date (:mod:`cohortlens.sources.layout`) also skip every older date partition.
     """
     cutoff = lookback_start(to_timestamp_ntz(as_of), days)
     active = stack_by_key("user_id", [
-        photos.where(F.col("created_dat") >= cutoff).select("user_id"),
-        likes.where(F.col("created_at") >= cutoff).select("user_id"),
-        comments.where(F.col("created_at") >= cutoff).select("user_id"),
+        photos.where(at_or_after(photos, "created_dat", cutoff)).select("user_id"),
+        likes.where(at_or_after(likes, "created_at", cutoff)).select("user_id"),
+        comments.where(at_or_after(comments, "created_at", cutoff)).select("user_id"),
     ]).distinct()
     idle = users.join(active, users["id"] == active["user_id"], "left_anti")
     return idle.select("id", "username")
@@ -592,9 +594,9 @@ def user_hourly_engagement(
         ts = F.col("created_at")
         keep = ts.isNotNull() & F.col("user_id").isNotNull()
         if since is not None:
-            keep = keep & (ts >= since)
+            keep = keep & at_or_after(df, "created_at", since)
         if until is not None:
-            keep = keep & (ts <= until)
+            keep = keep & at_or_before(df, "created_at", until)
         return df.where(keep).select("user_id", hour_of_day(ts).alias("engagement_hour"),
                                      _one().alias(flag))
 

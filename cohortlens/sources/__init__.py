@@ -2,6 +2,7 @@
 
 from importlib import resources
 
+from cohortlens.sources.layout import write_event_table
 from cohortlens.sources.schemas import TABLE_COLUMNS, TABLE_NAMES, SchemaMismatch
 from cohortlens.sources.tables import TableSet, load_table_set, table_sizes
 from cohortlens.sources.versioned import VersionedTable
@@ -21,4 +22,5 @@ __all__ = [
     "load_table_set",
     "table_sizes",
     "work_dir",
+    "write_event_table",
 ]

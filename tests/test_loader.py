@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.plans import hospital
+from cohortlens.plans import hospital, social
 from cohortlens.sources import SchemaMismatch, TableSet, load_table_set
+from cohortlens.sources.layout import EVENT_TIME, write_event_table
 
 
 def test_sizes_cover_all_tables(spark, sf0001):
@@ -57,3 +61,26 @@ def test_collation_makes_text_comparisons_ignore_case(spark, odd_dir):
     ratios = hospital.doctor_gender_ratio(folded["er_doctor"], folded["er_patients"])
     names = [r.doctor_name for r in ratios.collect()]
     assert len(names) == len({n.lower() for n in names})
+
+
+def test_date_partitioned_events_prune_and_agree(spark, sf0001, scratch_dir):
+    folder = scratch_dir / "by_date"
+    plain = TableSet(spark, sf0001)
+    for name in ("likes", "comments", "photos"):
+        write_event_table(plain[name], str(folder / f"{name}.parquet"), EVENT_TIME[name])
+    (folder / "users.parquet").write_bytes((Path(sf0001) / "users.parquet").read_bytes())
+    dated = TableSet(spark, str(folder))
+    as_of = dt.datetime(2024, 6, 1)
+
+    def run(t):
+        return social.inactive_users(t["users"], t["photos"], t["likes"], t["comments"],
+                                     as_of=as_of)
+
+    assert sorted(run(dated).collect()) == sorted(run(plain).collect())
+    plan = run(dated)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    recent = social.recent_hourly_engagement(dated["users"], dated["likes"], dated["comments"],
+                                             as_of=as_of)
+    expected = social.recent_hourly_engagement(plain["users"], plain["likes"], plain["comments"],
+                                               as_of=as_of)
+    assert sorted(recent.collect()) == sorted(expected.collect())
