@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import __version__
 from cohortlens.functions import ratio
 from cohortlens.operators import capped_increment, conditional_update, falling_run
 from cohortlens.operators import lagged_period_means, stack_by_key, top_k
@@ -252,7 +253,7 @@ def adjust_satisfaction_version(
     """Commit the adjusted table as a new version of ``store``, once per source version."""
     return store.apply_once(
         "adjust_satisfaction",
-        params,
+        {**params, "library": __version__},
         lambda df: adjust_satisfaction(df, **params),
         base_version=source_version,
     )

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import __version__
 from cohortlens.functions import EPOCH, hour_of_day, lookback_start, ratio, to_timestamp_ntz
 from cohortlens.operators import degree, rank_top, reciprocal_edges, recode, stack_by_key, top_k
 from cohortlens.sources import TableSet, VersionedTable
@@ -796,7 +797,7 @@ def rename_engagement_type_version(
     store: VersionedTable, source_version: int, old: str = "Like", new: str = "Heart"
 ) -> int:
     """Commit the recoded table as a new version of ``store``, once per source version."""
-    params = {"old": old, "new": new}
+    params = {"old": old, "new": new, "library": __version__}
     return store.apply_once(
         "rename_engagement_type", params,
         lambda df: rename_engagement_type(df, old, new), base_version=source_version,

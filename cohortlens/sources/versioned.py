@@ -143,7 +143,8 @@ class VersionedTable:
 
         The same operation with the same parameters on the same base version is committed at most
         once, so a job restarted after a stop returns the existing result instead of applying the
-        rewrite a second time.
+        rewrite a second time. Callers include their code version in ``params`` so that changed
+        code derives a fresh version from the same base rather than reusing an old result.
         """
         base = self.current_version() if base_version is None else base_version
         if base is None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortlens import __version__
 from cohortlens.functions import hour_of_day
 from cohortlens.sources import TableSet
 from cohortlens.sources.schemas import TABLE_COLUMNS
@@ -135,10 +136,11 @@ def streaming_hourly_engagement_from(spark: SparkSession, location: str) -> Data
     """Stream a data set's likes and comments through the hourly counts and read the result.
 
     Runs until all present input is processed; a rerun over the same source resumes from its
-    checkpoint and only counts files that arrived since.
+    checkpoint and only counts files that arrived since. The checkpoint is keyed by library
+    version, because a changed query plan cannot resume an older plan's state.
     """
     tables = TableSet(spark, location)
-    root = job_folder(spark, "streams/hourly_engagement", location)
+    root = job_folder(spark, f"streams/hourly_engagement-{__version__}", location)
     query, table = start_hourly_engagement(
         spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")),
         tables["users"], root,
@@ -152,7 +154,7 @@ def streaming_hourly_engagement_from(spark: SparkSession, location: str) -> Data
 def streaming_photo_engagement_counts_from(spark: SparkSession, location: str) -> DataFrame:
     """Stream a data set's likes and comments through the per-photo counts and read the result."""
     tables = TableSet(spark, location)
-    root = job_folder(spark, "streams/photo_engagement", location)
+    root = job_folder(spark, f"streams/photo_engagement-{__version__}", location)
     query, table = start_photo_engagement_counts(
         spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
     )
