@@ -80,3 +80,28 @@ def test_photo_counts_stream_matches_batch(spark, sf0001, scratch_dir):
         comments=spark.read.parquet(f"{sf0001}/comments.parquet"),
     ).select("photo_id", "like_count", "comment_count")
     assert sorted(rows_of(table.read().select(*counts.columns))) == sorted(rows_of(counts))
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark, odd_dir, scratch_dir):
+    work = scratch_dir / "stream_compact"
+    likes_dir, likes_parts = _staged(odd_dir, work, "likes", 4, 2)
+    comments_dir, comments_parts = _staged(odd_dir, work, "comments", 4, 2)
+    root = str(work / "job")
+    query, table = start_photo_engagement_counts(spark, str(likes_dir), str(comments_dir), root,
+                                                 max_files_per_trigger=1)
+    query.awaitTermination()
+    before = sorted(rows_of(table.read()))
+    upto = table.compact()
+    assert sorted(rows_of(table.read())) == before
+    _release(likes_dir, likes_parts[2:])
+    _release(comments_dir, comments_parts[2:])
+    query, table = start_photo_engagement_counts(spark, str(likes_dir), str(comments_dir), root,
+                                                 max_files_per_trigger=1)
+    query.awaitTermination()
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "(changelog_batch#" in plan and f"> {upto})" in plan
+    counts = social.photo_counts(
+        likes=spark.read.parquet(f"{odd_dir}/likes.parquet"),
+        comments=spark.read.parquet(f"{odd_dir}/comments.parquet"),
+    ).select("photo_id", "like_count", "comment_count")
+    assert sorted(rows_of(table.read().select(*counts.columns))) == sorted(rows_of(counts))
