@@ -7,7 +7,9 @@ missing ones are computed. The rewrites (satisfaction bonus, engagement-type rec
 :meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
 
 The social jobs compute the per-photo counts that most of their reports need once per run and
-share them (persisted) across reports, so the largest tables are aggregated by photo once. Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
+share them (persisted) across reports, so the largest tables are aggregated by photo once.
+
+Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
 ``row_count`` read back from what was written.
 """
 
