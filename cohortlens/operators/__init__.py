@@ -3,6 +3,7 @@
 from cohortlens.operators.graph import degree, reciprocal_edges
 from cohortlens.operators.ranking import rank_top, top_k
 from cohortlens.operators.rollup import attach, stack_by_key
+from cohortlens.operators.segment import first_match
 from cohortlens.operators.temporal import falling_run, lagged_period_means
 from cohortlens.operators.update import capped_increment, conditional_update, recode
 
@@ -12,6 +13,7 @@ __all__ = [
     "conditional_update",
     "degree",
     "falling_run",
+    "first_match",
     "lagged_period_means",
     "rank_top",
     "reciprocal_edges",

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from cohortlens import __version__
 from cohortlens.functions import EPOCH, hour_of_day, lookback_start, ratio, to_timestamp_ntz
-from cohortlens.operators import degree, rank_top, reciprocal_edges, recode, stack_by_key, top_k
+from cohortlens.operators import (
+    degree,
+    first_match,
+    rank_top,
+    reciprocal_edges,
+    recode,
+    stack_by_key,
+    top_k,
+)
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.layout import at_or_after, at_or_before
 from cohortlens.sources.versioned import versioned_copy
@@ -471,12 +479,14 @@ def user_segments(
     if inflate_by_followers:
         k = F.greatest(Fr, _one())
         P, L, C = P * k, L * k, C * k
-    label = (
-        F.when((L > likes_over) & (C > comments_over) & (P > posts_pivot), "Engaged User")
-        .when(D > followers_over, "Influencer")
-        .when((L > likes_over) & (P < posts_pivot), "Content Consumer")
-        .when((L == 0) & (C == 0) & (P == 0), "Inactive User")
-        .otherwise("Topic-Specific Enthusiast")
+    label = first_match(
+        [
+            ((L > likes_over) & (C > comments_over) & (P > posts_pivot), "Engaged User"),
+            (D > followers_over, "Influencer"),
+            ((L > likes_over) & (P < posts_pivot), "Content Consumer"),
+            ((L == 0) & (C == 0) & (P == 0), "Inactive User"),
+        ],
+        default="Topic-Specific Enthusiast",
     )
     return m.select("user_id", "username", label.alias("user_segment"))
 
