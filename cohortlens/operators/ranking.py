@@ -26,6 +26,9 @@ def rank_top(
     ranking after the limit equals ranking everything first; the window then sees at most ``n``
     rows instead of the whole table in one partition.
     """
-    kept = top_k(df, n, [F.col(score).desc_nulls_last(), *tie_break])
+    order = [F.col(score).desc_nulls_last(), *tie_break]
+    kept = top_k(df, n, order)
     rank = F.rank().over(Window.orderBy(F.col(score).desc_nulls_last())).cast("bigint")
-    return kept.withColumn(rank_name, rank)
+    # The window sorts by score alone, so rows tied on score may leave it in any order; sorting
+    # the n kept rows again restores the tie-break order.
+    return kept.withColumn(rank_name, rank).orderBy(*order)

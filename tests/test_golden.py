@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from cohortlens.functions import ratio
+from cohortlens.operators import rank_top
 from cohortlens.plans import campaigns, hospital, social
 
 T = dt.datetime
@@ -253,3 +255,15 @@ def test_user_like_hour_product_counts(spark):
                                                                      comments).collect())
     assert got == [(1, "a", 5, 6, 6), (1, "a", 7, 3, 3), (2, "b", None, 0, 1),
                    (3, "c", 5, 1, 0)]
+
+
+def test_rank_top_keeps_tie_break_order_on_many_ties(spark):
+    # 40 rows in 4 score groups, shuffled: ranks are shared, output follows id within ties.
+    rows = [(i, float(i % 4)) for i in (37, 3, 22, 8, 15, 30, 1, 26, 11, 19, 5, 33, 12, 28, 0,
+                                         39, 7, 24, 16, 2, 35, 9, 20, 13, 31, 6, 27, 18, 4, 36,
+                                         10, 23, 14, 38, 25, 17, 29, 21, 34, 32)]
+    df = spark.createDataFrame(rows, "id long, score double").repartition(7)
+    got = [tuple(r) for r in rank_top(df, 25, "score", [F.col("id").asc()]).collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
+    ranks = {3.0: 1, 2.0: 11, 1.0: 21}
+    assert got == [(i, s, ranks[s]) for i, s in expected]
