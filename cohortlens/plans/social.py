@@ -408,6 +408,53 @@ def monthly_active_users(
     )
 
 
+def signup_cohort_retention(
+    users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame
+) -> DataFrame:
+    """Per signup month and months since signup: cohort size, active users and their share.
+
+    A user belongs to the cohort of the calendar month of ``created_at`` and is active in a
+    month if they posted, liked or commented in it. One row per (cohort, offset) with at least
+    one active user; activity dated before signup gives negative offsets and is kept. Activity
+    is first reduced to one row per (user, month) with partial aggregation, so a very active
+    account adds at most one row per month to the join with ``users``; the cohort sizes are one
+    row per month and join the result after its final grouping.
+    """
+    def activity(df: DataFrame, ts: str) -> DataFrame:
+        keep = F.col("user_id").isNotNull() & F.col(ts).isNotNull()
+        return df.where(keep).select("user_id", _month_index(F.col(ts)).alias("month"))
+
+    user_months = (
+        activity(photos, "created_dat")
+        .unionByName(activity(likes, "created_at"))
+        .unionByName(activity(comments, "created_at"))
+        .distinct()
+    )
+    cohorts = users.select(
+        F.col("id").alias("user_id"), _month_index(F.col("created_at")).alias("cohort")
+    )
+    active = (
+        user_months.join(cohorts, "user_id")
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since_signup"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return active.join(sizes, "cohort").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"),
+                    (F.pmod(F.col("cohort"), F.lit(12)) + 1).cast("int"),
+                    F.lit(1)).alias("cohort_month"),
+        F.col("months_since_signup").cast("int").alias("months_since_signup"),
+        "cohort_users",
+        "active_users",
+        ratio("active_users", "cohort_users", 4).alias("retention"),
+    )
+
+
+def _month_index(ts: Column) -> Column:
+    """Months since year 0 of a date or timestamp, so month differences are subtractions."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
 def creator_metrics(
     users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame,
     follows: DataFrame, *, counts: DataFrame | None = None,
@@ -896,6 +943,11 @@ def monthly_active_users_from(spark: SparkSession, location: str) -> DataFrame:
     return monthly_active_users(t["users"], t["photos"], t["likes"], t["comments"])
 
 
+def signup_cohort_retention_from(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return signup_cohort_retention(t["users"], t["photos"], t["likes"], t["comments"])
+
+
 def creator_metrics_from(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return creator_metrics(t["users"], t["photos"], t["likes"], t["comments"], t["follows"])

@@ -267,3 +267,46 @@ def test_rank_top_keeps_tie_break_order_on_many_ties(spark):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
     ranks = {3.0: 1, 2.0: 11, 1.0: 21}
     assert got == [(i, s, ranks[s]) for i, s in expected]
+
+
+def test_signup_cohort_retention_counts_each_user_once_per_month(spark):
+    users = spark.createDataFrame(
+        [(1, "a", T(2023, 1, 20)), (2, "b", T(2023, 1, 2)), (3, "c", T(2023, 2, 5))],
+        "id long, username string, created_at timestamp_ntz",
+    )
+    photos = spark.createDataFrame(
+        [
+            (10, 1, T(2023, 1, 25)),
+            (11, 1, T(2023, 3, 1)),
+            # Posted by an account absent from users: not in any cohort.
+            (12, 9, T(2023, 3, 1)),
+            # Posted before the owner's signup: a negative offset.
+            (13, 3, T(2023, 1, 31)),
+        ],
+        "id long, user_id long, created_dat timestamp_ntz",
+    )
+    likes = spark.createDataFrame(
+        [
+            # The same user liking twice in one month counts once, as does a post that month.
+            (1, 10, T(2023, 3, 2)),
+            (1, 10, T(2023, 3, 2)),
+            (2, 10, T(2023, 3, 9)),
+            (None, 10, T(2023, 3, 9)),
+            (3, 10, None),
+        ],
+        "user_id long, photo_id long, created_at timestamp_ntz",
+    )
+    comments = spark.createDataFrame(
+        [(100, 2, 10, T(2024, 1, 1))],
+        "id long, user_id long, photo_id long, created_at timestamp_ntz",
+    )
+    got = {
+        (str(r.cohort_month), r.months_since_signup, r.cohort_users, r.active_users, r.retention)
+        for r in social.signup_cohort_retention(users, photos, likes, comments).collect()
+    }
+    assert got == {
+        ("2023-01-01", 0, 2, 1, 0.5),
+        ("2023-01-01", 2, 2, 2, 1.0),
+        ("2023-01-01", 12, 2, 1, 0.5),
+        ("2023-02-01", -1, 1, 1, 1.0),
+    }
