@@ -1,6 +1,7 @@
 """Reusable relational operators that work on any table with the named columns."""
 
 from cohortlens.operators.graph import degree, reciprocal_edges
+from cohortlens.operators.percentile import nearest_rank_percentiles
 from cohortlens.operators.ranking import rank_top, top_k
 from cohortlens.operators.rollup import attach, stack_by_key
 from cohortlens.operators.segment import first_match
@@ -15,6 +16,7 @@ __all__ = [
     "falling_run",
     "first_match",
     "lagged_period_means",
+    "nearest_rank_percentiles",
     "rank_top",
     "reciprocal_edges",
     "recode",

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortlens import __version__
 from cohortlens.functions import ratio
 from cohortlens.operators import capped_increment, conditional_update, falling_run
-from cohortlens.operators import lagged_period_means, stack_by_key, top_k
+from cohortlens.operators import lagged_period_means, nearest_rank_percentiles, stack_by_key
+from cohortlens.operators import top_k
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.versioned import versioned_copy
 
@@ -103,6 +104,26 @@ def department_wait_summary(er_patients: DataFrame, long_wait_over: int = 30) ->
     )
 
 
+def department_wait_percentiles(
+    er_patients: DataFrame, percents: tuple[int, ...] = (50, 90)
+) -> DataFrame:
+    """Per department: visits with a known wait and exact wait percentiles, in minutes.
+
+    ``p<percent>_wait`` is the nearest-rank percentile: the shortest wait that at least that
+    percent of the department's known waits do not exceed. A department whose waits are all
+    unknown shows 0 and NULLs. Computed from a per-department histogram of waits, so a department
+    with most of the visits never has its rows sorted or gathered in one task.
+    """
+    picked = nearest_rank_percentiles(
+        er_patients, ["department_referral"], "patient_waittime", percents
+    )
+    return picked.select(
+        "department_referral",
+        F.col("known_values").alias("waited_visits"),
+        *[F.col(f"p{p}_patient_waittime").alias(f"p{p}_wait") for p in percents],
+    )
+
+
 def _patient_profile(er_patients: DataFrame) -> DataFrame:
     """One row per patient: visit counts by gender and the score total and count."""
     return er_patients.groupBy("patient_id").agg(
@@ -281,6 +302,10 @@ def department_wait_summary_from(spark: SparkSession, location: str) -> DataFram
     return department_wait_summary(TableSet(spark, location)["er_patients"])
 
 
+def department_wait_percentiles_from(spark: SparkSession, location: str) -> DataFrame:
+    return department_wait_percentiles(TableSet(spark, location)["er_patients"])
+
+
 def doctor_gender_ratio_from(spark: SparkSession, location: str) -> DataFrame:
     t = TableSet(spark, location)
     return doctor_gender_ratio(t["er_doctor"], t["er_patients"])

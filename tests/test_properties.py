@@ -149,3 +149,23 @@ def test_hospital_analyses_match_sql(spark, data):
     for name, run in HOSPITAL.items():
         assert_same(run(spark, str(folder)), con, reference_sql(name),
                     ordered=name == "top_revenue_doctors")
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=60))),
+                max_size=40))
+def test_nearest_rank_percentiles_equal_a_sorted_pick(spark, rows):
+    # Made-up (group, value) rows; each group's percentile is picked from its sorted values.
+    from cohortlens.operators import nearest_rank_percentiles
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: tuple(r)[1:] for r in nearest_rank_percentiles(df, ["g"], "v", [1, 50, 90, 100])
+           .collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        known = sorted(v for k, v in rows if k == g and v is not None)
+        picks = [known[max(-(-p * len(known) // 100), 1) - 1] if known else None
+                 for p in (1, 50, 90, 100)]
+        expected[g] = (len(known), *picks)
+    assert got == expected
