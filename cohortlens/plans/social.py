@@ -667,6 +667,31 @@ def user_hourly_engagement(
                          "total_likes", "total_comments")
 
 
+def post_hour_engagement(
+    photos: DataFrame, likes: DataFrame, comments: DataFrame,
+    *, counts: DataFrame | None = None,
+) -> DataFrame:
+    """Per hour of day of posting: photos posted, likes and comments they drew, and means.
+
+    Every photo counts once in the hour of its ``created_dat`` (all days folded together), with
+    zero likes or comments when it has none; likes and comments on unknown photos are ignored.
+    Means are per photo, to 2 places. Per-photo counts are joined to ``photos`` and then grouped
+    by at most 24 hours with partial aggregation, so a viral photo adds one row, not its likes.
+    """
+    level = _photo_level(photos, _counts(counts, ["like_count", "comment_count"],
+                                         lambda: photo_counts(likes, comments)))
+    hourly = level.groupBy(hour_of_day("created_dat").alias("post_hour")).agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.sum("like_count").alias("total_likes"),
+        F.sum("comment_count").alias("total_comments"),
+    )
+    return hourly.select(
+        "post_hour", "photos", "total_likes", "total_comments",
+        ratio("total_likes", "photos", 2).alias("avg_likes_per_photo"),
+        ratio("total_comments", "photos", 2).alias("avg_comments_per_photo"),
+    )
+
+
 def recent_hourly_engagement(
     users: DataFrame,
     likes: DataFrame,
@@ -979,6 +1004,11 @@ def user_hourly_engagement_from(spark: SparkSession, location: str) -> DataFrame
     return user_hourly_engagement(t["users"], t["likes"], t["comments"])
 
 
+def post_hour_engagement_from(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return post_hour_engagement(t["photos"], t["likes"], t["comments"])
+
+
 def recent_hourly_engagement_from(spark: SparkSession, location: str) -> DataFrame:
     """The last 30 days before the data set's latest like or comment."""
     t = _t(spark, location)
