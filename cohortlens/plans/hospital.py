@@ -124,6 +124,30 @@ def department_wait_percentiles(
     )
 
 
+def department_revisit_rate(er_patients: DataFrame) -> DataFrame:
+    """Per department: patients, visits, patients who returned on another day, and their share.
+
+    A patient returned to a department if they have visits to it on at least two different
+    dates, so a visit recorded twice does not count as a return. ``return_share`` is returning
+    patients over patients, to 4 places. Each shuffle (by department, patient and date for the
+    distinct dates, then by department and patient, then by department) moves rows already
+    combined on the map side, so neither a frequent patient nor a busy department lands whole
+    on one task.
+    """
+    per_patient = er_patients.groupBy("department_referral", "patient_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.count_distinct("visit_date").alias("_days")
+    )
+    per_dept = per_patient.groupBy("department_referral").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.sum("_visits").cast("bigint").alias("visits"),
+        F.count_if(F.col("_days") >= 2).alias("returning_patients"),
+    )
+    return per_dept.select(
+        "department_referral", "patients", "visits", "returning_patients",
+        ratio("returning_patients", "patients", 4).alias("return_share"),
+    )
+
+
 def _patient_profile(er_patients: DataFrame) -> DataFrame:
     """One row per patient: visit counts by gender and the score total and count."""
     return er_patients.groupBy("patient_id").agg(
@@ -306,6 +330,10 @@ def department_wait_percentiles_from(spark: SparkSession, location: str) -> Data
     return department_wait_percentiles(TableSet(spark, location)["er_patients"])
 
 
+def department_revisit_rate_from(spark: SparkSession, location: str) -> DataFrame:
+    return department_revisit_rate(TableSet(spark, location)["er_patients"])
+
+
 def doctor_gender_ratio_from(spark: SparkSession, location: str) -> DataFrame:
     t = TableSet(spark, location)
     return doctor_gender_ratio(t["er_doctor"], t["er_patients"])

@@ -310,3 +310,21 @@ def test_signup_cohort_retention_counts_each_user_once_per_month(spark):
         ("2023-01-01", 12, 2, 1, 0.5),
         ("2023-02-01", -1, 1, 1, 1.0),
     }
+
+
+def test_department_revisit_rate_needs_a_second_day(spark):
+    d = dt.date
+    visits = _visits(spark, [
+        # Patient 1: two rows on one day (a repeated record) is not a return.
+        (1, d(2023, 1, 1), "A", "Male", "x", 10, None),
+        (1, d(2023, 1, 1), "A", "Male", "x", 10, None),
+        # Patient 2: two days in 'A' returns; the visit to 'B' is a first visit there.
+        (2, d(2023, 1, 1), "A", "Female", "x", 10, None),
+        (2, d(2023, 2, 1), "A", "Female", "x", 10, None),
+        (2, d(2023, 3, 1), "B", "Female", "x", 10, None),
+        # NULL department is a department of its own.
+        (3, d(2023, 1, 1), None, "Female", "x", 10, None),
+        (3, d(2023, 1, 2), None, "Female", "x", 10, None),
+    ])
+    got = {tuple(r) for r in hospital.department_revisit_rate(visits).collect()}
+    assert got == {("A", 2, 4, 1, 0.5), ("B", 1, 1, 0, 0.0), (None, 1, 2, 1, 1.0)}
