@@ -58,3 +58,59 @@ def test_fan_out_queries_never_join_likes_to_comments(spark, sf0001):
         plan = _plan(run(spark, sf0001))
         # Likes and comments meet only inside one stacked aggregation, never in a join.
         assert plan.count("Join") <= 4
+
+
+# Event tables whose rows must be combined on the map side before any shuffle. ``photos`` is
+# absent: it is shuffled only by its unique id, to meet per-photo counts.
+EVENT_TABLES = ("likes", "comments", "follows", "photo_tags", "er_patients", "er_doctor")
+_PASS_THROUGH = {"ProjectExec", "FilterExec", "ColumnarToRowExec", "InputAdapter",
+                 "WholeStageCodegenExec", "UnionExec", "SortExec", "ExpandExec", "GenerateExec"}
+
+
+def _children(node):
+    it = node.children().iterator()
+    out = []
+    while it.hasNext():
+        out.append(it.next())
+    return out
+
+
+def _raw_event_scans(node) -> list[str]:
+    """Event-table scans reachable from ``node`` without passing an aggregate."""
+    kind = node.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        text = node.toString()
+        return [t for t in EVENT_TABLES if f"/{t}.parquet" in text]
+    if kind in _PASS_THROUGH or kind.endswith("JoinExec"):
+        return [t for c in _children(node) for t in _raw_event_scans(c)]
+    return []
+
+
+def _raw_shuffles(node) -> list[str]:
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _raw_shuffles(node.initialPlan())
+    found = _raw_event_scans(node.child()) if kind == "ShuffleExchangeExec" else []
+    return found + [t for c in _children(node) for t in _raw_shuffles(c)]
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name,run", RUNNERS, ids=[n for n, _ in RUNNERS])
+def test_event_rows_are_combined_before_every_shuffle(spark, sf0001, no_broadcast, name, run):
+    # With no side small enough to broadcast, as on large inputs, a join must still meet event
+    # tables only after they are aggregated, so a hot key never ships its raw rows to one task.
+    plan = run(spark, sf0001)._jdf.queryExecution().executedPlan()
+    assert _raw_shuffles(plan) == [], name
