@@ -1,6 +1,6 @@
 """Reusable relational operators that work on any table with the named columns."""
 
-from cohortlens.operators.graph import degree, reciprocal_edges
+from cohortlens.operators.graph import degree, reciprocal_edges, reciprocity
 from cohortlens.operators.percentile import nearest_rank_percentiles
 from cohortlens.operators.ranking import rank_top, top_k
 from cohortlens.operators.rollup import attach, stack_by_key
@@ -19,6 +19,7 @@ __all__ = [
     "nearest_rank_percentiles",
     "rank_top",
     "reciprocal_edges",
+    "reciprocity",
     "recode",
     "stack_by_key",
     "top_k",

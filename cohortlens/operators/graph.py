@@ -50,6 +50,35 @@ def reciprocal_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return repeat_rows(per_direction, "copies").select(src, dst)
 
 
+def reciprocity(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Per ``src`` node: distinct other nodes it points to, and how many of them point back.
+
+    Repeated edges count once and self-loops not at all. Edges are grouped by their unordered
+    endpoint pair, which tells each direction whether its reverse exists, and the directions
+    are then grouped by source; both groupings combine on the map side, so a node with millions
+    of edges never meets its neighbours' edges in a join. Columns: ``src`` as ``user_id``,
+    ``out_degree``, ``reciprocated``.
+    """
+    lo = F.least(src, dst)
+    hi = F.greatest(src, dst)
+    pairs = edges.where(F.col(src) != F.col(dst)).groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.bool_or(F.col(src) < F.col(dst)).alias("up"),
+        F.bool_or(F.col(src) > F.col(dst)).alias("down"),
+    )
+    both = F.col("up") & F.col("down")
+    directions = pairs.select(
+        F.inline(F.array(
+            F.struct(F.col("lo").alias("user_id"), F.col("up").alias("present"),
+                     both.alias("mutual")),
+            F.struct(F.col("hi").alias("user_id"), F.col("down").alias("present"),
+                     both.alias("mutual")),
+        ))
+    ).where("present")
+    return directions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("out_degree"), F.count_if("mutual").alias("reciprocated")
+    )
+
+
 # Rows emitted per generator call when a row is repeated; bounds the memory of one expansion.
 REPEAT_CHUNK = 4096
 

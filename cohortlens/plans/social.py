@@ -24,6 +24,7 @@ from cohortlens.operators import (
     first_match,
     rank_top,
     reciprocal_edges,
+    reciprocity,
     recode,
     stack_by_key,
     top_k,
@@ -753,6 +754,21 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
 # Tags
 
 
+def follow_back_rates(follows: DataFrame) -> DataFrame:
+    """Per account that follows others: accounts followed, how many follow back, and the share.
+
+    Repeated follow rows count once and self-follows not at all; ``follow_back_share`` is to 4
+    places. Follower ids are reported as they appear, known account or not.
+    """
+    rates = reciprocity(follows, "follower_id", "followee_id")
+    return rates.select(
+        "user_id",
+        F.col("out_degree").alias("followings"),
+        F.col("reciprocated").alias("followed_back"),
+        ratio("reciprocated", "out_degree", 4).alias("follow_back_share"),
+    )
+
+
 def avg_tags_per_post(photo_tags: DataFrame) -> DataFrame:
     """Mean tag rows per tagged photo, to 4 places; one row, NULL on empty input."""
     return photo_tags.agg(
@@ -1029,6 +1045,10 @@ def following_counts_from(spark: SparkSession, location: str) -> DataFrame:
     return following_counts(_t(spark, location)["follows"])
 
 
+def follow_back_rates_from(spark: SparkSession, location: str) -> DataFrame:
+    return follow_back_rates(_t(spark, location)["follows"])
+
+
 def most_followed_users_from(spark: SparkSession, location: str) -> DataFrame:
     return most_followed_users(_t(spark, location)["follows"])
 

@@ -328,3 +328,13 @@ def test_department_revisit_rate_needs_a_second_day(spark):
     ])
     got = {tuple(r) for r in hospital.department_revisit_rate(visits).collect()}
     assert got == {("A", 2, 4, 1, 0.5), ("B", 1, 1, 0, 0.0), (None, 1, 2, 1, 1.0)}
+
+
+def test_follow_back_rates_count_distinct_accounts_and_skip_self_follows(spark):
+    follows = spark.createDataFrame(
+        [(1, 2), (1, 2), (2, 1), (1, 3), (1, 1), (3, 3), (4, 9)],
+        "follower_id long, followee_id long",
+    )
+    got = {tuple(r) for r in social.follow_back_rates(follows).collect()}
+    # Account 3 follows only itself, so it does not appear.
+    assert got == {(1, 2, 1, 0.5), (2, 1, 1, 1.0), (4, 1, 0, 0.0)}
