@@ -881,6 +881,27 @@ def top_tags_by_avg_likes(
     return ranked.select("tag_name", "avg_likes")
 
 
+# Interaction log
+
+
+def engagement_type_mix(user_interactions: DataFrame) -> DataFrame:
+    """Per engagement type as stored: interactions, distinct users, and share of all interactions.
+
+    Types are compared exactly ('Like' and 'like' differ; NULL is a type of its own), which is
+    what the recode of :func:`rename_engagement_type` acts on. ``interaction_share`` is to 4
+    places, over all rows of the log; the total is a scalar subquery, not a join.
+    """
+    per_type = user_interactions.groupBy("engagement_type").agg(
+        F.count(F.lit(1)).alias("interactions"),
+        F.count_distinct("user_id").alias("users"),
+    )
+    total = user_interactions.agg(F.count(F.lit(1))).scalar()
+    return per_type.select(
+        "engagement_type", "interactions", "users",
+        ratio("interactions", total, 4).alias("interaction_share"),
+    )
+
+
 # Engagement-type rewrite
 
 
@@ -964,6 +985,10 @@ def user_loyalty_from(spark: SparkSession, location: str) -> DataFrame:
     return user_loyalty(t["users"], t["likes"], t["comments"], t["follows"])
 
 
+def engagement_type_mix_from(spark: SparkSession, location: str) -> DataFrame:
+    return engagement_type_mix(_t(spark, location)["user_interactions"])
+
+
 def users_with_platform_totals_from(spark: SparkSession, location: str) -> DataFrame:
     t = _t(spark, location)
     return users_with_platform_totals(t["users"], t["likes"], t["comments"], t["follows"])
