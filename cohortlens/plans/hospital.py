@@ -124,6 +124,25 @@ def department_wait_percentiles(
     )
 
 
+def satisfaction_by_wait_band(er_patients: DataFrame, band_minutes: int = 15) -> DataFrame:
+    """Per department and wait band: visits, scored visits and mean satisfaction (2 places).
+
+    ``wait_band_start`` is the wait rounded down to a multiple of ``band_minutes``; visits with
+    an unknown wait form a NULL band. Shows how satisfaction falls with waiting, the pattern the
+    satisfaction adjustment targets. One grouped aggregation with partial combining.
+    """
+    band = (F.floor(F.col("patient_waittime") / band_minutes) * band_minutes).cast("int")
+    banded = er_patients.groupBy("department_referral", band.alias("wait_band_start")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("patient_sat_score").alias("scored_visits"),
+        F.sum("patient_sat_score").alias("_score_sum"),
+    )
+    return banded.select(
+        "department_referral", "wait_band_start", "visits", "scored_visits",
+        ratio("_score_sum", "scored_visits", 2).alias("avg_satisfaction"),
+    )
+
+
 def department_revisit_rate(er_patients: DataFrame) -> DataFrame:
     """Per department: patients, visits, patients who returned on another day, and their share.
 
@@ -330,6 +349,10 @@ def department_wait_percentiles_from(spark: SparkSession, location: str) -> Data
     return department_wait_percentiles(TableSet(spark, location)["er_patients"])
 
 
+def satisfaction_by_wait_band_from(spark: SparkSession, location: str) -> DataFrame:
+    return satisfaction_by_wait_band(TableSet(spark, location)["er_patients"])
+
+
 def department_revisit_rate_from(spark: SparkSession, location: str) -> DataFrame:
     return department_revisit_rate(TableSet(spark, location)["er_patients"])
 
