@@ -809,6 +809,28 @@ def _per_tag(tags: DataFrame, measures: DataFrame, defaults: dict[str, int]) ->
     )
 
 
+def tag_monthly_usage(tags: DataFrame, photo_tags: DataFrame, photos: DataFrame) -> DataFrame:
+    """Per tag and calendar month of posting: tagged photos and bridge rows.
+
+    Months come from the photo's ``created_dat``, so bridge rows of unknown photos have no month
+    and are left out; tag ids absent from ``tags`` are kept with a NULL name. Bridge rows are
+    grouped to (tag, photo) before meeting ``photos`` on its unique id, and the monthly counts
+    are pre-combined per partition, so the most used tag never sends its rows to one task.
+    """
+    pairs = photo_tags.groupBy("tag_id", "photo_id").agg(F.count(F.lit(1)).alias("r"))
+    posted = photos.select(F.col("id").alias("photo_id"), "created_dat")
+    monthly = (
+        pairs.join(posted, "photo_id")
+        .groupBy("tag_id", F.year("created_dat").alias("year"),
+                 F.month("created_dat").alias("month"))
+        .agg(F.count(F.lit(1)).alias("photos"), F.sum("r").alias("tag_rows"))
+    )
+    names = tags.select(F.col("id").alias("tag_id"), "tag_name")
+    return monthly.join(names, "tag_id", "left").select(
+        "tag_id", "tag_name", "year", "month", "photos", "tag_rows"
+    )
+
+
 def tag_scorecard(
     tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame,
     *, counts: DataFrame | None = None,
@@ -985,6 +1007,11 @@ def user_loyalty_from(spark: SparkSession, location: str) -> DataFrame:
     return user_loyalty(t["users"], t["likes"], t["comments"], t["follows"])
 
 
+def tag_monthly_usage_from(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return tag_monthly_usage(t["tags"], t["photo_tags"], t["photos"])
+
+
 def engagement_type_mix_from(spark: SparkSession, location: str) -> DataFrame:
     return engagement_type_mix(_t(spark, location)["user_interactions"])
 
