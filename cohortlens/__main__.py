@@ -34,6 +34,7 @@ def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for attr in dir(module):
             if attr.endswith("_from"):
                 found[attr[: -len("_from")]] = getattr(module, attr)
+    found["streaming_daily_engagement"] = engagement.streaming_daily_engagement_from
     found["streaming_hourly_engagement"] = engagement.streaming_hourly_engagement_from
     found["streaming_photo_engagement_counts"] = engagement.streaming_photo_engagement_counts_from
     return dict(sorted(found.items()))

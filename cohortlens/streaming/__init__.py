@@ -4,8 +4,10 @@ from importlib import resources
 
 from cohortlens.streaming.changelog import ChangelogTable
 from cohortlens.streaming.engagement import (
+    daily_engagement_counts,
     hourly_engagement_counts,
     photo_engagement_stream,
+    start_daily_engagement,
     start_hourly_engagement,
     start_photo_engagement_counts,
 )
@@ -18,8 +20,10 @@ def reference_sql(name: str) -> str:
 
 __all__ = [
     "ChangelogTable",
+    "daily_engagement_counts",
     "hourly_engagement_counts",
     "photo_engagement_stream",
+    "start_daily_engagement",
     "start_hourly_engagement",
     "start_photo_engagement_counts",
 ]

@@ -77,6 +77,45 @@ def hourly_engagement_counts(likes: DataFrame, comments: DataFrame) -> DataFrame
     )
 
 
+def daily_engagement_counts(likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Likes and comments per calendar day of ``created_at``; rows with no time are dropped.
+
+    Keyed by event day, so the streaming state is one row per day (a few hundred a year) and
+    needs no watermark: a row arriving weeks late still updates its day, and nothing is
+    discarded as too late. The hot photo or account does not matter here; every day's count is
+    pre-combined per partition before the shuffle.
+    """
+
+    def events(df: DataFrame, flag: str) -> DataFrame:
+        return df.where(F.col("created_at").isNotNull()).select(
+            F.to_date("created_at").alias("day"), F.lit(1).alias(flag)
+        )
+
+    stacked = events(likes, "_l").unionByName(events(comments, "_c"), allowMissingColumns=True)
+    return stacked.groupBy("day").agg(
+        F.count("_l").alias("likes"), F.count("_c").alias("comments")
+    )
+
+
+def start_daily_engagement(
+    spark: SparkSession,
+    likes_path: str,
+    comments_path: str,
+    root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, ChangelogTable]:
+    """Start the per-day counts stream; results go to a changelog table under ``root``."""
+    counts = daily_engagement_counts(
+        read_stream(spark, likes_path, "likes", max_files_per_trigger),
+        read_stream(spark, comments_path, "comments", max_files_per_trigger),
+    )
+    table = ChangelogTable(spark, f"{root}/result", ["day"])
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
+    return query, table
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -160,3 +199,14 @@ def streaming_photo_engagement_counts_from(spark: SparkSession, location: str) -
     )
     query.awaitTermination()
     return table.read().select("photo_id", "like_count", "comment_count")
+
+
+def streaming_daily_engagement_from(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a data set's likes and comments through the per-day counts and read the result."""
+    tables = TableSet(spark, location)
+    root = job_folder(spark, f"streams/daily_engagement-{__version__}", location)
+    query, table = start_daily_engagement(
+        spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
+    )
+    query.awaitTermination()
+    return table.read().select("day", "likes", "comments")

@@ -7,7 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cohortlens.plans import social
-from cohortlens.streaming import start_hourly_engagement, start_photo_engagement_counts
+from cohortlens.streaming import (
+    daily_engagement_counts,
+    start_daily_engagement,
+    start_hourly_engagement,
+    start_photo_engagement_counts,
+)
 from helpers import rows_of
 
 
@@ -105,3 +110,22 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark, odd_dir, scrat
         comments=spark.read.parquet(f"{odd_dir}/comments.parquet"),
     ).select("photo_id", "like_count", "comment_count")
     assert sorted(rows_of(table.read().select(*counts.columns))) == sorted(rows_of(counts))
+
+
+def test_daily_engagement_stream_counts_late_rows_after_a_restart(spark, sf0001, scratch_dir):
+    work = scratch_dir / "stream_daily"
+    likes_dir, likes_parts = _staged(sf0001, work, "likes", 4, 2)
+    comments_dir, comments_parts = _staged(sf0001, work, "comments", 4, 2)
+    root = str(work / "job")
+    query, table = start_daily_engagement(spark, str(likes_dir), str(comments_dir), root,
+                                          max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 2
+    _release(likes_dir, likes_parts[2:])
+    _release(comments_dir, comments_parts[2:])
+    query, table = start_daily_engagement(spark, str(likes_dir), str(comments_dir), root,
+                                          max_files_per_trigger=1)
+    query.awaitTermination()
+    full = daily_engagement_counts(spark.read.parquet(f"{sf0001}/likes.parquet"),
+                                   spark.read.parquet(f"{sf0001}/comments.parquet"))
+    assert sorted(rows_of(table.read().select(*full.columns))) == sorted(rows_of(full))
