@@ -23,8 +23,8 @@ from helpers import assert_same, duck
 BASE = dt.datetime(2023, 1, 1)
 ids = st.integers(min_value=1, max_value=6)
 maybe_ids = st.one_of(st.none(), ids)
-times = st.one_of(st.none(), st.integers(min_value=0, max_value=72).map(
-    lambda h: BASE + dt.timedelta(hours=h)))
+known_times = st.integers(min_value=0, max_value=72).map(lambda h: BASE + dt.timedelta(hours=h))
+times = st.one_of(st.none(), known_times)
 
 TS = pa.timestamp("us")
 SCHEMAS = {
@@ -51,9 +51,9 @@ SCHEMAS = {
 
 social_tables = st.fixed_dictionaries({
     "n_users": st.integers(min_value=0, max_value=5),
-    "photos": st.lists(st.tuples(ids, times.filter(lambda t: t is not None)), max_size=6),
+    "photos": st.lists(st.tuples(ids, known_times), max_size=6),
     "likes": st.lists(st.tuples(maybe_ids, ids, times), max_size=25),
-    "comments": st.lists(st.tuples(ids, ids, times.filter(lambda t: t is not None)),
+    "comments": st.lists(st.tuples(ids, ids, known_times),
                          max_size=15),
     "follows": st.lists(st.tuples(ids, ids), max_size=12),
     "photo_tags": st.lists(st.tuples(ids, st.integers(min_value=1, max_value=4)), max_size=10),
