@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hospital": jobs.hospital_reports_job,
     "social-objective": jobs.social_objective_reports_job,
     "social-subjective": jobs.social_subjective_reports_job,
+    "dashboards": jobs.dashboard_reports_job,
 }
 
 

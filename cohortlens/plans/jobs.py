@@ -147,6 +147,31 @@ SOCIAL_SUBJECTIVE_REPORTS: dict[str, Report] = {
 }
 
 
+DASHBOARD_REPORTS: dict[str, Report] = {
+    "department_wait_summary": lambda t: hospital.department_wait_summary(t["er_patients"]),
+    "department_wait_percentiles": lambda t: hospital.department_wait_percentiles(
+        t["er_patients"]
+    ),
+    "satisfaction_by_wait_band": lambda t: hospital.satisfaction_by_wait_band(t["er_patients"]),
+    "department_revisit_rate": lambda t: hospital.department_revisit_rate(t["er_patients"]),
+    "monthly_active_users": lambda t: social.monthly_active_users(
+        t["users"], t["photos"], t["likes"], t["comments"]
+    ),
+    "signup_cohort_retention": lambda t: social.signup_cohort_retention(
+        t["users"], t["photos"], t["likes"], t["comments"]
+    ),
+    "post_hour_engagement": lambda t: social.post_hour_engagement(
+        t["photos"], t["likes"], t["comments"], counts=t["photo_counts"]
+    ),
+    "tag_monthly_usage": lambda t: social.tag_monthly_usage(
+        t["tags"], t["photo_tags"], t["photos"]
+    ),
+    "follow_back_rates": lambda t: social.follow_back_rates(t["follows"]),
+    "engagement_type_mix": lambda t: social.engagement_type_mix(t["user_interactions"]),
+    "campaign_portfolio_kpis": lambda t: campaigns.campaign_portfolio_kpis(t["ad_campaigns"]),
+}
+
+
 def publish_reports(
     spark: SparkSession, tables: JobInputs, reports: Mapping[str, Report], out_root: str,
     source_key: str, concurrent_reports: int = 8,
@@ -223,3 +248,11 @@ def social_subjective_reports_job(spark: SparkSession, location: str) -> DataFra
     return _run(spark, location, "jobs/social_subjective", SOCIAL_SUBJECTIVE_REPORTS, {
         "rename_engagement_type": ("user_interactions", social.rename_engagement_type_version),
     }, share_photo_counts=True)
+
+
+def dashboard_reports_job(spark: SparkSession, location: str) -> DataFrame:
+    """The operational dashboards: emergency-room waits, returns and satisfaction, user
+    activity and retention, posting hours, hashtag trends, follow-backs, interaction types and
+    the campaign portfolio."""
+    return _run(spark, location, "jobs/dashboards", DASHBOARD_REPORTS, {},
+                share_photo_counts=True)

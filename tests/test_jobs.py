@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.plans import campaigns, jobs, social
+from cohortlens.plans import campaigns, hospital, jobs, social
 from cohortlens.sources import TableSet
 
 
@@ -42,3 +42,19 @@ def test_reports_with_shared_counts_equal_standalone_analyses(spark, odd_dir):
         got = spark.read.parquet(written[name])
         assert got.columns == expected.columns, name
         assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr), name
+
+
+def test_dashboard_job_equals_standalone_analyses_and_resumes(spark, odd_dir):
+    first = {r.report: r for r in jobs.dashboard_reports_job(spark, odd_dir).collect()}
+    assert set(first) == set(jobs.DASHBOARD_REPORTS)
+    again = {r.report: r for r in jobs.dashboard_reports_job(spark, odd_dir).collect()}
+    assert {k: (v.version, v.location) for k, v in again.items()} == {
+        k: (v.version, v.location) for k, v in first.items()
+    }
+    for name, row in sorted(first.items()):
+        standalone = next(getattr(m, f"{name}_from") for m in (hospital, social, campaigns)
+                          if hasattr(m, f"{name}_from"))
+        expected = standalone(spark, odd_dir)
+        got = spark.read.parquet(row.location)
+        assert got.columns == expected.columns, name
+        assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr), name
