@@ -6,8 +6,10 @@ part-way can simply be rerun: results already committed for that source are kept
 missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) go through
 :meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
 
-The social jobs compute the per-photo counts that most of their reports need once per run and
-share them (persisted) across reports, so the largest tables are aggregated by photo once.
+The social jobs compute the per-photo counts that most of their reports need once per source
+and share them across reports, so the largest tables are aggregated by photo once. The counts
+are written to the job's folder on shared storage and read back, so a lost executor or a rerun
+never recomputes them from the raw tables.
 
 Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
 ``row_count`` read back from what was written.
@@ -35,34 +37,48 @@ from cohortlens.sources.workspace import job_folder
 class JobInputs:
     """The tables of a data set plus intermediates shared by all reports of one job run.
 
-    A shared intermediate is built on first use, persisted and materialised once under a lock,
-    so reports running in parallel threads wait for it instead of each computing it; if every
-    report was already committed, it is never computed. Lost blocks are recomputed from lineage.
-    Call :meth:`release` when the job is done.
+    A shared intermediate is built on first use, once, under a lock, so reports running in
+    parallel threads wait for it instead of each computing it; if every report was already
+    committed, it is never computed. With ``store_root`` (a folder on shared storage) it is
+    written there as a versioned table keyed by ``store_key`` and read back, which cuts its
+    lineage: a lost executor costs a re-read, not a recomputation from the raw tables, and a
+    rerun after a stop reuses it. Without one it is persisted in memory and on local disk, and
+    lost blocks are recomputed. Call :meth:`release` when the job is done.
     """
 
     def __init__(
-        self, tables: TableSet, shared: Mapping[str, Callable[[TableSet], DataFrame]]
+        self, tables: TableSet, shared: Mapping[str, Callable[[TableSet], DataFrame]],
+        store_root: str | None = None, store_key: Mapping[str, str] | None = None,
     ) -> None:
         self.tables = tables
         self._builders = dict(shared)
         self._built: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
+        self._store_root = store_root
+        self._store_key = dict(store_key or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._builders:
             return self.tables[name]
         with self._lock:
             if name not in self._built:
-                df = self._builders[name](self.tables).persist(StorageLevel.MEMORY_AND_DISK)
-                df.count()
-                self._built[name] = df
+                self._built[name] = self._materialise(name)
             return self._built[name]
 
+    def _materialise(self, name: str) -> DataFrame:
+        build = self._builders[name]
+        if self._store_root is None:
+            df = build(self.tables).persist(StorageLevel.MEMORY_AND_DISK)
+            df.count()
+            return df
+        store = VersionedTable(self.tables.spark, f"{self._store_root}/{name}")
+        return store.read(store.publish_once(name, self._store_key, lambda: build(self.tables)))
+
     def release(self) -> None:
         with self._lock:
-            for df in self._built.values():
-                df.unpersist()
+            if self._store_root is None:
+                for df in self._built.values():
+                    df.unpersist()
             self._built.clear()
 
 
@@ -219,7 +235,10 @@ def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Re
          share_photo_counts: bool = False) -> DataFrame:
     tables = TableSet(spark, location)
     out_root = job_folder(spark, kind, location)
-    inputs = JobInputs(tables, {"photo_counts": _photo_counts} if share_photo_counts else {})
+    inputs = JobInputs(
+        tables, {"photo_counts": _photo_counts} if share_photo_counts else {},
+        store_root=f"{out_root}/_shared", store_key={"source": location, "library": __version__},
+    )
     try:
         outputs = publish_reports(spark, inputs, reports, out_root, location)
     finally:

@@ -58,3 +58,21 @@ def test_dashboard_job_equals_standalone_analyses_and_resumes(spark, odd_dir):
         got = spark.read.parquet(row.location)
         assert got.columns == expected.columns, name
         assert sorted(got.collect(), key=repr) == sorted(expected.collect(), key=repr), name
+
+
+def test_shared_intermediate_is_written_once_and_reused(spark, odd_dir, scratch_dir):
+    built = []
+
+    def counts(tables):
+        built.append(1)
+        return social.photo_counts(tables["likes"], tables["comments"], tables["photo_tags"])
+
+    root = str(scratch_dir / "shared_inputs")
+    key = {"source": odd_dir}
+    first = jobs.JobInputs(TableSet(spark, odd_dir), {"photo_counts": counts}, root, key)
+    rows = sorted(first["photo_counts"].collect())
+    assert first["photo_counts"].inputFiles() and len(built) == 1
+    # A later run over the same source reads the committed files instead of rebuilding them.
+    second = jobs.JobInputs(TableSet(spark, odd_dir), {"photo_counts": counts}, root, key)
+    assert sorted(second["photo_counts"].collect()) == rows and len(built) == 1
+    assert second["photo_counts"].inputFiles() == first["photo_counts"].inputFiles()
