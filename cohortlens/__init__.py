@@ -4,4 +4,4 @@ Every analysis is a lazy function from DataFrames to a DataFrame built from buil
 expressions, so Catalyst plans it and it runs unchanged from a laptop to a large cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,6 +6,7 @@ from cohortlens.streaming.changelog import ChangelogTable
 from cohortlens.streaming.engagement import (
     daily_engagement_counts,
     hourly_engagement_counts,
+    named_hourly_engagement,
     photo_engagement_stream,
     start_daily_engagement,
     start_hourly_engagement,
@@ -22,6 +23,7 @@ __all__ = [
     "ChangelogTable",
     "daily_engagement_counts",
     "hourly_engagement_counts",
+    "named_hourly_engagement",
     "photo_engagement_stream",
     "start_daily_engagement",
     "start_hourly_engagement",

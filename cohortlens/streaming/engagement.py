@@ -143,34 +143,34 @@ def start_hourly_engagement(
     spark: SparkSession,
     likes_path: str,
     comments_path: str,
-    users: DataFrame,
     root: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, ChangelogTable]:
-    """Start the per-user, per-hour counts stream against a static ``users`` table.
+    """Start the per-user, per-hour counts stream; results go to a changelog table under ``root``.
 
-    Only the keys a batch changed are joined to ``users``, so the join costs the size of the
-    batch's updates, not the state. Unknown users are dropped there.
+    The table holds ``user_id``, ``engagement_hour`` and the two counts; names are attached
+    when it is read (:func:`named_hourly_engagement`). A micro-batch therefore costs the size of
+    its updates and never reads ``users``, however large that table is.
     """
     counts = hourly_engagement_counts(
         read_stream(spark, likes_path, "likes", max_files_per_trigger),
         read_stream(spark, comments_path, "comments", max_files_per_trigger),
     )
     table = ChangelogTable(spark, f"{root}/result", ["user_id", "engagement_hour"])
-    names = users.select(F.col("id").alias("user_id"), "username")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(names, "user_id").select(
-            "user_id", "username", "engagement_hour", "total_likes", "total_comments"
-        )
-        table.write_batch(named, batch_id)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
     query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
     return query, table
 
 
+def named_hourly_engagement(counts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per-user, per-hour counts with each user's name; counts of unknown users are dropped."""
+    names = users.select(F.col("id").alias("user_id"), "username")
+    return counts.join(names, "user_id").select(
+        "user_id", "username", "engagement_hour", "total_likes", "total_comments"
+    )
+
+
 def streaming_hourly_engagement_from(spark: SparkSession, location: str) -> DataFrame:
     """Stream a data set's likes and comments through the hourly counts and read the result.
 
@@ -181,13 +181,10 @@ def streaming_hourly_engagement_from(spark: SparkSession, location: str) -> Data
     tables = TableSet(spark, location)
     root = job_folder(spark, f"streams/hourly_engagement-{__version__}", location)
     query, table = start_hourly_engagement(
-        spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")),
-        tables["users"], root,
+        spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
     )
     query.awaitTermination()
-    return table.read().select(
-        "user_id", "username", "engagement_hour", "total_likes", "total_comments"
-    )
+    return named_hourly_engagement(table.read(), tables["users"])
 
 
 def streaming_photo_engagement_counts_from(spark: SparkSession, location: str) -> DataFrame:

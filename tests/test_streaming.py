@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from cohortlens.plans import social
 from cohortlens.streaming import (
     daily_engagement_counts,
+    named_hourly_engagement,
     start_daily_engagement,
     start_hourly_engagement,
     start_photo_engagement_counts,
@@ -51,26 +52,29 @@ def test_hourly_engagement_stream_resumes_and_counts_once(spark, odd_dir, scratc
     users = spark.read.parquet(f"{odd_dir}/users.parquet")
     root = str(work / "job")
 
-    query, table = start_hourly_engagement(spark, str(likes_dir), str(comments_dir), users, root,
+    query, table = start_hourly_engagement(spark, str(likes_dir), str(comments_dir), root,
                                            max_files_per_trigger=1)
     query.awaitTermination()
     assert len(query.recentProgress) >= 2
+    assert "username" not in table.read().columns
     partial = social.user_hourly_engagement(
         users, spark.read.parquet(str(likes_dir)), spark.read.parquet(str(comments_dir))
     )
-    assert sorted(rows_of(table.read().select(*partial.columns))) == sorted(rows_of(partial))
+    named = named_hourly_engagement(table.read(), users)
+    assert sorted(rows_of(named.select(*partial.columns))) == sorted(rows_of(partial))
 
     # Stop, more files arrive, restart from the same checkpoint.
     _release(likes_dir, likes_parts[2:])
     _release(comments_dir, comments_parts[2:])
-    query, table = start_hourly_engagement(spark, str(likes_dir), str(comments_dir), users, root,
+    query, table = start_hourly_engagement(spark, str(likes_dir), str(comments_dir), root,
                                            max_files_per_trigger=1)
     query.awaitTermination()
     full = social.user_hourly_engagement(
         users, spark.read.parquet(f"{odd_dir}/likes.parquet"),
         spark.read.parquet(f"{odd_dir}/comments.parquet"),
     )
-    assert sorted(rows_of(table.read().select(*full.columns))) == sorted(rows_of(full))
+    named = named_hourly_engagement(table.read(), users)
+    assert sorted(rows_of(named.select(*full.columns))) == sorted(rows_of(full))
 
 
 def test_photo_counts_stream_matches_batch(spark, sf0001, scratch_dir):
