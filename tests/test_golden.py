@@ -338,3 +338,22 @@ def test_follow_back_rates_count_distinct_accounts_and_skip_self_follows(spark):
     got = {tuple(r) for r in social.follow_back_rates(follows).collect()}
     # Account 3 follows only itself, so it does not appear.
     assert got == {(1, 2, 1, 0.5), (2, 1, 1, 1.0), (4, 1, 0, 0.0)}
+
+
+def test_post_hour_engagement_counts_quiet_photos_and_ignores_unknown_ones(spark):
+    photos = spark.createDataFrame(
+        [(1, 7, T(2023, 1, 1, 9, 5)), (2, 8, T(2023, 1, 2, 9, 59)), (3, 7, T(2023, 1, 1, 21))],
+        "id long, user_id long, created_dat timestamp_ntz",
+    )
+    likes = spark.createDataFrame(
+        # Two likes of photo 1, one with no liker, and a like of photo 99, which does not exist.
+        [(5, 1, T(2023, 1, 3)), (None, 1, None), (5, 99, T(2023, 1, 3))],
+        "user_id long, photo_id long, created_at timestamp_ntz",
+    )
+    comments = spark.createDataFrame(
+        [(1, 6, 2, T(2023, 1, 3))],
+        "id long, user_id long, photo_id long, created_at timestamp_ntz",
+    )
+    got = {tuple(r) for r in social.post_hour_engagement(photos, likes, comments).collect()}
+    # Hour 9 holds photos 1 and 2; photo 3 at 21h has no likes or comments and still counts.
+    assert got == {(9, 2, 2, 1, 1.0, 0.5), (21, 1, 0, 0, 0.0, 0.0)}
