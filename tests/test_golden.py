@@ -357,3 +357,28 @@ def test_post_hour_engagement_counts_quiet_photos_and_ignores_unknown_ones(spark
     got = {tuple(r) for r in social.post_hour_engagement(photos, likes, comments).collect()}
     # Hour 9 holds photos 1 and 2; photo 3 at 21h has no likes or comments and still counts.
     assert got == {(9, 2, 2, 1, 1.0, 0.5), (21, 1, 0, 0, 0.0, 0.0)}
+
+
+def test_engagement_type_mix_keeps_spellings_and_null_apart(spark):
+    log = spark.createDataFrame(
+        [(1, 1, "Like"), (2, 1, "Like"), (3, 2, "like"), (4, 2, None), (5, 3, "Like")],
+        "id long, user_id long, engagement_type string",
+    )
+    got = {tuple(r) for r in social.engagement_type_mix(log).collect()}
+    assert got == {("Like", 3, 2, 0.6), ("like", 1, 1, 0.2), (None, 1, 1, 0.2)}
+
+
+def test_tag_monthly_usage_keeps_unknown_tags_and_drops_unknown_photos(spark):
+    tags = spark.createDataFrame([(1, "sun", T(2023, 1, 1))],
+                                 "id long, tag_name string, created_at timestamp_ntz")
+    photos = spark.createDataFrame(
+        [(10, 7, T(2023, 1, 5)), (11, 7, T(2023, 1, 20)), (12, 8, T(2023, 2, 1))],
+        "id long, user_id long, created_dat timestamp_ntz",
+    )
+    photo_tags = spark.createDataFrame(
+        # Photo 10 carries tag 1 twice; tag 2 is not in tags; photo 99 does not exist.
+        [(10, 1), (10, 1), (11, 1), (12, 2), (99, 1)],
+        "photo_id long, tag_id long",
+    )
+    got = {tuple(r) for r in social.tag_monthly_usage(tags, photo_tags, photos).collect()}
+    assert got == {(1, "sun", 2023, 1, 2, 3), (2, None, 2023, 2, 1, 1)}
