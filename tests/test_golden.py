@@ -382,3 +382,20 @@ def test_tag_monthly_usage_keeps_unknown_tags_and_drops_unknown_photos(spark):
     )
     got = {tuple(r) for r in social.tag_monthly_usage(tags, photo_tags, photos).collect()}
     assert got == {(1, "sun", 2023, 1, 2, 3), (2, None, 2023, 2, 1, 1)}
+
+
+def test_wait_bands_and_percentiles_at_their_edges(spark):
+    d = dt.date(2023, 1, 1)
+    visits = _visits(spark, [
+        (1, d, "A", "Male", "x", 14, 8),
+        (2, d, "A", "Male", "x", 15, 6),
+        (3, d, "A", "Male", "x", 15, None),
+        (4, d, "A", "Male", "x", None, 9),
+        # Department 'B' has no known wait at all.
+        (5, d, "B", "Male", "x", None, None),
+    ])
+    bands = {tuple(r) for r in hospital.satisfaction_by_wait_band(visits).collect()}
+    assert bands == {("A", 0, 1, 1, 8.0), ("A", 15, 2, 1, 6.0), ("A", None, 1, 1, 9.0),
+                     ("B", None, 1, 0, None)}
+    pct = {tuple(r) for r in hospital.department_wait_percentiles(visits).collect()}
+    assert pct == {("A", 3, 15, 15), ("B", 0, None, None)}
