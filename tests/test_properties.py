@@ -169,3 +169,18 @@ def test_nearest_rank_percentiles_equal_a_sorted_pick(spark, rows):
                  for p in (1, 50, 90, 100)]
         expected[g] = (len(known), *picks)
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(ids, ids), max_size=30))
+def test_follow_back_rates_equal_a_direct_count(spark, edges):
+    # Made-up follow edges with repeats and self-follows; counted directly in Python.
+    follows = spark.createDataFrame(edges, "follower_id long, followee_id long")
+    got = {r.user_id: (r.followings, r.followed_back)
+           for r in social.follow_back_rates(follows).collect()}
+    distinct = {(a, b) for a, b in edges if a != b}
+    expected = {}
+    for a, b in distinct:
+        n, back = expected.get(a, (0, 0))
+        expected[a] = (n + 1, back + ((b, a) in distinct))
+    assert got == expected
