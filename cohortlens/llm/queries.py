@@ -18,6 +18,7 @@ from cohortlens.llm import (
     personal_data,
     quality_rules,
     secret_scan,
+    similar_sets,
     toxicity,
     url_rules,
 )
@@ -135,3 +136,8 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.transform("secrets", lambda s: F.sha2(s["secret"], 256)).alias("secret_sha256"),
         F.transform("secrets", lambda s: F.round(s["score"], 3)).alias("scores"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word shingles, directly or in steps."""
+    return similar_sets.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
