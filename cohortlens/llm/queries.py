@@ -17,6 +17,7 @@ from cohortlens.llm import (
     packing,
     personal_data,
     quality_rules,
+    repeated_text,
     secret_scan,
     similar_sets,
     toxicity,
@@ -141,3 +142,10 @@ def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles, directly or in steps."""
     return similar_sets.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that lie in strings of 400 bytes found elsewhere too, and what is left."""
+    found = repeated_text.find_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -12,8 +12,8 @@ smallest set; members are compared with hubs only, on their actual texts. Linked
 components, and entries that still span several components elect hubs again, from the other end of
 the sizes, until no member is left to compare.
 
-Equal sets are one node throughout. A filter of fixed size, :data:`FILTER_BITS`, keeps most index
-entries that a single set has from being written at all.
+Equal sets are one node throughout. A filter of fixed size keeps most index entries that a single set
+has from being written at all.
 """
 
 from __future__ import annotations
@@ -39,10 +39,10 @@ from cohortlens.llm.arrays import (
     word_table,
 )
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.shared_keys import key_filter, may_contain
 from cohortlens.llm.tables import stored
 
 BAND_GROWTH = 1.4
-FILTER_BITS = 26
 COMPARISON_COST = 50
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
@@ -165,7 +165,6 @@ def linked_pairs(a: pa.Array, b: pa.Array, words: int, percent: int) -> np.ndarr
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row of ``docs`` (``id, text``) its set's size ``n`` and hash ``print``, the index entries
     that it may share with another set, and, if there are any, its compressed text."""
-    spark = docs.sparkSession
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,14 +180,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
         docs.select("text").mapInArrow(entries, "entry bigint, print bigint")
         .groupBy("entry").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
     )
-    bit = F.col("entry").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    cells = (
-        shared.select(F.shiftright(bit, 6).cast("int").alias("cell"), bit.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-        .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    filter_bits = spark.sparkContext.broadcast(table.view(np.uint64))
+    shared_entries = key_filter(shared, "entry")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -196,8 +188,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for piece in _small_pieces(batch):
                 sets, sizes = shingle_sets(piece.column("text"), words)
                 keys, owner = index_entries(sets, sizes, percent)
-                at = keys & np.uint64((1 << FILTER_BITS) - 1)
-                seen = (filter_bits.value[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+                seen = may_contain(shared_entries.value, keys)
                 keys, owner = keys[seen], owner[seen]
                 order = np.argsort(owner, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))]).astype(np.int32)
