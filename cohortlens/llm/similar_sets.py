@@ -142,6 +142,13 @@ def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(found), np.concatenate(owner)
 
 
+def plain_segments(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Segments of each set in its own band, or 0 if some of them are wide."""
+    least, _, plain, wide = size_bands(percent)
+    band = np.maximum(np.searchsorted(least, sizes, "right") - 1, 0)
+    return np.where(wide[band] == 0, plain[band], 0)
+
+
 def fingerprints(sets: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of each set."""
     out = np.zeros(n, np.uint64)
@@ -197,13 +204,14 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("id"), pa.array(sizes), pa.array(fingerprints(sets, len(sizes)).view(np.int64)),
+                        pa.array(plain_segments(sizes, percent)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))), pa.array(texts, pa.binary()),
                     ],
-                    ["id", "n", "print", "entries", "packed"],
+                    ["id", "n", "print", "segments", "entries", "packed"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(mark, f"id {kind}, n bigint, print bigint, entries array<bigint>, packed binary")
+    return docs.select("id", "text").mapInArrow(mark, f"id {kind}, n bigint, print bigint, segments bigint, entries array<bigint>, packed binary")
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -241,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     rows = stored(describe(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), words, percent), "sets")
     nodes = stored(
         rows.where("id is not null and size(entries) > 0").groupBy("n", "print")
-        .agg(F.min("id").alias("id"), F.any_value("entries").alias("entries"), F.any_value("packed").alias("packed")),
+        .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("segments", "entries", "packed")]),
         "nodes",
     )
     members = stored(
@@ -258,9 +266,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         ).where("a < b")
         pairs = (
             entries.join(hubs.select("entry", "hub"), "entry").where("component != hub.component")
-            .groupBy("id", F.col("hub.id").alias("hub")).agg(F.first("n").alias("n"), F.first("hub.n").alias("hub_n"))
+            .groupBy("id", F.col("hub.id").alias("hub")).count()
         )
-        pairs = stored(_possible(pairs, nodes, percent, compared), "pairs")
+        pairs = _possible(pairs, nodes, percent, compared)
+        if turn == 0:  # one hub each is enough to join most copies, and spares the comparisons with others
+            pairs = pairs.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select("id", "best.hub")
+        pairs = stored(pairs.select("id", "hub"), "pairs")
         turn += 1
         if pairs.isEmpty():
             quiet += 1
@@ -288,9 +299,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int, compared: DataFrame | None) -> DataFrame:
-    """``pairs`` not compared yet whose sizes and common index entries allow a link."""
+    """``pairs`` not compared yet whose sizes and common index entries allow a link.
+
+    Each difference changes one segment at most, so a linked pair has all other entries in common.
+    """
     if compared is not None:
         pairs = pairs.join(compared.select("id", "hub"), ["id", "hub"], "left_anti")
         pairs = pairs.join(compared.select(F.col("hub").alias("id"), F.col("id").alias("hub")), ["id", "hub"], "left_anti")
-    similar = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
-    return pairs.where(similar).select("id", "hub")
+    own, other = (nodes.select(F.col("id").alias(name), F.struct("n", "segments", "entries").alias(f"{name}_set")) for name in ("id", "hub"))
+    a, b = F.col("id_set"), F.col("hub_set")
+    differences = F.floor((100 - percent) * (a["n"] + b["n"]) / (100 + percent))
+    segments = F.when(a["n"] <= b["n"], a["segments"]).otherwise(b["segments"])
+    common = F.size(F.array_intersect(a["entries"], b["entries"]))
+    return (
+        pairs.join(own, "id").join(other, "hub")
+        .where(F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
+        .where(common >= segments - differences)
+    )
