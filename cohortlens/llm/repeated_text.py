@@ -32,7 +32,7 @@ from cohortlens.llm.suffixes import repeated_classes
 from cohortlens.llm.tables import stored
 
 LENGTH = 400
-CORE_SHARE = 0.75
+CORE_SHARE = 0.875
 SORTED_AT_ONCE = 4_096
 
 
@@ -63,9 +63,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     )
     strings = stored(_strings(rows, mixed, length), "strings")
     repeated = strings.groupBy("string").agg(F.sum("places").alias("places")).where("places > 1").select("string")
-    found = (
+    found = stored(
         strings.join(repeated, "string").select(F.explode("members").alias("m"))
-        .groupBy("m.core", "m.content").agg(F.collect_set("m.number").alias("numbers"))
+        .groupBy("m.core", "m.content").agg(F.collect_set("m.number").alias("numbers")),
+        "repeated-strings",
     )
     spans = (
         runs.where("uniform").select("key", "n_bytes", "start", "count", F.lit(None).cast("array<int>").alias("numbers"))
@@ -195,11 +196,13 @@ def _removed(rows: DataFrame, length: int) -> DataFrame:
         text = np.frombuffer(zstandard.decompress(packed), np.uint8)
         edge = np.zeros(len(text) + 1, np.int64)
         for run in found:
-            numbers = [0] if run["numbers"] is None else run["numbers"]
-            size = length + (run["count"] - 1 if run["numbers"] is None else 0)
-            for k in numbers:
-                edge[run["start"] + k] += 1
-                edge[run["start"] + k + size] -= 1
+            if run["numbers"] is None:  # every string of the run
+                edge[run["start"]] += 1
+                edge[run["start"] + run["count"] - 1 + length] -= 1
+            else:
+                starts = run["start"] + np.array(run["numbers"])
+                edge[starts] += 1
+                edge[starts + length] -= 1
         gone = np.cumsum(edge)[:-1] > 0
         cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False))
         return [{"start": int(a), "end": int(b)} for a, b in zip(cuts[::2], cuts[1::2])], text[~gone].tobytes()

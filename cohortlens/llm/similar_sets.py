@@ -289,8 +289,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
             )
     # Copies of a node share its component; sets that share nothing are components of equal sets.
     alone = rows.where("id is not null and n > 0").groupBy("n", "print").agg(F.min("id").alias("first"))
-    named = alone.join(component.withColumnRenamed("id", "first"), "first", "left").select(
-        "n", "print", F.coalesce("component", "first").alias("component")
+    named = stored(
+        alone.join(component.withColumnRenamed("id", "first"), "first", "left")
+        .select("n", "print", F.coalesce("component", "first").alias("component")),
+        "named",
     )
     return rows.join(named, ["n", "print"], "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import stored
+
 ALLOW, BLOCK = "allow", "block"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SWEEP_PAIRS = 500
@@ -92,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], url: str = "
     sizes = segments.groupBy("domain").agg(F.count(F.lit(1)).alias("n_ends"))
     loads = pairs.groupBy("domain").agg(F.count(F.lit(1)).alias("n_pairs")).join(sizes, "domain")
     sweeps = F.ceil(F.col("n_pairs") / F.greatest(F.lit(SWEEP_PAIRS), F.col("n_ends"))).cast("int")
-    loads = loads.select("domain", sweeps.alias("sweeps"))
+    loads = stored(loads.select("domain", sweeps.alias("sweeps")), "sweeps")
 
     urls = pairs.join(loads, "domain").select(
         "domain", F.pmod(F.xxhash64("host", "path"), F.col("sweeps")).cast("int").alias("sweep"),
