@@ -3,13 +3,12 @@
 from cohortlens.operators.graph import degree, reciprocal_edges, reciprocity
 from cohortlens.operators.percentile import nearest_rank_percentiles
 from cohortlens.operators.ranking import rank_top, top_k
-from cohortlens.operators.rollup import attach, stack_by_key
+from cohortlens.operators.rollup import stack_by_key
 from cohortlens.operators.segment import first_match
 from cohortlens.operators.temporal import falling_run, lagged_period_means
 from cohortlens.operators.update import capped_increment, conditional_update, recode
 
 __all__ = [
-    "attach",
     "capped_increment",
     "conditional_update",
     "degree",

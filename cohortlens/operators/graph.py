@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -83,20 +83,21 @@ def reciprocity(edges: DataFrame, src: str, dst: str) -> DataFrame:
 REPEAT_CHUNK = 4096
 
 
-def repeat_rows(df: DataFrame, copies: str, spread_over: int | None = None) -> DataFrame:
-    """Emit each row ``copies`` times, in bounded chunks spread over many tasks.
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Emit each row ``copies`` times.
 
-    A row to be repeated a billion times is first cut into chunks of at most
-    :data:`REPEAT_CHUNK` copies; the chunk rows (one per chunk, small) are hash-partitioned so
-    that a hot row's chunks land on many tasks, and each task then expands its chunks.
+    Ordinary rows are expanded where they are. A row with more than :data:`REPEAT_CHUNK` copies is
+    first cut into chunks of that many, which are dealt to all tasks and expanded there.
     """
     n = F.col(copies).cast("bigint")
-    chunks = F.floor((n + (REPEAT_CHUNK - 1)) / REPEAT_CHUNK).cast("bigint")
-    with_chunks = df.where(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), chunks - 1))
-    )
-    partitions = spread_over or df.sparkSession.sparkContext.defaultParallelism
-    spread = with_chunks.repartition(partitions, *df.columns, "_chunk")
+    once = [c for c in df.columns if c != copies]
+
+    def expanded(rows: DataFrame, size: Column) -> DataFrame:
+        return rows.select(*once, F.explode(F.array_repeat(F.lit(True), size.cast("int"))).alias("_copy")).drop("_copy")
+
+    last = F.floor((n - 1) / REPEAT_CHUNK).cast("bigint")
+    chunks = df.where(n > REPEAT_CHUNK).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
     size = F.least(F.lit(REPEAT_CHUNK).cast("bigint"), n - F.col("_chunk") * REPEAT_CHUNK)
-    expanded = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size.cast("int"))))
-    return expanded.drop("_chunk", "_copy", copies)
+    return expanded(df.where((n > 0) & (n <= REPEAT_CHUNK)), n).unionByName(
+        expanded(chunks.repartition(*df.columns, "_chunk"), size)
+    )

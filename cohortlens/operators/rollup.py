@@ -1,12 +1,11 @@
-"""Attaching child aggregates to a parent table without multiplying its rows."""
+"""Grouping several child tables by one key without multiplying their rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def stack_by_key(key: str, parts: Iterable[DataFrame]) -> DataFrame:
@@ -17,27 +16,3 @@ def stack_by_key(key: str, parts: Iterable[DataFrame]) -> DataFrame:
     instead of landing whole on one task.
     """
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def attach(
-    parent: DataFrame,
-    child: DataFrame,
-    parent_key: str,
-    child_key: str,
-    fill: Mapping[str, object] | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Join one-row-per-key ``child`` onto ``parent``, filling missing measures with defaults."""
-    joined = parent.join(child, parent[parent_key] == child[child_key], how)
-    if child_key != parent_key or child_key in parent.columns:
-        joined = joined.drop(child[child_key])
-    if fill:
-        joined = joined.withColumns(
-            {c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()}
-        )
-    return joined
-
-
-def zero(columns: Iterable[str]) -> dict[str, Column]:
-    """``coalesce(c, 0)`` for each column, as a mapping for ``withColumns``."""
-    return {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in columns}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions import ratio
 from cohortlens.sources import TableSet
 
-KPI_COLUMNS = ("ctr", "conversion_rate", "cpc", "cpa", "roas")
 
 
 def campaign_kpis(ad_campaigns: DataFrame) -> DataFrame:

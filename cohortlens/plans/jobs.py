@@ -1,7 +1,7 @@
 """Batch jobs that run a family of analyses over one data set and write every result.
 
 Each result is published as a version of its own table under the job's folder (see
-:class:`~cohortlens.sources.VersionedTable`), keyed by the source data set. A job that stops
+:class:`~cohortlens.sources.VersionedTable`), keyed by the state of the source files. A job that stops
 part-way can simply be rerun: results already committed for that source are kept and only the
 missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) go through
 :meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
@@ -17,12 +17,12 @@ Each job returns one summary row per output: ``report``, ``version``, ``location
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ from cohortlens import __version__
 from cohortlens.plans import campaigns, hospital, social
 from cohortlens.sources import TableSet, VersionedTable
 from cohortlens.sources.versioned import versioned_copy
-from cohortlens.sources.workspace import job_folder
-
+from cohortlens.sources.schemas import TABLE_NAMES
+from cohortlens.sources.workspace import job_folder, source_fingerprint
 
 
 class JobInputs:
@@ -39,18 +39,18 @@ class JobInputs:
 
     A shared intermediate is built on first use, once, under a lock, so reports running in
     parallel threads wait for it instead of each computing it; if every report was already
-    committed, it is never computed. With ``store_root`` (a folder on shared storage) it is
-    written there as a versioned table keyed by ``store_key`` and read back, which cuts its
-    lineage: a lost executor costs a re-read, not a recomputation from the raw tables, and a
-    rerun after a stop reuses it. Without one it is persisted in memory and on local disk, and
-    lost blocks are recomputed. Call :meth:`release` when the job is done.
+    committed, it is never computed. It is written to ``store_root``, a folder on shared storage, as
+    a versioned table keyed by ``store_key`` and read back, which cuts its lineage: a lost executor
+    costs a re-read, not a recomputation from the raw tables, and a rerun after a stop reuses it.
     """
 
     def __init__(
         self, tables: TableSet, shared: Mapping[str, Callable[[TableSet], DataFrame]],
         store_root: str | None = None, store_key: Mapping[str, str] | None = None,
+        as_of: dt.datetime | None = None,
     ) -> None:
         self.tables = tables
+        self.as_of = as_of
         self._builders = dict(shared)
         self._built: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
@@ -67,20 +67,9 @@ class JobInputs:
 
     def _materialise(self, name: str) -> DataFrame:
         build = self._builders[name]
-        if self._store_root is None:
-            df = build(self.tables).persist(StorageLevel.MEMORY_AND_DISK)
-            df.count()
-            return df
         store = VersionedTable(self.tables.spark, f"{self._store_root}/{name}")
         return store.read(store.publish_once(name, self._store_key, lambda: build(self.tables)))
 
-    def release(self) -> None:
-        with self._lock:
-            if self._store_root is None:
-                for df in self._built.values():
-                    df.unpersist()
-            self._built.clear()
-
 
 Report = Callable[[JobInputs], DataFrame]
 
@@ -139,7 +128,7 @@ SOCIAL_SUBJECTIVE_REPORTS: dict[str, Report] = {
         t["users"], t["likes"], t["comments"], t["follows"]
     ),
     "inactive_users": lambda t: social.inactive_users(
-        t["users"], t["photos"], t["likes"], t["comments"]
+        t["users"], t["photos"], t["likes"], t["comments"], as_of=t.as_of
     ),
     "top_tags_by_usage": lambda t: social.top_tags_by_usage(
         t["tags"], t["photo_tags"], t["likes"], t["comments"], counts=t["photo_counts"]
@@ -188,6 +177,10 @@ DASHBOARD_REPORTS: dict[str, Report] = {
 }
 
 
+# Reports whose result changes with the time they look back from.
+TIME_DEPENDENT = frozenset({"inactive_users"})
+
+
 def publish_reports(
     spark: SparkSession, tables: JobInputs, reports: Mapping[str, Report], out_root: str,
     source_key: str, concurrent_reports: int = 8,
@@ -203,6 +196,8 @@ def publish_reports(
         name, build = item
         store = VersionedTable(spark, f"{out_root}/{name}")
         key = {"source": source_key, "library": __version__}
+        if name in TIME_DEPENDENT:
+            key["as_of"] = str(tables.as_of)
         version = store.publish_once(name, key, lambda: build(tables))
         return name, store, version
 
@@ -232,17 +227,16 @@ def _photo_counts(tables: TableSet) -> DataFrame:
 
 def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Report],
          rewrites: Mapping[str, tuple[str, Callable[[VersionedTable, int], int]]],
-         share_photo_counts: bool = False) -> DataFrame:
+         share_photo_counts: bool = False, as_of: dt.datetime | None = None) -> DataFrame:
     tables = TableSet(spark, location)
     out_root = job_folder(spark, kind, location)
+    source = source_fingerprint(spark, [tables.path(name) for name in TABLE_NAMES])
     inputs = JobInputs(
         tables, {"photo_counts": _photo_counts} if share_photo_counts else {},
-        store_root=f"{out_root}/_shared", store_key={"source": location, "library": __version__},
+        store_root=job_folder(spark, "jobs/shared", location),
+        store_key={"source": source, "library": __version__}, as_of=as_of,
     )
-    try:
-        outputs = publish_reports(spark, inputs, reports, out_root, location)
-    finally:
-        inputs.release()
+    outputs = publish_reports(spark, inputs, reports, out_root, source)
     for report, (table, rewrite) in rewrites.items():
         store, source_version = versioned_copy(spark, tables, table)
         outputs.append((report, store, rewrite(store, source_version)))
@@ -262,11 +256,18 @@ def social_objective_reports_job(spark: SparkSession, location: str) -> DataFram
                 share_photo_counts=True)
 
 
-def social_subjective_reports_job(spark: SparkSession, location: str) -> DataFrame:
-    """The subjective social and campaign analyses plus the engagement-type rewrite."""
+def social_subjective_reports_job(
+    spark: SparkSession, location: str, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """The subjective social and campaign analyses plus the engagement-type rewrite.
+
+    Inactivity is judged as of ``as_of``, by default the start of the present day, so that a rerun on
+    the same day finds its earlier result and one on another day does not.
+    """
+    as_of = as_of or dt.datetime.combine(dt.date.today(), dt.time())
     return _run(spark, location, "jobs/social_subjective", SOCIAL_SUBJECTIVE_REPORTS, {
         "rename_engagement_type": ("user_interactions", social.rename_engagement_type_version),
-    }, share_photo_counts=True)
+    }, share_photo_counts=True, as_of=as_of)
 
 
 def dashboard_reports_job(spark: SparkSession, location: str) -> DataFrame:

@@ -525,8 +525,9 @@ def user_segments(
     m = _per_user(users, _received_and_followers(photos, likes, comments, follows, counts))
     P, L, C, Fr, D = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("P", "L", "C", "F", "D"))
     if inflate_by_followers:
-        k = F.greatest(Fr, _one())
-        P, L, C = P * k, L * k, C * k
+        # Products of two counts can exceed BIGINT.
+        k = F.greatest(Fr, _one()).cast("decimal(19,0)")
+        P, L, C = (c.cast("decimal(19,0)") * k for c in (P, L, C))
     label = first_match(
         [
             ((L > likes_over) & (C > comments_over) & (P > posts_pivot), "Engaged User"),
@@ -798,14 +799,15 @@ def _tag_photo_pairs(photo_tags: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select("tag_id", "photo_id", "r", *[_zero(c) for c in filled])
 
 
-def _per_tag(tags: DataFrame, measures: DataFrame, defaults: dict[str, int]) -> DataFrame:
+def _per_tag(tags: DataFrame, measures: DataFrame, defaults: dict[str, int],
+             kind: str = "bigint") -> DataFrame:
     joined = tags.join(measures, tags["id"] == measures["tag_id"], "left").drop(
         measures["tag_id"]
     )
     return joined.select(
         F.col("id").alias("tag_id"),
         "tag_name",
-        *[F.coalesce(c, F.lit(v)).cast("bigint").alias(c) for c, v in defaults.items()],
+        *[F.coalesce(c, F.lit(v)).cast(kind).alias(c) for c, v in defaults.items()],
     )
 
 
@@ -855,18 +857,23 @@ def top_tags_by_usage(
     """Tags by the row count of their bridge rows x likes x comments product.
 
     Per bridge row with ``L`` likes and ``C`` comments on its photo: usage ``max(L,1) max(C,1)``,
-    likes ``L max(C,1)``, comments ``max(L,1) C``; an unused tag scores (1, 0, 0).
+    likes ``L max(C,1)``, comments ``max(L,1) C``; an unused tag scores (1, 0, 0). Tags are ranked by
+    their exact usage; a count beyond BIGINT is shown as the largest BIGINT.
     """
     pairs = _tag_photo_pairs(photo_tags, _counts(counts, ["like_count", "comment_count"],
                                                  lambda: photo_counts(likes, comments)))
-    L, C, r = F.col("like_count"), F.col("comment_count"), F.col("r")
+    L, C, r = (F.col(c).cast("decimal(12,0)") for c in ("like_count", "comment_count", "r"))
     measures = pairs.groupBy("tag_id").agg(
         F.sum(r * F.greatest(L, _one()) * F.greatest(C, _one())).alias("usage_count"),
         F.sum(r * L * F.greatest(C, _one())).alias("likes_photo"),
         F.sum(r * F.greatest(L, _one()) * C).alias("comments_photo"),
     )
-    scored = _per_tag(tags, measures, {"usage_count": 1, "likes_photo": 0, "comments_photo": 0})
-    return top_k(scored, n, [F.col("usage_count").desc(), F.col("tag_id").asc()])
+    scored = _per_tag(tags, measures, {"usage_count": 1, "likes_photo": 0, "comments_photo": 0},
+                      "decimal(38,0)")
+    top = top_k(scored, n, [F.col("usage_count").desc(), F.col("tag_id").asc()])
+    most = F.lit(2**63 - 1).cast("decimal(38,0)")
+    return top.withColumns({c: F.least(c, most).cast("bigint")
+                            for c in ("usage_count", "likes_photo", "comments_photo")})
 
 
 def top_tags_exact(

@@ -21,24 +21,35 @@ def write_event_table(df: DataFrame, path: str, time_column: str, mode: str = "e
                       ) -> None:
     """Write an event table partitioned by the date of ``time_column``.
 
-    Rows are clustered by date before writing, so each task writes few files per partition.
-    Rows with a NULL time go to the default (NULL) partition and are kept.
+    Rows are clustered by date before writing, so each task writes few files per partition; a busy
+    day is split over several tasks. Rows with a NULL time go to the default (NULL) partition.
     """
     dated = df.withColumn(EVENT_DATE, F.to_date(time_column))
-    dated.repartition(EVENT_DATE).write.mode(mode).partitionBy(EVENT_DATE).parquet(path)
+    dated.hint("rebalance", EVENT_DATE).write.mode(mode).partitionBy(EVENT_DATE).parquet(path)
+
+
+def mark_event_date(df: DataFrame) -> DataFrame:
+    """Declare that the ``event_date`` column, if there is one, is the date of the event time."""
+    if EVENT_DATE not in df.columns:
+        return df
+    return df.withMetadata(EVENT_DATE, {EVENT_DATE: True})
+
+
+def _has_event_date(df: DataFrame) -> bool:
+    return EVENT_DATE in df.columns and EVENT_DATE in df.schema[EVENT_DATE].metadata
 
 
 def at_or_after(df: DataFrame, time_column: str, cutoff: Column) -> Column:
-    """``time_column >= cutoff``, plus the matching partition filter when ``df`` has one."""
+    """``time_column >= cutoff``, plus the matching partition filter when ``df`` declares one."""
     cond = F.col(time_column) >= cutoff
-    if EVENT_DATE in df.columns:
+    if _has_event_date(df):
         cond = cond & (F.col(EVENT_DATE) >= F.to_date(cutoff))
     return cond
 
 
 def at_or_before(df: DataFrame, time_column: str, end: Column) -> Column:
-    """``time_column <= end``, plus the matching partition filter when ``df`` has one."""
+    """``time_column <= end``, plus the matching partition filter when ``df`` declares one."""
     cond = F.col(time_column) <= end
-    if EVENT_DATE in df.columns:
+    if _has_event_date(df):
         cond = cond & (F.col(EVENT_DATE) <= F.to_date(end))
     return cond

@@ -2,43 +2,17 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
+from cohortlens.sources.layout import mark_event_date
 from cohortlens.sources.schemas import TABLE_COLUMNS, TABLE_NAMES, check_schema
 
 
-# Schemas already inferred in this process, per (format, path). Inferring a Parquet schema runs a
-# Spark job that reads footers; analyses load the same tables again and again, so each path is
-# inferred once and later reads pass the schema. Files are still listed afresh on every read.
-_SCHEMAS: dict[tuple[str, str], StructType] = {}
-_SCHEMAS_LOCK = threading.Lock()
-
-
-def read_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read a table's files, inferring its schema only the first time the path is read."""
-    key = (file_format, path)
-    with _SCHEMAS_LOCK:
-        known = _SCHEMAS.get(key)
-    if known is not None:
-        return spark.read.format(file_format).schema(known).load(path)
-    df = spark.read.format(file_format).load(path)
-    with _SCHEMAS_LOCK:
-        _SCHEMAS[key] = df.schema
-    return df
-
-
-def forget_schemas() -> None:
-    """Drop remembered schemas, for tables whose files were replaced with another layout."""
-    with _SCHEMAS_LOCK:
-        _SCHEMAS.clear()
-
-
 class TableSet:
     """Resolves table names of one data set to checked DataFrames.
 
@@ -52,6 +26,10 @@ class TableSet:
     ``"UTF8_LCASE"`` to ignore case, or ``"UNICODE_CI_AI"`` to ignore case and accents); it is
     then applied to every declared text column, so equality, grouping and distinct counts on
     those columns follow it.
+
+    ``event_dates`` says that the event tables were written by
+    :func:`~cohortlens.sources.write_event_table`, so that look-backs may skip whole dates by their
+    ``event_date`` column. Otherwise a column of that name is like any other.
     """
 
     def __init__(
@@ -63,6 +41,7 @@ class TableSet:
         file_pattern: str = "{name}.parquet",
         file_format: str = "parquet",
         collation: str | None = None,
+        event_dates: bool = False,
     ) -> None:
         if location is None and database is None:
             raise ValueError("give a folder location or a catalog database")
@@ -72,6 +51,7 @@ class TableSet:
         self.file_pattern = file_pattern
         self.file_format = file_format
         self.collation = collation
+        self.event_dates = event_dates
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -87,12 +67,14 @@ class TableSet:
             if self.database is not None:
                 df = self.spark.table(f"{self.database}.{key}")
             else:
-                df = read_files(self.spark, self.path(key), self.file_format)
+                df = self.spark.read.format(self.file_format).load(self.path(key))
             if key in TABLE_NAMES:
                 check_schema(key, df.schema)
                 if self.collation:
                     text = [c for c, t in TABLE_COLUMNS[key].items() if t == StringType()]
                     df = df.withColumns({c: F.collate(c, self.collation) for c in text})
+                if self.event_dates:
+                    df = mark_event_date(df)
             self._frames[key] = df
         return self._frames[key]
 

@@ -7,8 +7,8 @@ Layout under ``root``::
 
 A rewrite writes its data to a fresh folder first and then appends one small commit record.
 Readers only follow committed records, so the previous version stays readable until the new one
-is committed, an interrupted write leaves nothing visible, and no file is ever deleted. Version 0
-may point at the original table where it already lives, so registering a table copies nothing.
+is committed, an interrupted write leaves nothing visible, and no file is ever deleted. Version
+numbers are claimed by creating a file under ``_claims``, so two writers never share one.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlens.sources.tables import TableSet
-from cohortlens.sources.workspace import job_folder
+from cohortlens.sources.workspace import job_folder, source_fingerprint
 
 LOG_SCHEMA = StructType(
     [
@@ -108,6 +109,26 @@ class VersionedTable:
         if self.record(rec["version"])["token"] != rec["token"]:
             raise ConcurrentCommit(f"version {rec['version']} of {self.root} was taken")
 
+    def _claim(self, version: int) -> int:
+        """Reserve the first free version number from ``version`` on.
+
+        Creating a file that must not exist yet is atomic, so no two writers get one number. A number
+        whose writer stopped before committing stays unused.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while True:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_claims/{version:08d}")
+            files = path.getFileSystem(conf)
+            if not files.exists(path):
+                try:
+                    files.create(path, False).close()
+                    return version
+                except Py4JJavaError:
+                    if not files.exists(path):
+                        raise
+            version += 1
+
     def initialize(self, location: str, file_format: str = "parquet") -> int:
         """Register an existing table as version 0, once; returns 0."""
         for rec in self.log():
@@ -115,6 +136,8 @@ class VersionedTable:
                 if rec["location"] != location:
                     raise ValueError(f"{self.root} already starts from {rec['location']}")
                 return 0
+        if self._claim(0) != 0:
+            raise ConcurrentCommit(f"version 0 of {self.root} was taken")
         self._append(_record(0, location, file_format, "register", {}, None))
         return 0
 
@@ -123,7 +146,7 @@ class VersionedTable:
     ) -> int:
         """Write ``df`` as the next version and commit it; returns the new version number."""
         current = self.current_version()
-        version = 0 if current is None else current + 1
+        version = self._claim(0 if current is None else current + 1)
         token = uuid.uuid4().hex[:12]
         location = f"{self.root}/data/v{version:08d}-{token}"
         df.write.mode("errorifexists").parquet(location)
@@ -196,11 +219,13 @@ def _record(
 def versioned_copy(
     spark: SparkSession, tables: TableSet, name: str
 ) -> tuple[VersionedTable, int]:
-    """The versioned store for one table of a data set, with the original as version 0.
+    """The versioned store for one table of a data set, and the version that holds its present rows.
 
-    The store lives under the work root, keyed by the table's source path, so reruns over the
-    same source find their earlier versions.
+    The store lives under the work root, keyed by the table's source path. Each new state of the
+    source files is copied in as a version of its own, which later changes to the files leave as it
+    is; a rerun over unchanged files finds the earlier copy.
     """
     source = tables.path(name)
     store = VersionedTable(spark, job_folder(spark, f"tables/{name}", source))
-    return store, store.initialize(source)
+    files = source_fingerprint(spark, [source])
+    return store, store.publish_once("import", {"files": files}, lambda: tables[name])

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +40,16 @@ def stable_digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def source_fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the files under ``paths``: their names, sizes and modification times.
+
+    It changes when files are added, replaced or removed. Only the file listing is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return stable_digest(str(tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())))
+
+
 def job_folder(spark: SparkSession, kind: str, source: str) -> str:
     """A folder under the work root for one job kind over one source data set."""
     return f"{work_dir(spark)}/{kind}-{stable_digest(source)}"

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.sources.versioned import VersionedTable
 
@@ -31,10 +32,11 @@ def _missing(exc: AnalysisException) -> bool:
 
 
 class ChangelogTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshots")
 
     @property
@@ -60,8 +62,8 @@ class ChangelogTable:
         changes = self._changes()
         snapshot_version = self.snapshots.current_version()
         if snapshot_version is None:
-            if changes is None:
-                raise LookupError(f"{self.root} has no committed batch yet")
+            if changes is None:  # no input has arrived yet
+                return self.spark.createDataFrame([], self.schema).withColumn(BATCH_COLUMN, F.lit(0).cast("bigint"))
             return changes
         upto = json.loads(self.snapshots.record(snapshot_version)["params"])["upto"]
         base = self.snapshots.read(snapshot_version).withColumn(

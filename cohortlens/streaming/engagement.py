@@ -52,6 +52,10 @@ def as_stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+# A backlog is worked off in batches of this many files.
+FILES_PER_BATCH = 200
+
+
 def photo_engagement_stream(likes: DataFrame, comments: DataFrame) -> DataFrame:
     """Like and comment rows per photo id over two (streaming or static) inputs."""
     stacked = likes.select("photo_id", F.lit(1).alias("_l")).unionByName(
@@ -110,7 +114,7 @@ def start_daily_engagement(
         read_stream(spark, likes_path, "likes", max_files_per_trigger),
         read_stream(spark, comments_path, "comments", max_files_per_trigger),
     )
-    table = ChangelogTable(spark, f"{root}/result", ["day"])
+    table = ChangelogTable(spark, f"{root}/result", ["day"], counts.schema)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
     query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
     return query, table
@@ -133,7 +137,7 @@ def start_photo_engagement_counts(
         read_stream(spark, likes_path, "likes", max_files_per_trigger),
         read_stream(spark, comments_path, "comments", max_files_per_trigger),
     )
-    table = ChangelogTable(spark, f"{root}/result", ["photo_id"])
+    table = ChangelogTable(spark, f"{root}/result", ["photo_id"], counts.schema)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
     query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
     return query, table
@@ -157,7 +161,7 @@ def start_hourly_engagement(
         read_stream(spark, likes_path, "likes", max_files_per_trigger),
         read_stream(spark, comments_path, "comments", max_files_per_trigger),
     )
-    table = ChangelogTable(spark, f"{root}/result", ["user_id", "engagement_hour"])
+    table = ChangelogTable(spark, f"{root}/result", ["user_id", "engagement_hour"], counts.schema)
     writer = counts.writeStream.outputMode("update").foreachBatch(table.write_batch)
     query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
     return query, table
@@ -182,6 +186,7 @@ def streaming_hourly_engagement_from(spark: SparkSession, location: str) -> Data
     root = job_folder(spark, f"streams/hourly_engagement-{__version__}", location)
     query, table = start_hourly_engagement(
         spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     query.awaitTermination()
     return named_hourly_engagement(table.read(), tables["users"])
@@ -193,6 +198,7 @@ def streaming_photo_engagement_counts_from(spark: SparkSession, location: str) -
     root = job_folder(spark, f"streams/photo_engagement-{__version__}", location)
     query, table = start_photo_engagement_counts(
         spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     query.awaitTermination()
     return table.read().select("photo_id", "like_count", "comment_count")
@@ -204,6 +210,7 @@ def streaming_daily_engagement_from(spark: SparkSession, location: str) -> DataF
     root = job_folder(spark, f"streams/daily_engagement-{__version__}", location)
     query, table = start_daily_engagement(
         spark, as_stream_glob(tables.path("likes")), as_stream_glob(tables.path("comments")), root,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     query.awaitTermination()
     return table.read().select("day", "likes", "comments")

@@ -69,7 +69,7 @@ def test_date_partitioned_events_prune_and_agree(spark, sf0001, scratch_dir):
     for name in ("likes", "comments", "photos"):
         write_event_table(plain[name], str(folder / f"{name}.parquet"), EVENT_TIME[name])
     (folder / "users.parquet").write_bytes((Path(sf0001) / "users.parquet").read_bytes())
-    dated = TableSet(spark, str(folder))
+    dated = TableSet(spark, str(folder), event_dates=True)
     as_of = dt.datetime(2024, 6, 1)
 
     def run(t):
