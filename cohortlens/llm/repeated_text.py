@@ -33,7 +33,7 @@ from cohortlens.llm.tables import stored
 
 LENGTH = 400
 CORE_SHARE = 0.875
-SORTED_AT_ONCE = 4_096
+SORTED_AT_ONCE = 1_024
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,29 +192,34 @@ def _removed(rows: DataFrame, length: int) -> DataFrame:
     kind = rows.schema["id"].dataType.simpleString()
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def remove(packed: bytes, found: list[dict]) -> tuple[list[dict], bytes]:
-        text = np.frombuffer(zstandard.decompress(packed), np.uint8)
-        edge = np.zeros(len(text) + 1, np.int64)
-        for run in found:
-            if run["numbers"] is None:  # every string of the run
-                edge[run["start"]] += 1
-                edge[run["start"] + run["count"] - 1 + length] -= 1
-            else:
-                starts = run["start"] + np.array(run["numbers"])
-                edge[starts] += 1
-                edge[starts + length] -= 1
+    def found_strings(found: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First byte and end of all strings and whole runs found, and where each text's begin."""
+        runs, edges = found.values, found.offsets.to_numpy()
+        start, count, numbers = runs.field("start").to_numpy(), runs.field("count").to_numpy(), runs.field("numbers")
+        whole = numbers.is_null().to_numpy(zero_copy_only=False)
+        n = np.where(whole, 1, np.diff(numbers.offsets.to_numpy()))
+        begin = np.repeat(start, n)
+        begin[~np.repeat(whole, n)] += numbers.flatten().to_numpy()
+        end = begin + length + np.repeat(np.where(whole, count - 1, 0), n)
+        return begin, end, np.concatenate([[0], np.cumsum(n)])[edges]
+
+    def remove(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[list[dict], bytes]:
+        edge = np.bincount(begin, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
         gone = np.cumsum(edge)[:-1] > 0
         cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False))
         return [{"start": int(a), "end": int(b)} for a, b in zip(cuts[::2], cuts[1::2])], text[~gone].tobytes()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
+            begin, end, of = found_strings(batch.column("found"))
             results = []
-            for digest, packed, found in zip(batch.column("sha256"), batch.column("packed"), batch.column("found")):
+            for k, (digest, packed) in enumerate(zip(batch.column("sha256"), batch.column("packed"))):
                 if not packed.is_valid:
                     results.append(([], None, digest.as_py()))
                     continue
-                spans, kept = remove(packed.as_py(), found.as_py() or [])
+                text = np.frombuffer(unpack(packed.as_py()), np.uint8)
+                spans, kept = remove(text, begin[of[k] : of[k + 1]], end[of[k] : of[k + 1]])
                 results.append((spans, kept if spans else None, hashlib.sha256(kept).hexdigest()))
             spans, kept, digests = zip(*results) if results else ((), (), ())
             yield pa.RecordBatch.from_arrays(
