@@ -264,10 +264,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         hubs = entries.groupBy("entry").agg(
             hub.alias("hub"), F.min("component").alias("a"), F.max("component").alias("b")
         ).where("a < b")
-        pairs = (
-            entries.join(hubs.select("entry", "hub"), "entry").where("component != hub.component")
-            .groupBy("id", F.col("hub.id").alias("hub")).count()
-        )
+        # Entries within one component stay so; only the others are looked at again.
+        spanning = stored(entries.join(hubs.select("entry", "hub"), "entry"), "members")
+        members = spanning.select("id", "n", "entry")
+        pairs = spanning.where("component != hub.component").groupBy("id", F.col("hub.id").alias("hub")).count()
         pairs = _possible(pairs, nodes, percent, compared)
         if turn == 0:  # one hub each is enough to join most copies, and spares the comparisons with others
             pairs = pairs.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select("id", "best.hub")
