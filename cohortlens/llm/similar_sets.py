@@ -44,6 +44,7 @@ from cohortlens.llm.tables import stored
 
 BAND_GROWTH = 1.4
 COMPARISON_COST = 50
+BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
 TOKEN_BITS = np.uint64(52)
@@ -233,8 +234,11 @@ def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Dat
                     yield pa.RecordBatch.from_arrays([own.column("id"), own.column("hub"), pa.array(linked)], ["id", "hub", "linked"])
                     texts, size, first = [], 0, row + 1
 
-    with_member = pairs.join(nodes.select("id", F.col("packed").alias("a")), "id")
-    both = with_member.join(nodes.select(F.col("id").alias("hub"), F.col("packed").alias("b")), "hub")
+    # Sending a bounded number of pairs to the texts spares shuffling all texts for the few that matter.
+    few = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda df: df
+    members = nodes.select("id", F.col("packed").alias("a")).join(few(pairs), "id")
+    hubs = nodes.select(F.col("id").alias("hub"), F.col("packed").alias("b"))
+    both = members.join(hubs.join(few(pairs.select("hub").distinct()), "hub", "left_semi"), "hub")
     return both.select("id", "hub", "a", "b").mapInArrow(judge, f"id {kind}, hub {kind}, linked boolean")
 
 
