@@ -6,11 +6,15 @@ therefore indexed by the hashes of its segments' subsets, and only sets that sha
 How many differences are possible depends on the sizes, so sets are segmented by size band, and sets
 near a border in both bands. Some segments may instead be twice as wide and also indexed with each
 one element left out, which tolerates a difference; :func:`allocate` uses them where they cost less.
+A segment can also be empty. Very many sets would share that, so it is no entry. Small sets with an
+empty segment have their others indexed with each one element left out instead. Larger ones need not:
+that the differences of two linked sets hit each of over ``FEW_SEGMENTS`` segments, most of them only
+once, is about as likely as two equal hashes.
 
-Groups of near copies can be very large, so pairs are never listed. Each index entry has one hub, its
-smallest set; members are compared with hubs only, on their actual texts. Linked sets are merged into
-components, and entries that still span several components elect hubs again, from the other end of
-the sizes, until no member is left to compare.
+Groups of near copies can be very large, so their pairs are never listed. Each index entry elects a
+hub, and its members are compared with the hub only, on their actual texts. Linked sets are merged
+into components. Entries that still span several components go on without their former hubs, with
+more new ones each time, until every two members are compared or in one component.
 
 Equal sets are one node throughout. A filter of fixed size keeps most index entries that a single set
 has from being written at all.
@@ -20,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +49,8 @@ from cohortlens.llm.tables import stored
 
 BAND_GROWTH = 1.4
 COMPARISON_COST = 50
+HUB_GROWTH = 8
+FEW_SEGMENTS = 16
 BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
@@ -113,13 +120,16 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tuple(np.array(x, np.int64) for x in (least[:-1], most, plain, wide))
 
 
-def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of all sets, and the text of each."""
+def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index entries of all sets, the text of each, and how many segments of each set have an entry.
+
+    The last counts a set's own band, and is 0 where that has wide segments.
+    """
     least, most, plain, wide = size_bands(percent)
     own_band = np.searchsorted(least, sizes, "right") - 1
     text = (sets >> TOKEN_BITS).astype(np.int64)
     tokens = mix(sets << (np.uint64(64) - TOKEN_BITS))
-    found, owner = [], []
+    found, owner, indexed = [], [], []
     for band in (own_band, own_band - 1):
         member = (sizes > 0) & (band >= 0) & (sizes <= most[band])
         segments = np.where(member, plain[band] + wide[band], 0)
@@ -130,24 +140,22 @@ def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
         slot = (mix(x ^ (b + 1).astype(np.uint64)) >> np.uint64(11)) % (plain[b] + 2 * wide[b]).astype(np.uint64)
         slot = slot.astype(np.int64)
         segment = np.where(slot < plain[b], slot, plain[b] + (slot - plain[b]) // 2)
+        at = base[t] + segment
         sums = np.zeros(segments.sum(), np.uint64)
-        np.add.at(sums, base[t] + segment, x)
+        np.add.at(sums, at, x)
+        elements = np.bincount(at, minlength=len(sums))
         of = np.repeat(np.arange(len(sizes)), segments)
+        filled = np.bincount(of[elements > 0], minlength=len(sizes))
+        indexed.append(np.where(wide[band] == 0, filled, 0))
         name = mix((band[of].astype(np.uint64) << np.uint64(40)) + (np.arange(len(of)) - base[of]).astype(np.uint64) + np.uint64(1))
-        found.append(mix(sums ^ name))
-        owner.append(of)
-        if (left_out := slot >= plain[b]).any():
-            at = (base[t] + segment)[left_out]
+        found.append(mix(sums ^ name)[elements > 0])
+        owner.append(of[elements > 0])
+        left_out = ((slot >= plain[b]) | ((filled < segments) & (segments <= FEW_SEGMENTS))[t]) & (elements[at] > 1)
+        if left_out.any():
+            at = at[left_out]
             found.append(mix((sums[at] - x[left_out]) ^ name[at]))
             owner.append(t[left_out])
-    return np.concatenate(found), np.concatenate(owner)
-
-
-def plain_segments(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Segments of each set in its own band, or 0 if some of them are wide."""
-    least, _, plain, wide = size_bands(percent)
-    band = np.maximum(np.searchsorted(least, sizes, "right") - 1, 0)
-    return np.where(wide[band] == 0, plain[band], 0)
+    return np.concatenate(found), np.concatenate(owner), indexed[0]
 
 
 def fingerprints(sets: np.ndarray, n: int) -> np.ndarray:
@@ -178,7 +186,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for piece in _small_pieces(batch):
                 sets, sizes = shingle_sets(piece.column("text"), words)
-                keys, owner = index_entries(sets, sizes, percent)
+                keys, owner, _ = index_entries(sets, sizes, percent)
                 prints = fingerprints(sets, len(sizes))[owner]
                 for at in range(0, len(keys), 100_000):
                     part = slice(at, at + 100_000)
@@ -195,7 +203,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for piece in _small_pieces(batch):
                 sets, sizes = shingle_sets(piece.column("text"), words)
-                keys, owner = index_entries(sets, sizes, percent)
+                keys, owner, segments = index_entries(sets, sizes, percent)
                 seen = may_contain(shared_entries.value, keys)
                 keys, owner = keys[seen], owner[seen]
                 order = np.argsort(owner, kind="stable")
@@ -205,7 +213,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("id"), pa.array(sizes), pa.array(fingerprints(sets, len(sizes)).view(np.int64)),
-                        pa.array(plain_segments(sizes, percent)),
+                        pa.array(segments),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))), pa.array(texts, pa.binary()),
                     ],
                     ["id", "n", "print", "segments", "entries", "packed"],
@@ -260,35 +268,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         nodes.select("id", "n", F.explode("entries").alias("entry")), "members"
     )
     component = nodes.select("id", F.col("id").alias("component"))
-    compared = links = None
-    quiet, turn = 0, 0
-    while quiet < 2:
-        hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component"))
+    compared = None
+    for turn in count():
         entries = members.join(component, "id")
-        hubs = entries.groupBy("entry").agg(
-            hub.alias("hub"), F.min("component").alias("a"), F.max("component").alias("b")
-        ).where("a < b")
-        # Entries within one component stay so; only the others are looked at again.
-        spanning = stored(entries.join(hubs.select("entry", "hub"), "entry"), "members")
-        members = spanning.select("id", "n", "entry")
-        pairs = spanning.where("component != hub.component").groupBy("id", F.col("hub.id").alias("hub")).count()
+        spanning = stored(entries.join(_hubs(entries, turn), "entry"), "members")
+        if spanning.isEmpty():
+            break
+        pairs = (
+            spanning.select("id", "component", F.explode("hubs").alias("hub")).where("component != hub.component")
+            .groupBy("id", F.col("hub.id").alias("hub")).count()
+        )
         pairs = _possible(pairs, nodes, percent, compared)
         if turn == 0:  # one hub each is enough to join most copies, and spares the comparisons with others
             pairs = pairs.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select("id", "best.hub")
+        else:  # by now each hub is compared with all others of its entry
+            spanning = spanning.where("not exists(hubs, h -> h.id = id)")
+        members = spanning.select("id", "n", "entry")
         pairs = stored(pairs.select("id", "hub"), "pairs")
-        turn += 1
         if pairs.isEmpty():
-            quiet += 1
             continue
-        quiet = 0
         judged = stored(compare(pairs, nodes, words, percent), "compared")
         compared = judged if compared is None else compared.unionByName(judged)
-        new = judged.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-        if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
+        own, hubs = (component.select(F.col("id").alias(k), F.col("component").alias(v)) for k, v in (("id", "a"), ("hub", "b")))
+        links = stored(judged.where("linked").join(own, "id").join(hubs, "hub").select("a", "b").distinct(), "links")
+        if not links.isEmpty():
+            joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("into"))
             component = stored(
-                nodes.select("id").join(connected_components(links), "id", "left")
-                .select("id", F.coalesce("component", "id").alias("component")),
+                component.join(joined, "component", "left").select("id", F.coalesce("into", "component").alias("component")),
                 "components",
             )
     # Copies of a node share its component; sets that share nothing are components of equal sets.
@@ -304,6 +310,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     )
 
 
+def _hubs(entries: DataFrame, turn: int) -> DataFrame:
+    """``entry, hubs`` for the entries that span several components: one hub, later more and more."""
+    hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component"))
+    parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUB_GROWTH ** (turn - 1))).alias("part")] if turn > 1 else []
+    return (
+        entries.groupBy("entry", *parts)
+        .agg(hub.alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"))
+        .groupBy("entry").agg(F.collect_list("hub").alias("hubs"), F.min("a").alias("a"), F.max("b").alias("b"))
+        .where("a < b").select("entry", "hubs")
+    )
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int, compared: DataFrame | None) -> DataFrame:
     """``pairs`` not compared yet whose sizes and common index entries allow a link.
 

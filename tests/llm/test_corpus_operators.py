@@ -42,8 +42,20 @@ def family(seed):
         yield " ".join(own)
 
 
+def scattered(seed, n=24):
+    """Copies of a text that each differ from it in one to three places: only some pairs link."""
+    base = words(120, seed).split()
+    for k in range(n):
+        own = base.copy()
+        for j in range(1 + k % 3):
+            own[(k * 37 + j * 53 + seed) % len(own)] = f"s{seed}x{k}y{j}"
+        yield " ".join(own[: len(own) - k % 5])
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_documents):
     rows = [(1000 + 100 * f + k, t) for f in range(4) for k, t in enumerate(family(f))]
+    rows += [(2000 + 100 * f + k, t) for f in range(3) for k, t in enumerate(scattered(f + 50))]
+    rows += [(3000 + k, " ".join(f"t{(k // 4 + j) % 40}" for j in range(8 + k % 7))) for k in range(80)]
     rows += [(r.doc_id, r.text) for r in odd_documents.where("doc_id is not null").distinct().collect()]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     for size, percent in ((3, 90), (5, 80)):
