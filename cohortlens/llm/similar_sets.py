@@ -313,7 +313,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 def _hubs(entries: DataFrame, turn: int) -> DataFrame:
     """``entry, hubs`` for the entries that span several components: one hub, later more and more."""
     hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component"))
-    parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUB_GROWTH ** (turn - 1))).alias("part")] if turn > 1 else []
+    parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUB_GROWTH ** turn)).alias("part")] if turn else []
     return (
         entries.groupBy("entry", *parts)
         .agg(hub.alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"))
