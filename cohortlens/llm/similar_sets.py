@@ -14,7 +14,8 @@ once, is about as likely as two equal hashes.
 Groups of near copies can be very large, so their pairs are never listed. Each index entry elects a
 hub, and its members are compared with the hub only, on their actual texts. Linked sets are merged
 into components. Entries that still span several components go on without their former hubs, with
-more new ones each time, until every two members are compared or in one component.
+more new ones each time, until every two members are compared or in one component. A short sketch
+of each set rules out most pairs that do not link before their texts are needed.
 
 Equal sets are one node throughout. A filter of fixed size keeps most index entries that a single set
 has from being written at all.
@@ -29,7 +30,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import (
@@ -55,6 +56,7 @@ BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
 TOKEN_BITS = np.uint64(52)
+SKETCH = ("a", "b", "c", "d")
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +167,19 @@ def fingerprints(sets: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
+def sketches(sets: np.ndarray, n: int) -> pa.StructArray:
+    """A bitmap of each set, in which every element flips one bit.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    width = 64 * len(SKETCH)
+    tokens = mix((sets << (np.uint64(64) - TOKEN_BITS)) + np.uint64(9))
+    bit = (sets >> TOKEN_BITS).astype(np.int64) * width + (tokens % np.uint64(width)).astype(np.int64)
+    flipped = (np.bincount(bit, minlength=n * width) & 1).astype(np.uint8)
+    words = np.packbits(flipped).view(np.int64).reshape(n, len(SKETCH))
+    return pa.StructArray.from_arrays([pa.array(words[:, k]) for k in range(len(SKETCH))], names=list(SKETCH))
+
+
 def _small_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batch):
         for at in range(0, piece.num_rows, TEXTS):
@@ -213,14 +228,17 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("id"), pa.array(sizes), pa.array(fingerprints(sets, len(sizes)).view(np.int64)),
-                        pa.array(segments),
+                        pa.array(segments), sketches(sets, len(sizes)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))), pa.array(texts, pa.binary()),
                     ],
-                    ["id", "n", "print", "segments", "entries", "packed"],
+                    ["id", "n", "print", "segments", "sketch", "entries", "packed"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(mark, f"id {kind}, n bigint, print bigint, segments bigint, entries array<bigint>, packed binary")
+    sketch = ",".join(f"{part}:bigint" for part in SKETCH)
+    return docs.select("id", "text").mapInArrow(
+        mark, f"id {kind}, n bigint, print bigint, segments bigint, sketch struct<{sketch}>, entries array<bigint>, packed binary"
+    )
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -261,29 +279,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     rows = stored(describe(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), words, percent), "sets")
     nodes = stored(
         rows.where("id is not null and size(entries) > 0").groupBy("n", "print")
-        .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("segments", "entries", "packed")]),
+        .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("segments", "sketch", "entries", "packed")]),
         "nodes",
     )
-    members = stored(
-        nodes.select("id", "n", F.explode("entries").alias("entry")), "members"
-    )
+    members = stored(nodes.select("id", "n", "sketch", F.explode("entries").alias("entry")), "members")
     component = nodes.select("id", F.col("id").alias("component"))
     compared = None
     for turn in count():
         entries = members.join(component, "id")
-        spanning = stored(entries.join(_hubs(entries, turn), "entry"), "members")
+        spanning = stored(_candidates(entries.join(_hubs(entries, turn), "entry"), percent), "members")
         if spanning.isEmpty():
             break
-        pairs = (
-            spanning.select("id", "component", F.explode("hubs").alias("hub")).where("component != hub.component")
-            .groupBy("id", F.col("hub.id").alias("hub")).count()
-        )
+        pairs = spanning.select("id", F.explode("candidates").alias("hub")).groupBy("id", "hub").count()
         pairs = _possible(pairs, nodes, percent, compared)
         if turn == 0:  # one hub each is enough to join most copies, and spares the comparisons with others
             pairs = pairs.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select("id", "best.hub")
         else:  # by now each hub is compared with all others of its entry
-            spanning = spanning.where("not exists(hubs, h -> h.id = id)")
-        members = spanning.select("id", "n", "entry")
+            spanning = spanning.where("not is_hub")
+        members = spanning.select("id", "n", "sketch", "entry")
         pairs = stored(pairs.select("id", "hub"), "pairs")
         if pairs.isEmpty():
             continue
@@ -312,7 +325,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
 def _hubs(entries: DataFrame, turn: int) -> DataFrame:
     """``entry, hubs`` for the entries that span several components: one hub, later more and more."""
-    hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component"))
+    hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component", "sketch"))
     parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUB_GROWTH ** turn)).alias("part")] if turn else []
     return (
         entries.groupBy("entry", *parts)
@@ -322,6 +335,25 @@ def _hubs(entries: DataFrame, turn: int) -> DataFrame:
     )
 
 
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` of index entries with the hubs that each may link to, by size and sketch.
+
+    Two hubs of an entry are a pair once, not twice.
+    """
+
+    def may_link(hub: Column) -> Column:
+        n = F.col("n") + hub["n"]
+        flipped = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(hub["sketch"][k])) for k in SKETCH), F.lit(0))
+        return (
+            (hub["component"] != F.col("component")) & (~F.col("is_hub") | (hub["id"] < F.col("id")))
+            & (flipped * (100 + percent) <= n * (100 - percent))
+        )
+
+    return members.withColumn("is_hub", F.exists("hubs", lambda hub: hub["id"] == F.col("id"))).select(
+        "id", "n", "sketch", "entry", "is_hub", F.transform(F.filter("hubs", may_link), lambda hub: hub["id"]).alias("candidates")
+    )
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int, compared: DataFrame | None) -> DataFrame:
     """``pairs`` not compared yet whose sizes and common index entries allow a link.
 
