@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm import repeated_text, similar_sets, suffixes
@@ -63,6 +64,17 @@ def test_near_duplicates_equal_brute_force(spark, odd_documents):
         assert found == expected_groups(rows, size, percent)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    texts = [t for f in range(6) for t in family(f)] + ["", "one", None]
+    sets, sizes = similar_sets.shingle_sets(pa.array(texts, pa.string()), 3)
+    sketches = similar_sets.sketches(sets, len(sizes)).to_pylist()
+    own = [set(shingles(t, 3)) for t in texts]
+    for a, x in zip(own, sketches):
+        for b, y in zip(own, sketches):
+            flipped = sum(((x[k] ^ y[k]) & (2**64 - 1)).bit_count() for k in similar_sets.SKETCH)
+            assert flipped <= len(a ^ b)
+
+
 def test_near_duplicates_on_odd_rows(spark, odd_documents):
     found = similar_sets.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()
