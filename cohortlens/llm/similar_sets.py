@@ -282,8 +282,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("segments", "sketch", "entries", "packed")]),
         "nodes",
     )
-    members = stored(nodes.select("id", "n", "sketch", F.explode("entries").alias("entry")), "members")
-    component = nodes.select("id", F.col("id").alias("component"))
+    members = stored(nodes.select("id", F.explode("entries").alias("entry")), "members")
+    component = nodes.select("id", "n", "sketch", F.col("id").alias("component"))
     compared = None
     for turn in count():
         entries = members.join(component, "id")
@@ -296,7 +296,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
             pairs = pairs.groupBy("id").agg(F.max(F.struct("count", "hub")).alias("best")).select("id", "best.hub")
         else:  # by now each hub is compared with all others of its entry
             spanning = spanning.where("not is_hub")
-        members = spanning.select("id", "n", "sketch", "entry")
+        members = spanning.select("id", "entry")
         pairs = stored(pairs.select("id", "hub"), "pairs")
         if pairs.isEmpty():
             continue
@@ -307,13 +307,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         if not links.isEmpty():
             joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("into"))
             component = stored(
-                component.join(joined, "component", "left").select("id", F.coalesce("into", "component").alias("component")),
+                component.join(joined, "component", "left")
+                .select("id", "n", "sketch", F.coalesce("into", "component").alias("component")),
                 "components",
             )
     # Copies of a node share its component; sets that share nothing are components of equal sets.
     alone = rows.where("id is not null and n > 0").groupBy("n", "print").agg(F.min("id").alias("first"))
     named = stored(
-        alone.join(component.withColumnRenamed("id", "first"), "first", "left")
+        alone.join(component.select(F.col("id").alias("first"), "component"), "first", "left")
         .select("n", "print", F.coalesce("component", "first").alias("component")),
         "named",
     )
@@ -350,7 +351,7 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
         )
 
     return members.withColumn("is_hub", F.exists("hubs", lambda hub: hub["id"] == F.col("id"))).select(
-        "id", "n", "sketch", "entry", "is_hub", F.transform(F.filter("hubs", may_link), lambda hub: hub["id"]).alias("candidates")
+        "id", "entry", "is_hub", F.transform(F.filter("hubs", may_link), lambda hub: hub["id"]).alias("candidates")
     )
 
 
