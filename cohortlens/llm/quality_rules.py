@@ -2,9 +2,11 @@
 
 Fixed limits ("at most 10 % symbols") suit one language and one kind of site. Here every measure of
 a text is compared with the texts of its own language and source: quantile sketches give each
-group's median and upper tail, and a text goes if it lies far outside them. Sketches of small groups
-are merged into their language's, and those into one for the corpus, so that every limit rests on
-enough texts. Two fixed rules always hold: a text needs :data:`LEAST_WORDS` words, and at most half
+group's median and the spread below it, and a text goes if it lies far above them. What lies above
+the median does not count, so junk cannot raise the limit that should remove it. Sketches of small
+groups are merged into their language's, and those into one for the corpus, so that every limit rests
+on enough texts. The wider groups also bound the limits of the narrower ones, for sources that are
+mostly junk. Two fixed rules always hold: a text needs :data:`LEAST_WORDS` words, and at most half
 of its words may repeat earlier phrases.
 
 Everything is built from Spark's own expressions. Texts are measured row by row and never shuffled;
@@ -27,11 +29,14 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 SKETCH_SIZE = 200
 LEAST_TEXTS = 100
-# The limit of a measure is its upper quantile plus this many times the distance from the median to
-# it, and never below the floor: groups of very even texts would otherwise lose ordinary ones.
-UPPER_QUANTILE = 0.75
-REACH = 5.0
-FLOORS = {"symbol_share": 0.05, "line_share": 0.3, "repeat_share": 0.25, "capital_share": 0.3}
+# The limit of a measure is its median plus this many times the distance from the lower quantile to it.
+LOWER_QUANTILE = 0.25
+REACH = 15.0
+# Least distances from the median to the limit. In most groups the lower half of the texts has no symbols
+# or repetitions at all, and a spread of zero would condemn every text that has some.
+LEAST_ROOM = {"symbol_share": 0.05, "line_share": 0.3, "repeat_share": 0.25, "capital_share": 0.04}
+# A group's limit lies at most this many times as far from a wider group's median as that group's own.
+WIDEST = 2.0
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -115,9 +120,10 @@ def group_limits(measured: DataFrame) -> DataFrame:
     """Upper limits per language and source from the columns ``lang``, ``source`` and ``m``.
 
     Only texts that pass the fixed rules count. Groups, then languages, with fewer than
-    ``LEAST_TEXTS`` texts take the limits of the next wider group.
+    ``LEAST_TEXTS`` texts take the limits of the next wider group. No limit is more than halfway from
+    the median to 1.
     """
-    names = list(FLOORS)
+    names = list(LEAST_ROOM)
     sketch = lambda c: F.kll_sketch_agg_double(c, F.lit(SKETCH_SIZE))
     groups = (
         measured.where(~base_failed(F.col("m")))
@@ -131,17 +137,23 @@ def group_limits(measured: DataFrame) -> DataFrame:
     def limits(df: DataFrame, keys: list[str], name: str) -> DataFrame:
         def limit(n: str) -> Column:
             middle = F.kll_sketch_get_quantile_double(n, F.lit(0.5))
-            upper = F.kll_sketch_get_quantile_double(n, F.lit(UPPER_QUANTILE))
-            return F.greatest(F.lit(FLOORS[n]), upper + REACH * (upper - middle)).alias(n)
+            lower = F.kll_sketch_get_quantile_double(n, F.lit(LOWER_QUANTILE))
+            room = F.greatest(F.lit(LEAST_ROOM[n]), REACH * (middle - lower))
+            up_to = lambda distance: F.least(middle + distance, (middle + 1) / 2)
+            return F.struct(up_to(room).alias("limit"), up_to(WIDEST * room).alias("widest")).alias(n)
 
         enough = F.lit(True) if not keys else F.col("n") >= LEAST_TEXTS
         return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.when(enough, F.struct(*map(limit, names))).alias(name))
 
+    def bounded(n: str) -> Column:
+        nearest = F.coalesce("own", "language", "corpus")
+        return F.least(nearest[n]["limit"], F.col("language")[n]["widest"], F.col("corpus")[n]["widest"]).alias(n)
+
     return (
         limits(groups, ["lang", "source"], "own")
         .join(limits(languages, ["lang"], "language"), F.col("own_lang").eqNullSafe(F.col("language_lang")))
         .join(limits(corpus, [], "corpus"))
-        .select("own_lang", "own_source", F.coalesce("own", "language", "corpus").alias("limits"))
+        .select("own_lang", "own_source", F.struct(*map(bounded, names)).alias("limits"))
     )
 
 
