@@ -14,7 +14,7 @@ empty: one or two among thousands.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,11 +33,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def byte_level_encoder(tokenizer_file: str):
-    """An encoder with the ids of a byte-level BPE ``tokenizer_file`` (the JSON of ``tokenizers``).
+def byte_level_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
+    """A function from texts to the ids of a byte-level BPE ``tokenizer_file`` (the JSON of ``tokenizers``).
 
     Such a vocabulary is numbered in merge order, so its ids are also the merge ranks that the
-    much faster ``tiktoken`` needs. Strings of special tokens within a text are ordinary text.
+    much faster ``tiktoken`` needs. The few texts that contain an added token, such as an end mark,
+    go through ``tokenizers`` itself, which knows the token's own id and how it takes spaces.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -47,13 +48,20 @@ def byte_level_encoder(tokenizer_file: str):
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
     ranks = {
         bytes(byte_of[c] for c in token): rank
         for token, rank in tokenizer.get_vocab(with_added_tokens=True).items()
-        if token not in special
+        if token not in added
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ordinary = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return ordinary(text)
+
+    return encode
 
 
 def fullest_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
@@ -149,7 +157,7 @@ def pack_documents(
     names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(tokenizer_file).encode_ordinary
+        encode = byte_level_encoder(tokenizer_file)
         context = TaskContext.get()
         next_id = (context.partitionId() if context else 0) << 40
         ids: list[pa.Array] = []
