@@ -30,6 +30,18 @@ _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+# Characters of an account number by country. Without them, a word after the number could count as its end.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 # Words that speak for a kind, and words that speak against any.
 SUPPORT = {
     "email": re.compile(r"mail|contact|write", re.I),
@@ -73,6 +85,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from left to right, each as long as its country's are.
+
+    A number of another country may end after any of its groups, the longest that fits counts.
+    """
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        ends = [k for k in range(end, start + 11, -1) if k == end or text[k] == " "]
+        length = IBAN_LENGTHS.get(text[start : start + 2])
+        compact = {k: text[start:k].replace(" ", "") for k in ends}
+        fits = [k for k in ends if length in (None, len(compact[k])) and mod97(compact[k])]
+        if fits:
+            yield start, fits[0]
+        # Without a number here, one may still begin within what looked like it.
+        m = _IBAN.search(text, fits[0] if fits else start + 4)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind, each kind from left to right."""
     for start, end in _emails(text):
@@ -88,9 +118,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for kind, form in (("local_phone", _LOCAL_PHONE), ("ssn", _SSN)):
         for m in form.finditer(text):
             yield kind, *m.span()
