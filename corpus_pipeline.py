@@ -1,7 +1,7 @@
 """From raw documents to training sequences.
 
-``STAGES`` lists the steps in order. Each takes ``(spark, docs, folder)`` and returns a DataFrame with
-the columns of ``documents``, except the last, whose rows are pieces of training sequences. What a
+``STAGES`` lists the steps in order. Each takes ``(spark, docs, folder)``, where ``docs`` is read from
+Parquet files, and returns a DataFrame with the columns of ``documents``, except the last, whose rows are pieces of training sequences. What a
 stage removes is gone for the next one. :func:`run` applies them to the ``documents`` of a folder and
 writes every result, so a later stage never repeats an earlier one's work.
 """
@@ -24,14 +24,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judged.where("kept").select("row.*")
 
 
+def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as the struct ``row``, with a ``key`` that no two rows share.
+
+    The key is the row's place in its Parquet file and the number of that file, so it is the same
+    each time the rows are read.
+    """
+    place = docs.select(F.struct(*docs.columns).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    files = sorted(r.file for r in place.select("file").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(files)), "number bigint, file string")
+    return place.join(F.broadcast(numbers), "file").select("row", (F.shiftleft("number", 40) + F.col("at")).alias("key"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that are nearly the same, the one with the smallest id.
+    """Of rows whose texts are nearly the same, the one with the smallest id.
 
-    Documents without id stay, as do all rows of an id that stays.
+    Ids need not be unique or present: one row of each group stays, whatever ids its rows have.
     """
-    groups = similar_sets.near_duplicates(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(spark, docs)
+    groups = similar_sets.near_duplicates(rows.select("key", "row.text"), doc_id="key").select(F.col("doc_id").alias("key"), "component_id")
+    doc_id = F.col("row.doc_id")
+    order = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "key")
+    first = groups.join(rows.select("key", order.alias("order")), "key").groupBy("component_id").agg(F.min("order").alias("first"))
+    copies = groups.join(first.select("first.key"), "key", "left_anti").select("key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
