@@ -1,7 +1,8 @@
 """Credentials left in texts: keys, tokens and passwords.
 
-Any long run of letters and digits may be a credential, but most are not: card numbers, checksums,
-identifiers, file names. A random forest separates them by the candidate's length and mix of
+Any long run of letters and digits may be a credential, with dots or without, and so may any password
+in a url and any value assigned to a word such as "password". Most are not: card numbers, checksums,
+identifiers, file names, plain words. A random forest separates them by the candidate's length and mix of
 characters, how often the kind of character changes, how much of it is dictionary words, and the
 words and the path it stands in.
 
@@ -20,6 +21,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.quality_rules import let
+
 SAMPLE_FINDINGS = 5_000
 TREES = 20
 DEPTH = 5
@@ -27,30 +30,48 @@ LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 MASK = "[secret removed]"
 
-# At least 16 characters with a digit, not inside a longer run, e-mail address or url.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![@.][A-Za-z0-9])"
+CREDENTIAL_WORDS = r"(?i)passw|passphrase|secret|token|api.?key|access.?key|credential|private.?key|auth(?!or(?!iz))"
+# The value after a credential word and ":" or "=": all of a quoted one, else up to a space or closing mark.
+NAMED = (
+    r"(?<=[:=\s\x22'])(?<=[:=]\s{0,3}[\x22']?)(?=[^\s\x22'=:])(?!(?i:bearer|basic)\s)"
+    r"(?<=(?i:passw|passwd|password|passphrase|secret|token|api.?key|access.?key|credentials?|private.?key|auth|authorization)"
+    r"(?:[_-][A-Za-z0-9_-]{0,20})?[\x22']?\s{0,3}[:=]\s{0,3}[\x22']?)"
+    r"(?:(?<=\x22)[^\x22\n]{1,500}(?=\x22)|(?<=')[^'\n]{1,500}(?=')|[^\s\x22'<>]*[^\s\x22'<>,;.)}\]])"
+)
+# The password of scheme://user:password@host.
+IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]+(?=@)"
+# At least 16 characters with a digit, not inside a longer run, e-mail address or url: parts joined by dots, or one run.
+DOTTED = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z_.-]*+[0-9])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-])(?>[A-Za-z0-9_.-]{15,}[A-Za-z0-9_-])(?![@/])"
+RUN = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![@.][A-Za-z0-9])"
+CANDIDATE = "|".join((NAMED, IN_URL, DOTTED, RUN))
+# What stands for a value or is none: words, names of hosts and files, calls, variables.
+PLAIN = r"^[A-Za-z]?[a-z]*[!?]*$|^[a-z]+([ -][a-z]+)*$|^[0-9.,]{1,5}$|\.[a-z]{2,5}$|^[A-Za-z_.]+[(\[]|^[$<{%*\[]"
 
 # Formats that providers document for their keys.
-PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,})$"
-CREDENTIAL_WORDS = r"(?i)passw|passphrase|secret|token|api.?key|access.?key|credential|private.?key|auth"
+PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,}|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*)$"
 ASSIGNED = r"[:=]\s*[\x22']?$"
+URL_USER = r"://[^\s/:@]*:$"
 HARMLESS_WORDS = r"(?i)example|sample|dummy|placeholder|checksum|commit|sha-?1|sha-?256|md5|isbn|invoice|order|uuid|card"
 HARMLESS_PATHS = r"(?i)test|example|fixture|sample|docs?/"
 DICTIONARY = r"(?i)the|and|for|with|from|this|that|have|not|you|are|was|user|name|file|data|test|page|image|index|value|example|version|report|project|version|number|order|item|your|key|here"
 
 
+def places(secret: Column) -> Column:
+    """A pattern for the places of a secret; short ones do not count within longer words."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    whole = F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])"))
+    return F.when(F.length(secret) < 16, whole).otherwise(quoted)
+
+
 def candidates(text: Column, path: Column) -> Column:
-    """Distinct candidates of one text with their features, judged where they first occur."""
+    """Candidates of one text with their features, once for each kind of surroundings they occur in."""
     text = F.coalesce(text, F.lit(""))
+    flag = lambda c, pattern: F.when(c.rlike(pattern), 1.0).otherwise(0.0)
 
     def features(secret: Column) -> Column:
         length = F.length(secret)
         share = lambda pattern: F.regexp_count(secret, F.lit(pattern)) / length
-        at = F.instr(text, secret)
-        before = F.substr(text, F.greatest(at - CONTEXT_CHARS, F.lit(1)), F.least(at - 1, F.lit(CONTEXT_CHARS)))
-        after = F.substr(text, at + length, F.lit(CONTEXT_CHARS))
-        flag = lambda c, pattern: F.when(c.rlike(pattern), 1.0).otherwise(0.0)
-        return F.struct(
+        form = F.struct(
             secret.alias("secret"),
             length.cast("double").alias("length"),
             share(r"[0-9]").alias("digits"),
@@ -58,18 +79,38 @@ def candidates(text: Column, path: Column) -> Column:
             share(r"[0-9](?![0-9])|[A-Z](?![A-Z])|[a-z](?![a-z])").alias("changes"),
             (F.size(F.array_distinct(F.split(secret, ""))) / length).alias("variety"),
             (1 - F.length(F.regexp_replace(secret, DICTIONARY, "")) / length).alias("words"),
-            flag(before, CREDENTIAL_WORDS).alias("credential_near"),
-            flag(before, ASSIGNED).alias("assigned"),
-            flag(F.concat_ws(" ", before, after), HARMLESS_WORDS).alias("harmless_near"),
+            flag(secret, PLAIN).alias("plain"),
             flag(F.coalesce(path, F.lit("")), HARMLESS_PATHS).alias("harmless_path"),
         )
+        # The text around a place is the end of the part before it and the start of the part after it.
+        parts = F.transform(
+            F.split(text, places(secret), -1),
+            lambda part: F.struct(F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS).alias("end"), F.substring(part, 1, CONTEXT_CHARS).alias("start")),
+        )
+
+        def surroundings(parts: Column) -> Column:
+            before, after = F.slice(parts, 1, F.size(parts) - 1), F.slice(parts, 2, F.size(parts) - 1)
+            return F.array_distinct(F.zip_with(before, after, lambda a, b: around(a["end"], b["start"])))
+
+        def around(before: Column, after: Column) -> Column:
+            return F.struct(
+                flag(before, CREDENTIAL_WORDS).alias("credential_near"),
+                flag(before, ASSIGNED).alias("assigned"),
+                F.when(before.rlike(URL_USER) & after.startswith("@"), 1.0).otherwise(0.0).alias("in_url"),
+                flag(F.concat_ws(" ", before, after), HARMLESS_WORDS).alias("harmless_near"),
+            )
+
+        return let(form, lambda f: F.transform(let(parts, surroundings), lambda p: F.struct(
+            f["secret"].alias("secret"), *[(p if n in PLACE_FEATURES else f)[n].alias(n) for n in FEATURES]
+        )))
 
-    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))), features)
+    return F.flatten(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))), features))
 
 
+PLACE_FEATURES = ("credential_near", "assigned", "in_url", "harmless_near")
 FEATURES = (
     "length", "digits", "capitals", "changes", "variety", "words", "credential_near", "assigned",
-    "harmless_near", "harmless_path",
+    "in_url", "harmless_near", "plain", "harmless_path",
 )
 
 
@@ -79,6 +120,8 @@ def settled(finding: Column) -> Column:
     harmless = (finding["harmless_near"] == 1) | (finding["harmless_path"] == 1)
     return (
         F.when(secret.rlike(PROVIDER_FORMATS) & ~harmless, 1)
+        .when((finding["plain"] == 1) & (finding["in_url"] == 0), 0)
+        .when((finding["in_url"] == 1) & (finding["words"] < 0.3) & ~harmless, 1)
         .when(near & assigned & (finding["variety"] > 0.2) & (finding["words"] < 0.3) & ~harmless, 1)
         .when((finding["digits"] == 1) | (finding["words"] > 0.5) | (finding["variety"] < 0.15), 0)
         .when(harmless & ~near, 0)
@@ -93,7 +136,7 @@ def train(findings: DataFrame) -> str | None:
     """
     order = F.xxhash64("f.secret")
     chosen = [
-        findings.where(F.col("label") == k).orderBy(order, "f.secret").limit(SAMPLE_FINDINGS) for k in (0, 1)
+        findings.where(F.col("label") == k).orderBy(order, "f").limit(SAMPLE_FINDINGS) for k in (0, 1)
     ]
     sample = chosen[0].union(chosen[1]).select(F.col("label").cast("double").alias("label"), *[F.col(f"f.{n}").alias(n) for n in FEATURES])
     rows = sample.collect()
@@ -121,8 +164,8 @@ def tree_expression(lines: list[str]) -> str:
 def scan_secrets(docs: DataFrame, keep: list[str], labelled: DataFrame | None = None, text: str = "text", path: str = "source") -> DataFrame:
     """Columns ``keep`` as the struct ``row``, and the text's ``secrets``.
 
-    ``secrets`` is an array of (secret, score), each once, in the order of their first places. Null
-    and empty texts have none. ``labelled`` findings have columns ``before``, ``secret``, ``after``,
+    ``secrets`` is an array of (secret, score), each once with the score of its most telling place, in
+    the order of their first places. Without ``labelled`` findings, settled credentials score 1. Null and empty texts have none. ``labelled`` findings have columns ``before``, ``secret``, ``after``,
     ``path`` and ``label``. Where neither they nor settled findings of ``docs`` can train a forest,
     only settled credentials are reported. Repeated rows and null ids are scanned like any others.
     """
@@ -132,16 +175,21 @@ def scan_secrets(docs: DataFrame, keep: list[str], labelled: DataFrame | None =
         context = F.concat_ws("", "before", "secret", "after")
         found = labelled.select(F.explode(candidates(context, F.col("path"))).alias("f"), "secret", "label").where("f.secret = secret")
     forest = train(found.where("label is not null"))
-    score = F.expr(f"transform(found, f -> named_struct('secret', f.secret, 'score', {forest}))") if forest else F.transform(
-        "found", lambda f: F.struct(f["secret"].alias("secret"), F.coalesce(settled(f), F.lit(0)).cast("double").alias("score"))
+    sure = F.transform("found", lambda f: F.struct(f["secret"].alias("secret"), F.coalesce(settled(f), F.lit(0)).cast("double").alias("score")))
+    score = F.expr(f"transform(found, f -> named_struct('secret', f.secret, 'score', {forest}))") if forest else sure
+    if forest and labelled is None:
+        score = F.concat(score, sure)
+    best = lambda scores: F.transform(
+        F.array_distinct(F.transform(scores, lambda s: s["secret"])),
+        lambda secret: F.array_max(F.filter(scores, lambda s: s["secret"] == secret)),
     )
     return (
         docs.select(F.struct(*keep).alias("row"), candidates(F.col(text), F.col(path)).alias("found"))
-        .select("row", F.filter(score, lambda s: s["score"] >= LEAST_SCORE).alias("secrets"))
+        .select("row", let(F.filter(score, lambda s: s["score"] >= LEAST_SCORE), best).alias("secrets"))
     )
 
 
 def masked(text: Column, secrets: Column) -> Column:
     """``text`` with every occurrence of its secrets replaced by :data:`MASK`."""
     longest_first = F.reverse(F.array_sort(F.transform(secrets, lambda s: F.struct(F.length(s["secret"]), s["secret"].alias("secret")))))
-    return F.aggregate(longest_first, text, lambda t, s: F.replace(t, s["secret"], F.lit(MASK)))
+    return F.aggregate(longest_first, text, lambda t, s: F.regexp_replace(t, places(s["secret"]), F.lit(MASK)))
