@@ -112,6 +112,7 @@ def choose_terms(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np
 def fit(texts: list[str], labels: list[int], ridge: float = 2e-4) -> FactorizationMachine:
     """A model from labelled texts, by Adam on the logistic loss over all of them.
 
+    Both labels weigh the same, however many texts each has, so scores do not depend on their ratio.
     Without texts of both labels nothing tells them apart, and every text scores the same.
     """
     y = np.array(labels, float)
@@ -128,6 +129,7 @@ def fit(texts: list[str], labels: list[int], ridge: float = 2e-4) -> Factorizati
     rows, columns = model.present(hashes, text)
     x = np.zeros((len(y), len(model.terms)), np.float32)
     x[rows, columns] = 1
+    share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     vectors = np.random.default_rng(3).normal(0, 0.05, (x.shape[1], FACTORS))
     values = [v.astype(np.float32) for v in (np.zeros(1), np.zeros(x.shape[1]), vectors)]
     means, spreads = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
@@ -135,7 +137,7 @@ def fit(texts: list[str], labels: list[int], ridge: float = 2e-4) -> Factorizati
         bias, weights, vectors = values
         sums = x @ vectors
         p = _sigmoid(bias + x @ weights + ((sums**2).sum(1) - x @ (vectors**2).sum(1)) / 2)
-        error = ((p - y) / len(y)).astype(np.float32)
+        error = (share * (p - y)).astype(np.float32)
         pull = x.T @ error
         slopes = [error.sum()[None], pull + ridge * weights, x.T @ (error[:, None] * sums) - pull[:, None] * vectors + ridge * vectors]
         for k, slope in enumerate(slopes):
