@@ -23,8 +23,12 @@ class Runs(NamedTuple):
     count: np.ndarray
 
 
-def find_runs(hashes: PrefixHashes, offsets: np.ndarray, length: int, core: int) -> Runs:
-    """The runs of all texts whose bytes ``hashes`` covers; ``offsets`` says where each begins."""
+def find_runs(hashes: PrefixHashes, offsets: np.ndarray, length: int, core: int, among: np.ndarray | None = None) -> Runs:
+    """The runs of all texts whose bytes ``hashes`` covers; ``offsets`` says where each begins.
+
+    ``among`` may name the places where strings of interest start; others are left out. The same
+    works for words or other items in place of bytes.
+    """
     n = len(hashes.prefix) - 1
     width = length - core + 1
     at = np.arange(max(0, n - core + 1))
@@ -48,6 +52,8 @@ def find_runs(hashes: PrefixHashes, offsets: np.ndarray, length: int, core: int)
     sizes = np.diff(offsets)
     for text in np.flatnonzero(sizes >= length):
         inside[offsets[text] : offsets[text + 1] - length + 1] = True
+    if among is not None:
+        inside[: len(among)] &= among
     start = start[inside[: len(start)]]
     anchor = anchor[start]
     first = np.ones(len(start), bool)

@@ -79,16 +79,17 @@ def byte_codes() -> np.ndarray:
 
 
 class PrefixHashes:
-    """Polynomial hashes of all prefixes of a byte array, from which any substring's follows.
+    """Polynomial hashes of all prefixes of an array, from which any substring's follows.
 
-    Arithmetic is modulo 2**64 with an odd multiplier, which has an inverse, so the hash of
+    The array holds bytes, or 64-bit hashes of longer items such as words. Arithmetic is modulo 2**64 with an odd multiplier, which has an inverse, so the hash of
     ``data[a:b]`` is ``(prefix[b] - prefix[a]) / multiplier**a``.
     """
 
     def __init__(self, data: np.ndarray) -> None:
         powers, self.inverse = _powers(1 << max(21, int(len(data)).bit_length()))
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_codes()[data] * powers[: len(data)], out=self.prefix[1:])
+        codes = byte_codes()[data] if data.dtype == np.uint8 else data
+        np.cumsum(codes * powers[: len(data)], out=self.prefix[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the substrings from ``starts`` to ``ends``."""
@@ -115,6 +116,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def hashed_words(texts: pa.Array, in_word: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of all texts, and the number of words before each text.
+
+    The bytes are hashed a piece at a time, so the memory that a long text takes beyond its own size
+    grows with its words only.
+    """
+    data, offsets = text_bytes(texts)
+    if lower:
+        data = lower_ascii(data)
+    starts, ends, before = word_spans(data, offsets, in_word)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), PIECE_BYTES)), len(starts)))
+    hashes = np.zeros(len(starts), np.uint64)
+    for lo, hi in zip(cuts[:-1], cuts[1:]):
+        first = starts[lo]
+        hashes[lo:hi] = PrefixHashes(data[first : ends[hi - 1]]).of(starts[lo:hi] - first, ends[lo:hi] - first)
+    return hashes, before
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every ``size`` consecutive items; the order of the items matters."""
     n = max(0, len(hashes) - size + 1)

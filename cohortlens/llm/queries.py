@@ -17,9 +17,12 @@ from cohortlens.llm import (
     packing,
     personal_data,
     quality_rules,
+    ranked_search,
     repeated_text,
+    repeated_words,
     secret_scan,
     similar_sets,
+    token_alignment,
     toxicity,
     url_rules,
 )
@@ -149,3 +152,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_text.find_repeats(_table(spark, folder, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how usual their pairs are."""
+    tokenizers = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = stored(token_alignment.align_tokens(_table(spark, folder, "documents"), *tokenizers), "aligned")
+    pairs = stored(token_alignment.count_pairs(aligned), "pairs")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    return aligned.join(token_alignment.rate_links(aligned, pairs), "row").select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document in passages of 20 words that occurred earlier, and what is left."""
+    found = repeated_words.find_repeated_words(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), "kept_sha256")
