@@ -15,7 +15,6 @@ that have it linked tells which translation of a token is the usual one.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import pieces
 from cohortlens.llm.counted_joins import join_counted
+from cohortlens.llm.packing import SPLIT_PATTERN
 from cohortlens.llm.tables import stored
 
 # A space between two words: no other space before it, no white space behind it.
@@ -55,10 +55,10 @@ def group_ends(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.nda
         pointer = farther
 
 
-def overlaps(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of overlapping tokens, as the places of both."""
-    ends = np.union1d(a_end, b_end)
-    return np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distinct values of two ascending arrays, in order."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return both[np.diff(both, prepend=-1) != 0]
 
 
 class Aligner:
@@ -66,52 +66,65 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True  # special tokens' names in texts are plain text
-        self.a_size = np.zeros(self.a.get_vocab_size(), np.int64)
-        for token, number in self.a.get_vocab(with_added_tokens=False).items():
-            self.a_size[number] = len(token)  # one character stands for one byte
+        # Printable bytes stand for themselves in the file, the others for characters from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
+        vocabulary = Tokenizer.from_file(byte_file)
+        added = {t.content for t in vocabulary.get_added_tokens_decoder().values()}  # plain text in documents
+        ranks = {bytes(byte_of[c] for c in t): k for t, k in vocabulary.get_vocab().items() if t not in added}
+        self.a = Encoding("alignment", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_size = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_size[list(ranks.values())] = list(map(len, ranks))
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(k)[1:-1], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
             for k in range(self.b.get_piece_size())
         ]
         self.b_size = np.array(list(map(len, self.b_bytes)))
+        # Every id behind each of the marks that can stand before it in a list of groups.
+        self.marked = [f"{mark}{k}" for mark in ",|;" for k in range(self.n_ids)]
         self.forget()
 
+    @property
+    def n_ids(self) -> int:
+        return max(len(self.a_size), len(self.b_size))
+
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.groups: list[str | None] = []  # null: the tokens do not give the unit's bytes
+        self.groups: list[str] = []  # empty: the tokens do not give the unit's bytes
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of both kinds, groups, links
         self.links = np.zeros(0, np.int64)
 
     def learn(self, units: list[str]) -> None:
         """Tokenize and align units that begin with a space."""
-        for unit in units:
-            self.number[unit] = len(self.number)
-        a = [e.ids for e in self.a.encode_batch(units, add_special_tokens=False)]
+        self.number.update(zip(units, range(len(self.number), len(self.number) + len(units))))
+        a = list(map(self.a.encode_ordinary, units))
         b = self.b.encode([u[1:] for u in units], num_threads=1)  # adds the space itself
         data = [u.encode() for u in units]
-        for k, own in enumerate(b):
-            if b"".join([self.b_bytes[t] for t in own]) != data[k] or self.a_size[a[k]].sum() != len(data[k]):
-                a[k], b[k] = [], []
+        text_of = lambda ids: b"".join(map(self.b_bytes.__getitem__, ids))
+        if text_of(chain.from_iterable(b)) != b"".join(data):
+            for k, own in enumerate(b):
+                if text_of(own) != data[k]:
+                    a[k], b[k], data[k] = [], [], b""
         a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
         a_end, b_end = np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids])
         of_a, of_b = group_ends(a_end, b_end) if len(a_end) else (a_end, b_end)
-        x, y = overlaps(a_end, b_end)
-        ends = np.cumsum([len(d) if own else 0 for d, own in zip(data, a)])
+        links = merged(a_end, b_end)  # two tokens overlap up to where the first of them ends
+        ends = np.cumsum(list(map(len, data)))
         per_unit = lambda places: np.diff(np.searchsorted(places, ends, "right"), prepend=0)
-        group = np.unique(of_a)
-        sizes = np.column_stack([per_unit(a_end), per_unit(b_end), per_unit(group), per_unit(np.union1d(a_end, b_end))])
+        sizes = np.column_stack([per_unit(x) for x in (a_end, b_end, merged(of_a, of_a[:0]), links)])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.links = np.concatenate([self.links, (a_ids[x] << 32) | b_ids[y]])
-        cut = lambda ids, of: np.split(ids, np.flatnonzero(np.diff(of)) + 1)
-        named = [",".join(map(str, p.tolist())) + "|" + ",".join(map(str, q.tolist())) for p, q in zip(cut(a_ids, of_a), cut(b_ids, of_b))]
-        last = np.cumsum(sizes[:, 2]).tolist()
-        self.groups += [";".join(named[lo:hi]) if hi > lo else None for lo, hi in zip([0, *last[:-1]], last)]
+        pairs = (a_ids[np.searchsorted(a_end, links)] << 32) | b_ids[np.searchsorted(b_end, links)]
+        self.links = np.concatenate([self.links, pairs])
+        marks = [np.where(np.diff(of, prepend=-1) != 0, first, 0) for of, first in ((of_a, 2), (of_b, 1))]
+        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+        named = np.concatenate([marks[0] * self.n_ids + a_ids, marks[1] * self.n_ids + b_ids])[order]
+        named = list(map(self.marked.__getitem__, named.tolist()))
+        last = np.cumsum(sizes[:, 0] + sizes[:, 1]).tolist()
+        self.groups += ["".join(named[lo:hi]) for lo, hi in zip([0, *last], last)]
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text the numbers of tokens, groups and links, and its groups' ids as one string; then the
@@ -126,8 +139,8 @@ class Aligner:
         for own in units:
             at = [self.number[u] for u in own]
             groups = [self.groups[k] for k in at]
-            whole = None not in groups
-            named.append(";".join(groups) if whole else "")
+            whole = "" not in groups
+            named.append("".join(groups)[1:] if whole else "")
             numbers.append(at if whole else [])
         text = np.repeat(np.arange(len(texts)), list(map(len, numbers)))
         unit = np.fromiter(chain.from_iterable(numbers), np.int64)
