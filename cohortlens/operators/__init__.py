@@ -1,6 +1,7 @@
 """Reusable relational operators that work on any table with the named columns."""
 
-from cohortlens.operators.graph import degree, reciprocal_edges, reciprocity
+from cohortlens.operators.graph import degree, influence, reciprocal_edges, reciprocity
+from cohortlens.operators.pairs import members_together
 from cohortlens.operators.percentile import nearest_rank_percentiles
 from cohortlens.operators.ranking import rank_top, top_k
 from cohortlens.operators.rollup import stack_by_key
@@ -14,7 +15,9 @@ __all__ = [
     "degree",
     "falling_run",
     "first_match",
+    "influence",
     "lagged_period_means",
+    "members_together",
     "nearest_rank_percentiles",
     "rank_top",
     "reciprocal_edges",

@@ -1,10 +1,12 @@
-"""Degree counts and reciprocal edges of a directed edge list."""
+"""Degree counts, reciprocal edges and influence in a directed edge list."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cohortlens.sources.workspace import scratch_table
+
 
 def degree(
     edges: DataFrame, node: str, other: str, rows_name: str, distinct_name: str | None = None
@@ -101,3 +103,54 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     return expanded(df.where((n > 0) & (n <= REPEAT_CHUNK)), n).unionByName(
         expanded(chunks.repartition(*df.columns, "_chunk"), size)
     )
+
+
+def influence(edges: DataFrame, src: str, dst: str, follow: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+    """``node, influence``: how often a reader who keeps following edges arrives at each node.
+
+    The reader goes on along a random edge of the present node with probability ``follow``, and
+    otherwise, or where no edge leaves, to any node. Repeated edges count once and self-loops not at
+    all. Values add up to 1, and each is within the share ``tolerance`` of its exact value.
+
+    Influence is the sum of what arrives after 0, 1, 2... steps. Every turn adds a step. If what arrives
+    at each node is at least ``low`` and at most ``high`` times that of the step before, the same holds for all
+    later steps, so the sum of these lies between two geometric series. The turns end when both are
+    close enough for every node, mostly after 20 to 60, whatever the number of nodes.
+    """
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = scratch_table(ends.where("a != b").distinct(), "links")
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    out = links.where("b is not null").groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    nodes = scratch_table(nodes.join(out, "node", "left"), "nodes")
+    n = nodes.count()
+    start = (1 - follow) / max(1, n)
+    state = nodes.select("node", "out", F.lit(start).alias("step"), F.lit(start).alias("total"))
+    lost = state.where("out is null").agg(F.sum("step")).first()[0] or 0.0
+    while True:
+        sent = state.where("out is not null").select(F.col("node").alias("a"), (F.col("step") / F.col("out")).alias("share"))
+        arrived = links.join(sent, "a").groupBy(F.col("b").alias("node")).agg(F.sum("share").alias("arrived"))
+        step = follow * (F.coalesce("arrived", F.lit(0.0)) + lost / max(1, n))
+        state = (
+            state.join(arrived, "node", "left").select("node", "out", F.col("step").alias("before"), step.alias("step"), "total")
+            .withColumn("total", F.col("total") + F.col("step"))
+        )
+        fell = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
+        seen = Observation()
+        state = scratch_table(
+            state.observe(
+                seen, F.min(fell).alias("low"), F.max(fell).alias("high"), F.max(F.col("step") / F.col("total")).alias("share"),
+                F.sum(F.when(F.col("out").isNull(), F.col("step"))).alias("lost"),
+            ),
+            "influence",
+        )
+        low, high, share, lost = (seen.get[k] for k in ("low", "high", "share", "lost"))
+        if low is None:
+            break
+        lost = lost or 0.0
+        if high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if share * (most - least) / 2 <= tolerance:
+                state = state.withColumn("total", F.col("total") + F.col("step") * (least + most) / 2)
+                break
+    whole = state.agg(F.sum("total")).first()[0] or 1.0
+    return state.select("node", (F.col("total") / whole).alias("influence"))

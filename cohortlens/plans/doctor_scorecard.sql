@@ -6,8 +6,8 @@ WITH rev AS (
 ),
 pairs AS (
     SELECT d.doctor_name,
-           COUNT(CASE WHEN p.patient_gender = 'Male' THEN 1 END) AS male_count,
-           COUNT(CASE WHEN p.patient_gender = 'Female' THEN 1 END) AS female_count,
+           COUNT(*) FILTER (p.patient_gender = 'Male') AS male_count,
+           COUNT(*) FILTER (p.patient_gender = 'Female') AS female_count,
            SUM(p.patient_sat_score) AS score_sum,
            COUNT(p.patient_sat_score) AS score_n,
            COUNT(DISTINCT p.patient_race) AS race_diversity

@@ -18,8 +18,8 @@ from cohortlens.functions import ratio
 from cohortlens.operators import capped_increment, conditional_update, falling_run
 from cohortlens.operators import lagged_period_means, nearest_rank_percentiles, stack_by_key
 from cohortlens.operators import top_k
-from cohortlens.sources import TableSet, VersionedTable
-from cohortlens.sources.versioned import versioned_copy
+from cohortlens.sources import TableSet
+from cohortlens.sources.workspace import rewritten_table
 
 
 def top_revenue_doctors(er_doctor: DataFrame, n: int = 5) -> DataFrame:
@@ -289,6 +289,31 @@ def doctor_scorecard(er_doctor: DataFrame, er_patients: DataFrame) -> DataFrame:
     )
 
 
+def er_dashboard_totals(er_patients: DataFrame) -> DataFrame:
+    """Visits, distinct patients, mean wait and mean satisfaction at every level of a dashboard's filters.
+
+    The filters are month, department, gender and race; each may be kept or totalled over, which gives
+    16 levels. A filter totalled over is NULL with its ``all_`` flag set, so a stored NULL stays a value of
+    its own. Visits are first combined per patient, so repeat visits are expanded to the levels once.
+    """
+    filters = {"visit_month": "all_months", "department_referral": "all_departments",
+               "patient_gender": "all_genders", "patient_race": "all_races"}
+    sums = {"visits": F.count(F.lit(1)), "wait": F.sum("patient_waittime"), "waits": F.count("patient_waittime"),
+            "score": F.sum("patient_sat_score"), "scores": F.count("patient_sat_score")}
+    per_patient = (
+        er_patients.withColumn("visit_month", F.trunc("visit_date", "month"))
+        .groupBy(*filters, "patient_id").agg(*[c.alias(name) for name, c in sums.items()])
+    )
+    levels = per_patient.cube(*filters).agg(
+        *[(F.grouping(name) == 1).alias(flag) for name, flag in filters.items()],
+        F.count_distinct("patient_id").alias("patients"), *[F.sum(name).alias(name) for name in sums],
+    )
+    return levels.select(
+        *filters, *filters.values(), "visits", "patients",
+        ratio("wait", "waits", 4).alias("avg_wait_time"), ratio("score", "scores", 2).alias("avg_satisfaction"),
+    )
+
+
 def adjust_satisfaction(
     er_patients: DataFrame,
     department: str = "General Practice",
@@ -311,18 +336,6 @@ def adjust_satisfaction(
                               capped_increment(score, bonus, cap))
 
 
-def adjust_satisfaction_version(
-    store: VersionedTable, source_version: int, **params: object
-) -> int:
-    """Commit the adjusted table as a new version of ``store``, once per source version."""
-    return store.apply_once(
-        "adjust_satisfaction",
-        {**params, "library": __version__},
-        lambda df: adjust_satisfaction(df, **params),
-        base_version=source_version,
-    )
-
-
 # Runners: load the checked tables of one data set and run an analysis.
 
 def top_revenue_doctors_from(spark: SparkSession, location: str) -> DataFrame:
@@ -349,6 +362,10 @@ def department_wait_percentiles_from(spark: SparkSession, location: str) -> Data
     return department_wait_percentiles(TableSet(spark, location)["er_patients"])
 
 
+def er_dashboard_totals_from(spark: SparkSession, location: str) -> DataFrame:
+    return er_dashboard_totals(TableSet(spark, location)["er_patients"])
+
+
 def satisfaction_by_wait_band_from(spark: SparkSession, location: str) -> DataFrame:
     return satisfaction_by_wait_band(TableSet(spark, location)["er_patients"])
 
@@ -382,7 +399,14 @@ def doctor_scorecard_from(spark: SparkSession, location: str) -> DataFrame:
     return doctor_scorecard(t["er_doctor"], t["er_patients"])
 
 
+def write_adjusted_satisfaction(spark: SparkSession, location: str, **params: object) -> str:
+    """Path of the adjusted visits, written as a new table once per state of the source files."""
+    tables = TableSet(spark, location)
+    return rewritten_table(
+        spark, tables.path("er_patients"), "adjust_satisfaction", {**params, "library": __version__},
+        lambda: adjust_satisfaction(tables["er_patients"], **params),
+    )
+
+
 def adjust_satisfaction_from(spark: SparkSession, location: str) -> DataFrame:
-    """Commit the adjusted visits as a new version (at most once) and read that version."""
-    store, source_version = versioned_copy(spark, TableSet(spark, location), "er_patients")
-    return store.read(adjust_satisfaction_version(store, source_version))
+    return spark.read.parquet(write_adjusted_satisfaction(spark, location))

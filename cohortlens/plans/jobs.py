@@ -1,18 +1,17 @@
 """Batch jobs that run a family of analyses over one data set and write every result.
 
-Each result is published as a version of its own table under the job's folder (see
-:class:`~cohortlens.sources.VersionedTable`), keyed by the state of the source files. A job that stops
-part-way can simply be rerun: results already committed for that source are kept and only the
-missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) go through
-:meth:`~cohortlens.sources.VersionedTable.apply_once`, so a rerun never applies them twice.
+Each result is written to its own folder under the job's, named for the state of the source files. A
+job that stops part-way can simply be rerun: results that are complete for that source are kept and
+only the missing ones are computed. The rewrites (satisfaction bonus, engagement-type recode) read the
+source and write a new table, so a rerun never applies them twice.
 
 The social jobs compute the per-photo counts that most of their reports need once per source
 and share them across reports, so the largest tables are aggregated by photo once. The counts
 are written to the job's folder on shared storage and read back, so a lost executor or a rerun
 never recomputes them from the raw tables.
 
-Each job returns one summary row per output: ``report``, ``version``, ``location`` and the
-``row_count`` read back from what was written.
+Each job returns one summary row per output: ``report``, ``location`` and the ``row_count`` read back
+from what was written.
 """
 
 from __future__ import annotations
@@ -28,10 +27,9 @@ from pyspark.sql import functions as F
 
 from cohortlens import __version__
 from cohortlens.plans import campaigns, hospital, social
-from cohortlens.sources import TableSet, VersionedTable
-from cohortlens.sources.versioned import versioned_copy
+from cohortlens.sources import TableSet
 from cohortlens.sources.schemas import TABLE_NAMES
-from cohortlens.sources.workspace import job_folder, source_fingerprint
+from cohortlens.sources.workspace import job_folder, source_fingerprint, state_key, written_once
 
 
 class JobInputs:
@@ -39,9 +37,9 @@ class JobInputs:
 
     A shared intermediate is built on first use, once, under a lock, so reports running in
     parallel threads wait for it instead of each computing it; if every report was already
-    committed, it is never computed. It is written to ``store_root``, a folder on shared storage, as
-    a versioned table keyed by ``store_key`` and read back, which cuts its lineage: a lost executor
-    costs a re-read, not a recomputation from the raw tables, and a rerun after a stop reuses it.
+    written, it is never computed. It is written to ``store_root``, a folder on shared storage, once for
+    each ``store_key`` and read back, which cuts its lineage: a lost executor costs a re-read, not a
+    recomputation from the raw tables, and a rerun after a stop reuses it.
     """
 
     def __init__(
@@ -66,9 +64,9 @@ class JobInputs:
             return self._built[name]
 
     def _materialise(self, name: str) -> DataFrame:
-        build = self._builders[name]
-        store = VersionedTable(self.tables.spark, f"{self._store_root}/{name}")
-        return store.read(store.publish_once(name, self._store_key, lambda: build(self.tables)))
+        spark, build = self.tables.spark, self._builders[name]
+        folder = f"{self._store_root}/{name}-{state_key(**self._store_key)}"
+        return spark.read.parquet(written_once(spark, folder, lambda: build(self.tables)))
 
 
 Report = Callable[[JobInputs], DataFrame]
@@ -184,41 +182,32 @@ TIME_DEPENDENT = frozenset({"inactive_users"})
 def publish_reports(
     spark: SparkSession, tables: JobInputs, reports: Mapping[str, Report], out_root: str,
     source_key: str, concurrent_reports: int = 8,
-) -> list[tuple[str, VersionedTable, int]]:
-    """Write every report not yet committed for ``source_key``; returns (name, store, version).
+) -> dict[str, str]:
+    """Write every report not complete yet for ``source_key``; returns the location of each.
 
     Reports are independent, so up to ``concurrent_reports`` of them are submitted at once from
     driver threads; the scheduler interleaves their stages, which keeps executors busy while one
     report waits on a small final stage.
     """
 
-    def publish(item: tuple[str, Report]) -> tuple[str, VersionedTable, int]:
+    def publish(item: tuple[str, Report]) -> str:
         name, build = item
-        store = VersionedTable(spark, f"{out_root}/{name}")
         key = {"source": source_key, "library": __version__}
         if name in TIME_DEPENDENT:
-            key["as_of"] = str(tables.as_of)
-        version = store.publish_once(name, key, lambda: build(tables))
-        return name, store, version
+            key["as_of"] = tables.as_of
+        return written_once(spark, f"{out_root}/{name}-{state_key(**key)}", lambda: build(tables))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
-        return list(pool.map(publish, reports.items()))
+        return dict(zip(reports, pool.map(publish, reports.items())))
 
 
-def summarize(spark: SparkSession, outputs: list[tuple[str, VersionedTable, int]]) -> DataFrame:
-    """One row per output with the row count read back from its committed files."""
-    rows = []
-    for name, store, version in outputs:
-        location = store.record(version)["location"]
-        rows.append(
-            store.read(version).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report"),
-                F.lit(version).cast("bigint").alias("version"),
-                F.lit(location).alias("location"),
-                F.col("row_count").cast("bigint"),
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+def summarize(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """One row per output with the row count read back from its files."""
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(location).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name).alias("report"), F.lit(location).alias("location"), "row_count")
+        for name, location in locations.items()
+    ])
 
 
 def _photo_counts(tables: TableSet) -> DataFrame:
@@ -226,7 +215,7 @@ def _photo_counts(tables: TableSet) -> DataFrame:
 
 
 def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Report],
-         rewrites: Mapping[str, tuple[str, Callable[[VersionedTable, int], int]]],
+         rewrites: Mapping[str, Callable[[SparkSession, str], str]],
          share_photo_counts: bool = False, as_of: dt.datetime | None = None) -> DataFrame:
     tables = TableSet(spark, location)
     out_root = job_folder(spark, kind, location)
@@ -237,16 +226,15 @@ def _run(spark: SparkSession, location: str, kind: str, reports: Mapping[str, Re
         store_key={"source": source, "library": __version__}, as_of=as_of,
     )
     outputs = publish_reports(spark, inputs, reports, out_root, source)
-    for report, (table, rewrite) in rewrites.items():
-        store, source_version = versioned_copy(spark, tables, table)
-        outputs.append((report, store, rewrite(store, source_version)))
+    for name, rewrite in rewrites.items():
+        outputs[name] = rewrite(spark, location)
     return summarize(spark, outputs)
 
 
 def hospital_reports_job(spark: SparkSession, location: str) -> DataFrame:
     """The six hospital reports plus the satisfaction rewrite of ``er_patients``."""
     return _run(spark, location, "jobs/hospital", HOSPITAL_REPORTS, {
-        "adjust_satisfaction": ("er_patients", hospital.adjust_satisfaction_version),
+        "adjust_satisfaction": hospital.write_adjusted_satisfaction,
     })
 
 
@@ -266,7 +254,7 @@ def social_subjective_reports_job(
     """
     as_of = as_of or dt.datetime.combine(dt.date.today(), dt.time())
     return _run(spark, location, "jobs/social_subjective", SOCIAL_SUBJECTIVE_REPORTS, {
-        "rename_engagement_type": ("user_interactions", social.rename_engagement_type_version),
+        "rename_engagement_type": social.write_renamed_engagement_type,
     }, share_photo_counts=True, as_of=as_of)
 
 

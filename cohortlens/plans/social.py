@@ -22,6 +22,8 @@ from cohortlens.functions import EPOCH, hour_of_day, lookback_start, ratio, to_t
 from cohortlens.operators import (
     degree,
     first_match,
+    influence,
+    members_together,
     rank_top,
     reciprocal_edges,
     reciprocity,
@@ -29,9 +31,9 @@ from cohortlens.operators import (
     stack_by_key,
     top_k,
 )
-from cohortlens.sources import TableSet, VersionedTable
+from cohortlens.sources import TableSet
 from cohortlens.sources.layout import at_or_after, at_or_before
-from cohortlens.sources.versioned import versioned_copy
+from cohortlens.sources.workspace import rewritten_table
 
 
 
@@ -254,9 +256,9 @@ def user_distinct_totals(
     level = _photo_level(photos, _counts(counts, ["like_count"],
                                          lambda: photo_counts(likes=likes)))
     owned_tags = (
-        photo_tags.select("photo_id", "tag_id").distinct()
+        photo_tags.groupBy("photo_id").agg(F.collect_set("tag_id").alias("tags"))
         .join(photos.select(F.col("id").alias("photo_id"), "user_id"), "photo_id")
-        .select("user_id", "tag_id")
+        .select("user_id", F.explode("tags").alias("tag_id"))
         .distinct()
     )
     stacked = stack_by_key("user_id", [
@@ -931,6 +933,31 @@ def engagement_type_mix(user_interactions: DataFrame) -> DataFrame:
     )
 
 
+def account_influence(follows: DataFrame) -> DataFrame:
+    """Influence of every account in the follow network; all values add up to 1.
+
+    A follow weighs more if the follower is influential, and less if that account follows many others.
+    """
+    return influence(follows, "follower_id", "followee_id").select(F.col("node").alias("user_id"), "influence")
+
+
+def hashtag_pairs(tags: DataFrame, photo_tags: DataFrame) -> DataFrame:
+    """Hashtags used on one photo: how many photos, which share of each tag's, and how much more often
+    than by chance (``lift``). Tags missing from ``tags`` are left out."""
+    used = photo_tags.select("photo_id", "tag_id").distinct()
+    used = used.join(tags.select(F.col("id").alias("tag_id")), "tag_id", "left_semi")
+    per_tag = used.groupBy("tag_id").agg(F.count(F.lit(1)).alias("photos"))
+    of = lambda side: per_tag.select(F.col("tag_id").alias(f"tag_{side}"), F.col("photos").cast("double").alias(f"photos_{side}"))
+    photos = used.agg(F.count_distinct("photo_id")).scalar()
+    both = members_together(used, "photo_id", "tag_id").select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), F.col("groups").alias("photos_both"))
+    return both.join(of("a"), "tag_a").join(of("b"), "tag_b").select(
+        "tag_a", "tag_b", "photos_both",
+        (F.col("photos_both") / F.col("photos_a")).alias("share_of_a"),
+        (F.col("photos_both") / F.col("photos_b")).alias("share_of_b"),
+        (F.col("photos_both") * photos / (F.col("photos_a") * F.col("photos_b"))).alias("lift"),
+    )
+
+
 # Engagement-type rewrite
 
 
@@ -941,17 +968,6 @@ def rename_engagement_type(
     return recode(user_interactions, "engagement_type", old, new)
 
 
-def rename_engagement_type_version(
-    store: VersionedTable, source_version: int, old: str = "Like", new: str = "Heart"
-) -> int:
-    """Commit the recoded table as a new version of ``store``, once per source version."""
-    params = {"old": old, "new": new, "library": __version__}
-    return store.apply_once(
-        "rename_engagement_type", params,
-        lambda df: rename_engagement_type(df, old, new), base_version=source_version,
-    )
-
-
 # Runners: load the checked tables of one data set and run an analysis.
 
 def _t(spark: SparkSession, location: str) -> TableSet:
@@ -1104,6 +1120,15 @@ def following_counts_from(spark: SparkSession, location: str) -> DataFrame:
     return following_counts(_t(spark, location)["follows"])
 
 
+def account_influence_from(spark: SparkSession, location: str) -> DataFrame:
+    return account_influence(_t(spark, location)["follows"])
+
+
+def hashtag_pairs_from(spark: SparkSession, location: str) -> DataFrame:
+    t = _t(spark, location)
+    return hashtag_pairs(t["tags"], t["photo_tags"])
+
+
 def follow_back_rates_from(spark: SparkSession, location: str) -> DataFrame:
     return follow_back_rates(_t(spark, location)["follows"])
 
@@ -1149,7 +1174,14 @@ def top_tags_by_avg_likes_from(spark: SparkSession, location: str) -> DataFrame:
     return top_tags_by_avg_likes(t["photo_tags"], t["tags"], t["photos"], t["likes"])
 
 
+def write_renamed_engagement_type(spark: SparkSession, location: str, **params: str) -> str:
+    """Path of the recoded interactions, written as a new table once per state of the source files."""
+    tables = _t(spark, location)
+    return rewritten_table(
+        spark, tables.path("user_interactions"), "rename_engagement_type", {**params, "library": __version__},
+        lambda: rename_engagement_type(tables["user_interactions"], **params),
+    )
+
+
 def rename_engagement_type_from(spark: SparkSession, location: str) -> DataFrame:
-    """Commit the recoded interactions as a new version (at most once) and read that version."""
-    store, source_version = versioned_copy(spark, _t(spark, location), "user_interactions")
-    return store.read(rename_engagement_type_version(store, source_version))
+    return spark.read.parquet(write_renamed_engagement_type(spark, location))

@@ -1,11 +1,10 @@
-"""Reading the named table set, checking declared schemas, and writing versioned tables."""
+"""Reading the named table set and checking declared schemas."""
 
 from importlib import resources
 
 from cohortlens.sources.layout import write_event_table
 from cohortlens.sources.schemas import TABLE_COLUMNS, TABLE_NAMES, SchemaMismatch
 from cohortlens.sources.tables import TableSet, load_table_set, table_sizes
-from cohortlens.sources.versioned import VersionedTable
 from cohortlens.sources.workspace import work_dir
 
 def reference_sql(name: str) -> str:
@@ -18,7 +17,6 @@ __all__ = [
     "TABLE_NAMES",
     "SchemaMismatch",
     "TableSet",
-    "VersionedTable",
     "load_table_set",
     "table_sizes",
     "work_dir",

@@ -4,10 +4,12 @@ from importlib import resources
 
 from cohortlens.streaming.changelog import ChangelogTable
 from cohortlens.streaming.engagement import (
+    current_likes,
     daily_engagement_counts,
     hourly_engagement_counts,
     named_hourly_engagement,
     photo_engagement_stream,
+    start_current_likes,
     start_daily_engagement,
     start_hourly_engagement,
     start_photo_engagement_counts,
@@ -21,10 +23,12 @@ def reference_sql(name: str) -> str:
 
 __all__ = [
     "ChangelogTable",
+    "current_likes",
     "daily_engagement_counts",
     "hourly_engagement_counts",
     "named_hourly_engagement",
     "photo_engagement_stream",
+    "start_current_likes",
     "start_daily_engagement",
     "start_hourly_engagement",
     "start_photo_engagement_counts",

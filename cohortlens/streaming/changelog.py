@@ -3,17 +3,12 @@
 Each micro-batch emits the new absolute value of every key it changed. The batch is appended,
 partitioned by its batch id, and the current table is, per key, the row from the highest batch
 id. A batch replayed after a failure re-emits the same absolute values, so appending it twice
-changes nothing: the sink is idempotent without overwriting or deleting any file, and readers
-never see a half-applied batch because each append is one committed Spark write.
-
-A long-running stream accumulates batches; :meth:`ChangelogTable.compact` commits a snapshot of
-the current table, after which reads combine that snapshot with only the later batches (pruned
-by partition), so read cost follows the number of keys rather than the age of the stream.
+changes nothing, and readers never see a half-applied batch because each append is one committed
+Spark write.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -21,27 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.sources.versioned import VersionedTable
-
 BATCH_COLUMN = "changelog_batch"
 
 
-def _missing(exc: AnalysisException) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
 class ChangelogTable:
+    """The rows that a stream has updated so far, in ``root``, and the current row of each key."""
+
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.changes_path = f"{root.rstrip('/')}/changes"
         self.keys = list(keys)
         self.schema = schema
-        self.snapshots = VersionedTable(spark, f"{self.root}/snapshots")
-
-    @property
-    def changes_path(self) -> str:
-        return f"{self.root}/changes"
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Append one micro-batch of updated rows (use as a ``foreachBatch`` function)."""
@@ -49,54 +34,14 @@ class ChangelogTable:
             "append"
         ).partitionBy(BATCH_COLUMN).parquet(self.changes_path)
 
-    def _changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.changes_path)
-        except AnalysisException as exc:
-            if _missing(exc):
-                return None
-            raise
-
-    def _latest_rows(self) -> DataFrame:
-        """Candidate rows with their batch id: the last snapshot plus every later batch."""
-        changes = self._changes()
-        snapshot_version = self.snapshots.current_version()
-        if snapshot_version is None:
-            if changes is None:  # no input has arrived yet
-                return self.spark.createDataFrame([], self.schema).withColumn(BATCH_COLUMN, F.lit(0).cast("bigint"))
-            return changes
-        upto = json.loads(self.snapshots.record(snapshot_version)["params"])["upto"]
-        base = self.snapshots.read(snapshot_version).withColumn(
-            BATCH_COLUMN, F.lit(upto).cast("bigint")
-        )
-        if changes is None:
-            return base
-        return base.unionByName(changes.where(F.col(BATCH_COLUMN) > upto))
-
-    def _latest_per_key(self, rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in self.keys and c != BATCH_COLUMN]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
     def read(self) -> DataFrame:
         """The current table: the latest row per key (one shuffle by key)."""
-        return self._latest_per_key(self._latest_rows())
-
-    def read_upto(self, upto: int) -> DataFrame:
-        """The table as of batch ``upto``."""
-        return self._latest_per_key(self._latest_rows().where(F.col(BATCH_COLUMN) <= upto))
-
-    def compact(self) -> int:
-        """Commit the current table as a snapshot; returns the last batch id it covers.
-
-        Safe while the stream runs: batches committed after the snapshot's cut are read from the
-        change log as usual.
-        """
-        changes = self._changes()
-        if changes is None:
-            raise LookupError(f"{self.root} has no committed batch yet")
-        upto = int(changes.agg(F.max(BATCH_COLUMN)).first()[0])
-        self.snapshots.publish_once("snapshot", {"upto": upto}, lambda: self.read_upto(upto))
-        return upto
+        try:
+            changes = self.spark.read.parquet(self.changes_path)
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self.spark.createDataFrame([], self.schema)  # no input has arrived yet
+        values = [c for c in self.schema.names if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+        return latest.select(*[F.col(f"_v.{c}").alias(c) if c in values else c for c in self.schema.names])

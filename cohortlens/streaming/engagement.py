@@ -120,6 +120,33 @@ def start_daily_engagement(
     return query, table
 
 
+def current_likes(likes: DataFrame) -> DataFrame:
+    """One row per user and photo: first and last time of the like, and its rows with all repeats.
+
+    Earliest, latest and count do not depend on the order of arrival, so late and repeated rows are
+    like any others. A like without user is one of an unknown user; rows without time only count.
+    """
+    return likes.groupBy("user_id", "photo_id").agg(
+        F.min("created_at").alias("first_liked_at"), F.max("created_at").alias("last_liked_at"),
+        F.count(F.lit(1)).alias("like_rows"),
+    )
+
+
+def start_current_likes(
+    spark: SparkSession,
+    likes_path: str,
+    root: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, ChangelogTable]:
+    """Start the stream of current likes; results go to a changelog table under ``root``."""
+    likes = current_likes(read_stream(spark, likes_path, "likes", max_files_per_trigger))
+    table = ChangelogTable(spark, f"{root}/result", ["user_id", "photo_id"], likes.schema)
+    writer = likes.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    query = _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), trigger).start()
+    return query, table
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -214,3 +241,13 @@ def streaming_daily_engagement_from(spark: SparkSession, location: str) -> DataF
     )
     query.awaitTermination()
     return table.read().select("day", "likes", "comments")
+
+
+def streaming_current_likes_from(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a data set's likes through the current likes and read the result."""
+    root = job_folder(spark, f"streams/current_likes-{__version__}", location)
+    query, table = start_current_likes(
+        spark, as_stream_glob(TableSet(spark, location).path("likes")), root, max_files_per_trigger=FILES_PER_BATCH
+    )
+    query.awaitTermination()
+    return table.read()

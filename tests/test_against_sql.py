@@ -10,7 +10,7 @@ from importlib import resources
 
 import pytest
 
-from cohortlens.plans import campaigns, hospital, reference_sql, social
+from cohortlens.plans import campaigns, data_quality, hospital, reference_sql, social
 from cohortlens.sources import load_table_set
 from helpers import assert_same, duck
 
@@ -27,6 +27,8 @@ NAMES = sorted(
 def runner(name: str):
     if name == "load_table_set":
         return load_table_set
+    if name == "dangling_references":
+        return data_quality.dangling_references_job
     for module in (hospital, social, campaigns):
         fn = getattr(module, f"{name}_from", None)
         if fn is not None:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import hospital, jobs, social
-from cohortlens.sources import SchemaMismatch, TableSet, VersionedTable
+from cohortlens.sources import SchemaMismatch, TableSet
 from cohortlens.sources.schemas import TABLE_NAMES
 
 
@@ -61,13 +61,6 @@ def test_unrelated_event_date_column_changes_nothing(spark, odd_dir):
     assert sorted(social.inactive_users(*loaded, as_of=as_of).collect()) == sorted(social.inactive_users(*tables, as_of=as_of).collect())
 
 
-def test_writers_never_share_a_version(spark, tmp_path):
-    first, second = (VersionedTable(spark, str(tmp_path / "t")) for _ in range(2))
-    assert first.log() == second.log() == []
-    assert {first.commit(spark.range(2), "a", {}, None), second.commit(spark.range(3), "b", {}, None)} == {0, 1}
-    assert [VersionedTable(spark, first.root).read(v).count() for v in (0, 1)] == [2, 3]
-
-
 def test_counts_beyond_bigint(spark):
     big = 4_000_000_000
     counts = spark.createDataFrame(

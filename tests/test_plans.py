@@ -114,3 +114,9 @@ def test_event_rows_are_combined_before_every_shuffle(spark, sf0001, no_broadcas
     # tables only after they are aggregated, so a hot key never ships its raw rows to one task.
     plan = run(spark, sf0001)._jdf.queryExecution().executedPlan()
     assert _raw_shuffles(plan) == [], name
+
+
+def test_tags_of_a_photo_reach_its_owner_without_another_shuffle(spark, sf0001, no_broadcast):
+    # Tags are shuffled by photo once, for their distinct sets and the join alike, then by (owner, tag).
+    plan = _plan(social.user_distinct_totals_from(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(") == 7

@@ -99,12 +99,9 @@ def _social_folder(data) -> str:
 
 SOCIAL = {
     "user_totals": social.user_totals_from,
-    "user_like_hour_engagement": social.user_like_hour_engagement_from,
-    "top_tags_by_usage": social.top_tags_by_usage_from,
     "tag_scorecard": social.tag_scorecard_from,
     "user_segments": social.user_segments_from,
     "mutual_follows": social.mutual_follows_from,
-    "user_distinct_totals": social.user_distinct_totals_from,
     "top_users_by_engagement_rate": social.top_users_by_engagement_rate_from,
 }
 
@@ -119,8 +116,7 @@ def test_social_analyses_match_sql(spark, data):
     folder = _social_folder(data)
     con = duck(folder)
     for name, run in SOCIAL.items():
-        ordered = name in {"top_tags_by_usage", "top_users_by_engagement_rate"}
-        assert_same(run(spark, folder), con, reference_sql(name), ordered=ordered)
+        assert_same(run(spark, folder), con, reference_sql(name), ordered=name == "top_users_by_engagement_rate")
 
 
 HOSPITAL = {

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cohortlens.plans import social
 from cohortlens.streaming import (
+    ChangelogTable,
+    current_likes,
     daily_engagement_counts,
     named_hourly_engagement,
+    start_current_likes,
     start_daily_engagement,
     start_hourly_engagement,
     start_photo_engagement_counts,
@@ -91,29 +95,33 @@ def test_photo_counts_stream_matches_batch(spark, sf0001, scratch_dir):
     assert sorted(rows_of(table.read().select(*counts.columns))) == sorted(rows_of(counts))
 
 
-def test_compaction_keeps_the_table_and_prunes_old_batches(spark, odd_dir, scratch_dir):
-    work = scratch_dir / "stream_compact"
-    likes_dir, likes_parts = _staged(odd_dir, work, "likes", 4, 2)
-    comments_dir, comments_parts = _staged(odd_dir, work, "comments", 4, 2)
-    root = str(work / "job")
-    query, table = start_photo_engagement_counts(spark, str(likes_dir), str(comments_dir), root,
-                                                 max_files_per_trigger=1)
-    query.awaitTermination()
-    before = sorted(rows_of(table.read()))
-    upto = table.compact()
-    assert sorted(rows_of(table.read())) == before
-    _release(likes_dir, likes_parts[2:])
-    _release(comments_dir, comments_parts[2:])
-    query, table = start_photo_engagement_counts(spark, str(likes_dir), str(comments_dir), root,
-                                                 max_files_per_trigger=1)
-    query.awaitTermination()
-    plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert "(changelog_batch#" in plan and f"> {upto})" in plan
-    counts = social.photo_counts(
-        likes=spark.read.parquet(f"{odd_dir}/likes.parquet"),
-        comments=spark.read.parquet(f"{odd_dir}/comments.parquet"),
-    ).select("photo_id", "like_count", "comment_count")
-    assert sorted(rows_of(table.read().select(*counts.columns))) == sorted(rows_of(counts))
+def test_current_likes_do_not_depend_on_the_order_of_arrival(spark, odd_dir, scratch_dir):
+    expected = None
+    for order in (1, -1):
+        work = scratch_dir / f"stream_current_likes{order}"
+        pieces = _split(f"{odd_dir}/likes.parquet", work / "all", 4)[::order]
+        live = work / "likes"
+        live.mkdir()
+        for k, piece in enumerate(pieces):  # every file arrives while the stream is stopped
+            (live / f"{k}.parquet").write_bytes(piece.read_bytes())
+            query, table = start_current_likes(spark, str(live), str(work / "job"))
+            query.awaitTermination()
+        rows = sorted(rows_of(table.read()), key=repr)
+        assert rows == (expected or rows)
+        expected = rows
+    likes = spark.read.parquet(f"{odd_dir}/likes.parquet")
+    assert expected == sorted(rows_of(current_likes(likes)), key=repr)
+    assert sum(r[4] for r in expected) == likes.count()
+
+
+def test_replayed_batches_and_missing_input_change_nothing(spark, scratch_dir):
+    counts = spark.createDataFrame([(1, 5), (2, 6)], "photo_id long, like_count long")
+    table = ChangelogTable(spark, str(scratch_dir / "replayed"), ["photo_id"], counts.schema)
+    assert table.read().columns == counts.columns and table.read().isEmpty()
+    for batch, rows in enumerate([counts, counts.where("photo_id = 1").withColumn("like_count", F.lit(9).cast("long"))]):
+        table.write_batch(rows, batch)
+        table.write_batch(rows, batch)
+    assert sorted(rows_of(table.read())) == [(1, 9), (2, 6)]
 
 
 def test_daily_engagement_stream_counts_late_rows_after_a_restart(spark, sf0001, scratch_dir):
