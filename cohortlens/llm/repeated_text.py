@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.anchors import find_runs
+from cohortlens.llm.anchors import Runs, find_runs
 from cohortlens.llm.arrays import PrefixHashes, pieces, text_bytes
 from cohortlens.llm.shared_keys import key_filter, may_contain
 from cohortlens.llm.suffixes import repeated_classes
@@ -34,6 +34,7 @@ from cohortlens.llm.tables import stored
 LENGTH = 400
 CORE_SHARE = 0.875
 SORTED_AT_ONCE = 1_024
+SCANNED_AT_ONCE = 1 << 20
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,16 +77,29 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
     return _removed(rows.join(spans, ["key", "n_bytes"], "left").select("id", "n_bytes", "sha256", "packed", "found"), length)
 
 
+def scan_runs(data: np.ndarray, offsets: np.ndarray, length: int, core: int) -> tuple[Runs, np.ndarray]:
+    """The runs of all texts and a hash of each run's bytes, found in windows of a bounded size.
+
+    A run that crosses the border of a window is cut there. That makes two runs of it, which other
+    steps treat like any others.
+    """
+    found = []
+    for lo in range(0, max(1, len(data)), SCANNED_AT_ONCE):
+        part = data[lo : lo + SCANNED_AT_ONCE + length - 1]
+        hashes = PrefixHashes(part)
+        runs = find_runs(hashes, np.clip(offsets - lo, 0, len(part)), length, core)
+        found.append((runs.core, runs.start + lo, runs.count, hashes.of(runs.start, runs.start + runs.count - 1 + length)))
+    *runs, content = map(np.concatenate, zip(*found))
+    return Runs(*runs), content
+
+
 def _anchors(docs: DataFrame, length: int, core: int) -> DataFrame:
     """Anchors that occur twice or more, and whether the text around them is always the same."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                data, offsets = text_bytes(piece.column("text"))
-                hashes = PrefixHashes(data)
-                runs = find_runs(hashes, offsets, length, core)
-                content = hashes.of(runs.start, runs.start + runs.count - 1 + length)
+                runs, content = scan_runs(*text_bytes(piece.column("text")), length, core)
                 yield pa.RecordBatch.from_arrays([pa.array(runs.core.view(np.int64)), pa.array(content.view(np.int64))], ["core", "content"])
 
     return (
@@ -105,19 +119,17 @@ def _texts(docs: DataFrame, anchors: DataFrame, length: int, core: int) -> DataF
         for batch in batches:
             for piece in pieces(batch):
                 data, offsets = text_bytes(piece.column("text"))
-                hashes = PrefixHashes(data)
-                runs = find_runs(hashes, offsets, length, core)
+                runs, content = scan_runs(data, offsets, length, core)
                 at = np.flatnonzero(may_contain(shared.value, runs.core))
                 start, count = runs.start[at], runs.count[at]
                 text = np.searchsorted(offsets, start, "right") - 1
                 ends = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
-                content = hashes.of(start, start + count - 1 + length)
-                fields = [pa.array(runs.core[at].view(np.int64)), pa.array(content.view(np.int64)), pa.array(start - offsets[text]), pa.array(count.astype(np.int32))]
+                fields = [pa.array(runs.core[at].view(np.int64)), pa.array(content[at].view(np.int64)), pa.array(start - offsets[text]), pa.array(count.astype(np.int32))]
                 own = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
                 has = np.diff(ends) > 0
                 yield pa.RecordBatch.from_arrays(
                     [
-                        piece.column("id"), pa.array(hashes.of(offsets[:-1], offsets[1:]).view(np.int64)), pa.array(np.diff(offsets)),
+                        piece.column("id"), pa.array(np.array([xxhash.xxh3_64_intdigest(t) for t in own], np.uint64).view(np.int64)), pa.array(np.diff(offsets)),
                         pa.array([None if h else hashlib.sha256(t).hexdigest() for t, h in zip(own, has)], pa.string()),
                         pa.array([pack(t) if h else None for t, h in zip(own, has)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, fields=list(run))),
@@ -204,10 +216,12 @@ def _removed(rows: DataFrame, length: int) -> DataFrame:
         return begin, end, np.concatenate([[0], np.cumsum(n)])[edges]
 
     def remove(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[list[dict], bytes]:
-        edge = np.bincount(begin, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)
-        gone = np.cumsum(edge)[:-1] > 0
-        cuts = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-        return [{"start": int(a), "end": int(b)} for a, b in zip(cuts[::2], cuts[1::2])], text[~gone].tobytes()
+        order = np.argsort(begin, kind="stable")
+        begin, end = begin[order], np.maximum.accumulate(end[order])
+        first = np.flatnonzero(begin > np.concatenate([[-1], end[:-1]]))
+        starts, ends = begin[first].tolist(), end[np.append(first[1:], len(end)) - 1].tolist() if len(first) else []
+        kept = b"".join(text[a:b].tobytes() for a, b in zip([0, *ends], [*starts, len(text)]))
+        return [{"start": a, "end": b} for a, b in zip(starts, ends)], kept
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
