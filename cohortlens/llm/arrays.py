@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 SPACES = b"\t\n\x0b\x0c\r "
 

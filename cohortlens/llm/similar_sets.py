@@ -3,8 +3,8 @@
 Two sets that link differ in few elements. If all possible shingles are split by a hash into one
 segment more than that, a linked pair has the same subset in at least one segment. Each set is
 therefore indexed by the hashes of its segments' subsets, and only sets that share one are compared.
-How many differences are possible depends on the sizes, so sets are segmented by size band, and sets
-near a border in both bands. Some segments may instead be twice as wide and also indexed with each
+How many differences are possible depends on the sizes, so sets are segmented by size band, and also in
+the bands of all smaller sets that they may link with. Some segments may instead be twice as wide and also indexed with each
 one element left out, which tolerates a difference; :func:`allocate` uses them where they cost less.
 A segment can also be empty. Very many sets would share that, so it is no entry. Small sets with an
 empty segment have their others indexed with each one element left out instead. Larger ones need not:
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import (
+    PIECE_BYTES,
     SPACES,
     PrefixHashes,
     lower_ascii,
@@ -132,8 +133,10 @@ def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
     text = (sets >> TOKEN_BITS).astype(np.int64)
     tokens = mix(sets << (np.uint64(64) - TOKEN_BITS))
     found, owner, indexed = [], [], []
-    for band in (own_band, own_band - 1):
-        member = (sizes > 0) & (band >= 0) & (sizes <= most[band])
+    in_band = lambda band: (sizes > 0) & (band >= 0) & (sizes <= most[band])
+    lower = takewhile(lambda band: in_band(band).any(), (own_band - k for k in count(1)))
+    for band in (own_band, *lower):
+        member = in_band(band)
         segments = np.where(member, plain[band] + wide[band], 0)
         base = np.cumsum(segments) - segments
         use = member[text]
@@ -201,17 +204,13 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for piece in _small_pieces(batch):
                 sets, sizes = shingle_sets(piece.column("text"), words)
-                keys, owner, _ = index_entries(sets, sizes, percent)
-                prints = fingerprints(sets, len(sizes))[owner]
+                keys = index_entries(sets, sizes, percent)[0]
                 for at in range(0, len(keys), 100_000):
-                    part = slice(at, at + 100_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(prints[part].view(np.int64))], ["entry", "print"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[at : at + 100_000].view(np.int64) >> 16)], ["entry"])
 
-    shared = (
-        docs.select("text").mapInArrow(entries, "entry bigint, print bigint")
-        .groupBy("entry").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b")
-    )
-    shared_entries = key_filter(shared, "entry")
+    # For the filter 48 bits of an entry will do; they leave less to shuffle.
+    shared = docs.select("text").mapInArrow(entries, "entry bigint").groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared_entries = key_filter(stored(shared.select("entry"), "shared-entries"), "entry")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
@@ -219,7 +218,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for piece in _small_pieces(batch):
                 sets, sizes = shingle_sets(piece.column("text"), words)
                 keys, owner, segments = index_entries(sets, sizes, percent)
-                seen = may_contain(shared_entries.value, keys)
+                seen = may_contain(shared_entries.value, (keys.view(np.int64) >> 16).view(np.uint64))
                 keys, owner = keys[seen], owner[seen]
                 order = np.argsort(owner, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))]).astype(np.int32)
@@ -227,22 +226,22 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 texts = [pack((t.as_py() or "").encode()) if h else None for t, h in zip(piece.column("text"), has)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        piece.column("id"), pa.array(sizes), pa.array(fingerprints(sets, len(sizes)).view(np.int64)),
+                        piece.column("row"), piece.column("id"), pa.array(sizes), pa.array(fingerprints(sets, len(sizes)).view(np.int64)),
                         pa.array(segments), sketches(sets, len(sizes)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64))), pa.array(texts, pa.binary()),
                     ],
-                    ["id", "n", "print", "segments", "sketch", "entries", "packed"],
+                    ["row", "id", "n", "print", "segments", "sketch", "entries", "packed"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
     sketch = ",".join(f"{part}:bigint" for part in SKETCH)
-    return docs.select("id", "text").mapInArrow(
-        mark, f"id {kind}, n bigint, print bigint, segments bigint, sketch struct<{sketch}>, entries array<bigint>, packed binary"
+    return docs.select(F.monotonically_increasing_id().alias("row"), "id", "text").mapInArrow(
+        mark, f"row bigint, id {kind}, n bigint, print bigint, segments bigint, sketch struct<{sketch}>, entries array<bigint>, packed binary"
     )
 
 
-def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """``pairs`` (``id, hub``) with a boolean ``linked``, judged on the texts of both."""
+def compare(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``pairs`` (``id, hub``) of ``nodes`` with a boolean ``linked``, judged on their texts in ``rows``."""
     kind = nodes.schema["id"].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +253,7 @@ def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Dat
             for row in range(batch.num_rows):
                 texts.append(tuple(unpack(batch.column(c)[row].as_py()).decode() for c in ("a", "b")))
                 size += len(texts[-1][0]) + len(texts[-1][1])
-                if size > 4 << 20 or len(texts) == TEXTS or row + 1 == batch.num_rows:
+                if size > PIECE_BYTES or len(texts) == TEXTS or row + 1 == batch.num_rows:
                     linked = linked_pairs(pa.array([t[0] for t in texts]), pa.array([t[1] for t in texts]), words, percent)
                     own = batch.slice(first, len(texts))
                     yield pa.RecordBatch.from_arrays([own.column("id"), own.column("hub"), pa.array(linked)], ["id", "hub", "linked"])
@@ -262,9 +261,10 @@ def compare(pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> Dat
 
     # Sending a bounded number of pairs to the texts spares shuffling all texts for the few that matter.
     few = F.broadcast if pairs.count() <= BROADCAST_PAIRS else lambda df: df
-    members = nodes.select("id", F.col("packed").alias("a")).join(few(pairs), "id")
-    hubs = nodes.select(F.col("id").alias("hub"), F.col("packed").alias("b"))
-    both = members.join(hubs.join(few(pairs.select("hub").distinct()), "hub", "left_semi"), "hub")
+    own = nodes.select("id", "row")
+    members = rows.select("row", F.col("packed").alias("a")).join(few(pairs.join(own, "id")), "row").drop("row")
+    hubs = pairs.select(F.col("hub").alias("id")).distinct().join(own, "id").select(F.col("id").alias("hub"), "row")
+    both = members.join(rows.select("row", F.col("packed").alias("b")).join(few(hubs), "row").drop("row"), "hub")
     return both.select("id", "hub", "a", "b").mapInArrow(judge, f"id {kind}, hub {kind}, linked boolean")
 
 
@@ -279,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     rows = stored(describe(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), words, percent), "sets")
     nodes = stored(
         rows.where("id is not null and size(entries) > 0").groupBy("n", "print")
-        .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("segments", "sketch", "entries", "packed")]),
+        .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("row", "segments", "sketch", "entries")]),
         "nodes",
     )
     members = stored(nodes.select("id", F.explode("entries").alias("entry")), "members")
@@ -300,7 +300,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
         pairs = stored(pairs.select("id", "hub"), "pairs")
         if pairs.isEmpty():
             continue
-        judged = stored(compare(pairs, nodes, words, percent), "compared")
+        judged = stored(compare(pairs, nodes, rows, words, percent), "compared")
         compared = judged if compared is None else compared.unionByName(judged)
         own, hubs = (component.select(F.col("id").alias(k), F.col("component").alias(v)) for k, v in (("id", "a"), ("hub", "b")))
         links = stored(judged.where("linked").join(own, "id").join(hubs, "hub").select("a", "b").distinct(), "links")
