@@ -18,10 +18,14 @@ from cohortlens.llm.tables import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    measured = quality_rules.measure_documents(docs, docs.columns)
-    judged = quality_rules.judge(measured, quality_rules.group_limits(measured))
-    return judged.where("kept").select("row.*")
+    """Documents that pass the quality rules.
+
+    Texts are measured once and written with their measures. The limits are written too, so Spark knows
+    how small they are and brings them to the texts.
+    """
+    measured = stored(quality_rules.measure_documents(docs, docs.columns), "measures")
+    limits = stored(quality_rules.group_limits(measured), "limits")
+    return quality_rules.judge(measured, limits).where("kept").select("row.*")
 
 
 def numbered_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
