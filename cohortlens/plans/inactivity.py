@@ -98,7 +98,7 @@ def inactivity_risk(
     encoder = OneHotEncoder(inputCols=bands, outputCols=[f"{b}_is" for b in bands], handleInvalid="keep", dropLast=False)
     every_band = history.sparkSession.range(max(sizes)).select(*[F.least("id", F.lit(n - 1)).cast("int").alias(b) for b, n in zip(bands, sizes)])
     describe = Pipeline(stages=[encoder, VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")]).fit(every_band)
-    model = LogisticRegression(weightCol="users", regParam=1e-4, tol=1e-9).fit(describe.transform(cells))
+    model = LogisticRegression(weightCol="users", regParam=1e-4).fit(describe.transform(cells))
     scored = model.transform(describe.transform(described(history, 0)))
     return scored.select(
         "user_id", F.col("inactive").alias("became_inactive"), F.round(vector_to_array("probability")[1], 6).alias("inactivity_score")
