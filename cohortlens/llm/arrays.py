@@ -20,12 +20,12 @@ MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 SPACES = b"\t\n\x0b\x0c\r "
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``PIECE_BYTES`` together."""
+def pieces(batch: pa.RecordBatch, text: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``size`` bytes together."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     if not len(sizes):
         return
-    block = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+    block = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(sizes)]
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         yield batch.slice(lo, hi - lo)
@@ -82,11 +82,12 @@ class PrefixHashes:
     """Polynomial hashes of all prefixes of an array, from which any substring's follows.
 
     The array holds bytes, or 64-bit hashes of longer items such as words. Arithmetic is modulo 2**64 with an odd multiplier, which has an inverse, so the hash of
-    ``data[a:b]`` is ``(prefix[b] - prefix[a]) / multiplier**a``.
+    ``data[a:b]`` is ``(prefix[b] - prefix[a]) / multiplier**a``. Tables of powers are kept for arrays of
+    up to about ``usual`` items, and made anew for longer ones.
     """
 
-    def __init__(self, data: np.ndarray) -> None:
-        powers, self.inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    def __init__(self, data: np.ndarray, usual: int = PIECE_BYTES) -> None:
+        powers, self.inverse = _powers(1 << max(usual.bit_length(), int(len(data)).bit_length()))
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         codes = byte_codes()[data] if data.dtype == np.uint8 else data
         np.cumsum(codes * powers[: len(data)], out=self.prefix[1:])

@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import (
-    PIECE_BYTES,
     SPACES,
     PrefixHashes,
     lower_ascii,
@@ -57,6 +56,8 @@ BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
 TOKEN_BITS = np.uint64(52)
+# Texts are turned into sets this many bytes at a time: less memory for each task, and no slower.
+SET_BYTES = 1 << 18
 SKETCH = ("a", "b", "c", "d")
 
 
@@ -68,7 +69,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     data = lower_ascii(data)
     starts, ends, before = word_spans(data, offsets, word_table(SPACES))
-    hashes = PrefixHashes(data).of(starts, ends)
+    hashes = PrefixHashes(data, SET_BYTES).of(starts, ends)
     n = np.diff(before)
     text = np.repeat(np.arange(len(texts)), n)
     shingles = windows(hashes, words)
@@ -184,7 +185,7 @@ def sketches(sets: np.ndarray, n: int) -> pa.StructArray:
 
 
 def _small_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batch):
+    for piece in pieces(batch, size=SET_BYTES):
         for at in range(0, piece.num_rows, TEXTS):
             yield piece.slice(at, TEXTS)
 
@@ -253,7 +254,7 @@ def compare(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, words: int, per
             for row in range(batch.num_rows):
                 texts.append(tuple(unpack(batch.column(c)[row].as_py()).decode() for c in ("a", "b")))
                 size += len(texts[-1][0]) + len(texts[-1][1])
-                if size > PIECE_BYTES or len(texts) == TEXTS or row + 1 == batch.num_rows:
+                if size > SET_BYTES or len(texts) == TEXTS or row + 1 == batch.num_rows:
                     linked = linked_pairs(pa.array([t[0] for t in texts]), pa.array([t[1] for t in texts]), words, percent)
                     own = batch.slice(first, len(texts))
                     yield pa.RecordBatch.from_arrays([own.column("id"), own.column("hub"), pa.array(linked)], ["id", "hub", "linked"])
