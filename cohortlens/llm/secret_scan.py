@@ -1,7 +1,7 @@
 """Credentials left in texts: keys, tokens and passwords.
 
 Any long run of letters and digits may be a credential, with dots or without, and so may any password
-in a url and any value assigned to a word such as "password". Most are not: card numbers, checksums,
+in a url, any value assigned to a word such as "password", and any private key block. Most are not: card numbers, checksums,
 identifiers, file names, plain words. A random forest separates them by the candidate's length and mix of
 characters, how often the kind of character changes, how much of it is dictionary words, and the
 words and the path it stands in.
@@ -9,7 +9,8 @@ words and the path it stands in.
 The forest learns from labelled findings. Where none are given, :func:`settled` labels those whose
 form leaves no doubt, such as a provider's key format on one side and plain numbers on the other. At
 most ``SAMPLE_FINDINGS`` findings of each label are used. Its trees then become one SQL expression,
-which scores the candidates of a text in place: texts are neither exploded nor shuffled.
+which scores the candidates of a text in place: texts are neither exploded nor shuffled. They are read
+twice, once to learn and once to score.
 """
 
 from __future__ import annotations
@@ -22,12 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.quality_rules import let
+from cohortlens.llm.tables import stored
 
 SAMPLE_FINDINGS = 5_000
 TREES = 20
 DEPTH = 5
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
+# A random string has more different characters the longer it is, up to about this length.
+VARIED_CHARS = 64
 MASK = "[secret removed]"
 
 CREDENTIAL_WORDS = r"(?i)passw|passphrase|secret|token|api.?key|access.?key|credential|private.?key|auth(?!or(?!iz))"
@@ -36,16 +40,26 @@ NAMED = (
     r"(?<=[:=\s\x22'])(?<=[:=]\s{0,3}[\x22']?)(?=[^\s\x22'=:])(?!(?i:bearer|basic)\s)"
     r"(?<=(?i:passw|passwd|password|passphrase|secret|token|api.?key|access.?key|credentials?|private.?key|auth|authorization)"
     r"(?:[_-][A-Za-z0-9_-]{0,20})?[\x22']?\s{0,3}[:=]\s{0,3}[\x22']?)"
-    r"(?:(?<=\x22)[^\x22\n]{1,500}(?=\x22)|(?<=')[^'\n]{1,500}(?=')|[^\s\x22'<>]*[^\s\x22'<>,;.)}\]])"
+    r"(?:(?<=\x22)[^\x22\n]++(?=\x22)|(?<=')[^'\n]++(?=')|[^\s\x22'<>]*[^\s\x22'<>,;.)}\]])"
 )
 # The password of scheme://user:password@host.
 IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]+(?=@)"
 # At least 16 characters with a digit, not inside a longer run, e-mail address or url: parts joined by dots, or one run.
 DOTTED = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z_.-]*+[0-9])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-])(?>[A-Za-z0-9_.-]{15,}[A-Za-z0-9_-])(?![@/])"
 RUN = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}(?![@.][A-Za-z0-9])"
-CANDIDATE = "|".join((NAMED, IN_URL, DOTTED, RUN))
-# What stands for a value or is none: words, names of hosts and files, calls, variables.
-PLAIN = r"^[A-Za-z]?[a-z]*[!?]*$|^[a-z]+([ -][a-z]+)*$|^[0-9.,]{1,5}$|\.[a-z]{2,5}$|^[A-Za-z_.]+[(\[]|^[$<{%*\[]"
+# A private key with its first and last line, and header lines if there are any.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:\s{0,4}[A-Za-z-]{1,40}: [^\n]*+){0,8}"
+    r"[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+)
+CANDIDATE = "|".join((KEY_BLOCK, NAMED, IN_URL, DOTTED, RUN))
+# What stands for a value or is none: words, names of hosts and files, calls, three words in a row.
+PLAIN = (
+    r"^[A-Za-z]?[a-z]*[!?]*$|^[a-z]+([ -][a-z]+)*$|^[0-9.,]{1,5}$|\.[a-z]{2,5}$|^[A-Za-z_.]+[(\[]"
+    r"|(^|\s)(\p{L}+[,.;:!?]*\s+){2}\p{L}+([,.;:!?\s]|$)"
+    # Variables and blanks to fill in: $NAME, $name, ${name}, <name>, {name}, %s, %(name)s, %NAME%, [name], ***.
+    r"|^\$([A-Z_][A-Z0-9_]*|[a-z_]+|[({].*)$|^<[^>]*>?$|^\{|^%([a-z]|[({].*|[A-Z_]+%)$|^\[[A-Za-z _-]*\]?$|^\*+$"
+)
 
 # Formats that providers document for their keys.
 PROVIDER_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{20,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{24,}|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*)$"
@@ -77,7 +91,7 @@ def candidates(text: Column, path: Column) -> Column:
             share(r"[0-9]").alias("digits"),
             share(r"[A-Z]").alias("capitals"),
             share(r"[0-9](?![0-9])|[A-Z](?![A-Z])|[a-z](?![a-z])").alias("changes"),
-            (F.size(F.array_distinct(F.split(secret, ""))) / length).alias("variety"),
+            (F.size(F.array_distinct(F.split(secret, ""))) / F.least(length, F.lit(VARIED_CHARS))).alias("variety"),
             (1 - F.length(F.regexp_replace(secret, DICTIONARY, "")) / length).alias("words"),
             flag(secret, PLAIN).alias("plain"),
             flag(F.coalesce(path, F.lit("")), HARMLESS_PATHS).alias("harmless_path"),
@@ -119,7 +133,8 @@ def settled(finding: Column) -> Column:
     secret, near, assigned = finding["secret"], finding["credential_near"] == 1, finding["assigned"] == 1
     harmless = (finding["harmless_near"] == 1) | (finding["harmless_path"] == 1)
     return (
-        F.when(secret.rlike(PROVIDER_FORMATS) & ~harmless, 1)
+        F.when(secret.startswith("-----BEGIN "), 1)
+        .when(secret.rlike(PROVIDER_FORMATS) & ~harmless, 1)
         .when((finding["plain"] == 1) & (finding["in_url"] == 0), 0)
         .when((finding["in_url"] == 1) & (finding["words"] < 0.3) & ~harmless, 1)
         .when(near & assigned & (finding["variety"] > 0.2) & (finding["words"] < 0.3) & ~harmless, 1)
@@ -174,7 +189,7 @@ def scan_secrets(docs: DataFrame, keep: list[str], labelled: DataFrame | None =
     else:
         context = F.concat_ws("", "before", "secret", "after")
         found = labelled.select(F.explode(candidates(context, F.col("path"))).alias("f"), "secret", "label").where("f.secret = secret")
-    forest = train(found.where("label is not null"))
+    forest = train(stored(found.where("label is not null"), "findings"))
     sure = F.transform("found", lambda f: F.struct(f["secret"].alias("secret"), F.coalesce(settled(f), F.lit(0)).cast("double").alias("score")))
     score = F.expr(f"transform(found, f -> named_struct('secret', f.secret, 'score', {forest}))") if forest else sure
     if forest and labelled is None:
