@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 
 from cohortlens.sources.workspace import work_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder, and read back.
 
     Later steps reread the files instead of computing the rows again, also after executors are lost.
+    Spark therefore removes the shuffle files of ``df`` as soon as it is written, so that a job of many
+    steps needs disk for the shuffles of one step only.
     """
     path = f"{work_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
