@@ -6,10 +6,10 @@ therefore indexed by the hashes of its segments' subsets, and only sets that sha
 How many differences are possible depends on the sizes, so sets are segmented by size band, and also in
 the bands of all smaller sets that they may link with. Some segments may instead be twice as wide and also indexed with each
 one element left out, which tolerates a difference; :func:`allocate` uses them where they cost less.
-A segment can also be empty. Very many sets would share that, so it is no entry. Small sets with an
-empty segment have their others indexed with each one element left out instead. Larger ones need not:
-that the differences of two linked sets hit each of over ``FEW_SEGMENTS`` segments, most of them only
-once, is about as likely as two equal hashes.
+A segment can also be empty. Very many sets would share that, so it is no entry. A set with so many
+empty segments that differences could hit all others has these indexed with each one element left out
+as well. In the rare case that differences could hit all of them twice, the set also has entries for its
+empty segments, which only such sets have. So no two linked sets are without a common entry.
 
 Groups of near copies can be very large, so their pairs are never listed. Each index entry elects a
 hub, and its members are compared with the hub only, on their actual texts. Linked sets are merged
@@ -51,7 +51,6 @@ from cohortlens.llm.tables import stored
 BAND_GROWTH = 1.4
 COMPARISON_COST = 50
 HUB_GROWTH = 8
-FEW_SEGMENTS = 16
 BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
@@ -85,7 +84,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return sets, np.bincount((sets >> TOKEN_BITS).astype(np.int64), minlength=len(texts))
 
 
-def most_differences(total: int, percent: int) -> int:
+def most_differences(total: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many elements two linked sets of ``total`` elements together can differ in."""
     return (100 - percent) * total // (100 + percent)
 
@@ -124,6 +123,21 @@ def size_bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tuple(np.array(x, np.int64) for x in (least[:-1], most, plain, wide))
 
 
+def subset_hashes(
+    parts: np.ndarray, band: np.ndarray, text: np.ndarray, part: np.ndarray, tokens: np.ndarray, salt: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For sets cut into ``parts`` each: of every part its text, name, sum and number of elements, and
+    of every element the row of its part."""
+    base = np.cumsum(parts) - parts
+    of = np.repeat(np.arange(len(parts)), parts)
+    at = base[text] + part
+    sums = np.zeros(len(of), np.uint64)
+    np.add.at(sums, at, tokens)
+    number = (np.arange(len(of)) - base[of]).astype(np.uint64)
+    name = mix((band[of].astype(np.uint64) << np.uint64(40)) + number + np.uint64(salt))
+    return of, name, sums, np.bincount(at, minlength=len(of)), at
+
+
 def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index entries of all sets, the text of each, and how many segments of each set have an entry.
 
@@ -138,29 +152,38 @@ def index_entries(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
     lower = takewhile(lambda band: in_band(band).any(), (own_band - k for k in count(1)))
     for band in (own_band, *lower):
         member = in_band(band)
-        segments = np.where(member, plain[band] + wide[band], 0)
-        base = np.cumsum(segments) - segments
+        # The most differences from a set that it links with: one of this band, or else a larger one.
+        partner = np.where(band == own_band, sizes * 100 // percent, least[band + 1] - 1)
+        differences = most_differences(sizes + partner, percent)
         use = member[text]
         t, x = text[use], tokens[use]
         b = band[t]
         slot = (mix(x ^ (b + 1).astype(np.uint64)) >> np.uint64(11)) % (plain[b] + 2 * wide[b]).astype(np.uint64)
         slot = slot.astype(np.int64)
         segment = np.where(slot < plain[b], slot, plain[b] + (slot - plain[b]) // 2)
-        at = base[t] + segment
-        sums = np.zeros(segments.sum(), np.uint64)
-        np.add.at(sums, at, x)
-        elements = np.bincount(at, minlength=len(sums))
-        of = np.repeat(np.arange(len(sizes)), segments)
-        filled = np.bincount(of[elements > 0], minlength=len(sizes))
-        indexed.append(np.where(wide[band] == 0, filled, 0))
-        name = mix((band[of].astype(np.uint64) << np.uint64(40)) + (np.arange(len(of)) - base[of]).astype(np.uint64) + np.uint64(1))
-        found.append(mix(sums ^ name)[elements > 0])
-        owner.append(of[elements > 0])
-        left_out = ((slot >= plain[b]) | ((filled < segments) & (segments <= FEW_SEGMENTS))[t]) & (elements[at] > 1)
+        segments = np.where(member, plain[band] + wide[band], 0)
+        of, name, sums, elements, at = subset_hashes(segments, band, t, segment, x, 1)
+        filled = elements > 0
+        indexed.append(np.where(wide[band] == 0, np.bincount(of[filled], minlength=len(sizes)), 0))
+        found.append(mix(sums ^ name)[filled])
+        owner.append(of[filled])
+        # Without a common entry, each filled segment has a difference, and each wide one with two elements has two.
+        is_wide = np.zeros(len(of), bool)
+        is_wide[at] = slot >= plain[b]
+        hit = np.bincount(of, np.minimum(elements, 1 + is_wide), len(sizes))
+        left_out = ((slot >= plain[b]) | (hit <= differences)[t]) & (elements[at] > 1)
         if left_out.any():
             at = at[left_out]
             found.append(mix((sums[at] - x[left_out]) ^ name[at]))
             owner.append(t[left_out])
+        # With one element left out everywhere, only sets that differences can hit twice in each segment still miss.
+        sparse = member & (np.bincount(of, np.minimum(elements, 2), len(sizes)) <= differences)
+        if sparse.any():
+            use = sparse[t]
+            slots = np.where(sparse, plain[band] + 2 * wide[band], 0)
+            of, name, sums, *_ = subset_hashes(slots, band, t[use], slot[use], x[use], 1 << 39)
+            found.append(mix(sums ^ name))
+            owner.append(of)
     return np.concatenate(found), np.concatenate(owner), indexed[0]
 
 

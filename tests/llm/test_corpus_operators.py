@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import repeated_text, similar_sets, suffixes
@@ -75,6 +76,25 @@ def test_sketches_never_differ_more_than_their_sets():
             assert flipped <= len(a ^ b)
 
 
+@pytest.mark.parametrize("percent", [50, 70, 80, 90])
+def test_linked_sets_always_share_an_index_entry(percent):
+    random = np.random.default_rng(percent)
+    sets, sizes = [], []
+    for _ in range(2000):  # pairs that differ as much as linked sets may
+        n = int(random.integers(1, 40))
+        union = int(random.integers(n, n * 100 // percent + 1))
+        common = -(-percent * union // 100)
+        elements = random.permutation(np.unique(random.integers(0, 1 << 52, union, dtype=np.uint64)))
+        for part in (elements[:n], np.concatenate([elements[:common], elements[n:]])):
+            sets.append(np.sort(part) | np.uint64(len(sizes) << 52))
+            sizes.append(len(part))
+    entries, owner, _ = similar_sets.index_entries(np.concatenate(sets), np.array(sizes), percent)
+    of = [set() for _ in sizes]
+    for entry, text in zip(entries.tolist(), owner.tolist()):
+        of[text].add(entry)
+    assert all(a & b for a, b in zip(of[::2], of[1::2]))
+
+
 def test_near_duplicates_on_odd_rows(spark, odd_documents):
     found = similar_sets.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()
