@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -105,52 +106,87 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def influence(edges: DataFrame, src: str, dst: str, follow: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+# Steps of influence that are taken before they are combined.
+STEPS = 8
+
+
+def influence(edges: DataFrame, src: str, dst: str, follow: float = 0.85, tolerance: float = 8e-4) -> DataFrame:
     """``node, influence``: how often a reader who keeps following edges arrives at each node.
 
     The reader goes on along a random edge of the present node with probability ``follow``, and
     otherwise, or where no edge leaves, to any node. Repeated edges count once and self-loops not at
     all. Values add up to 1, and each is within the share ``tolerance`` of its exact value.
 
-    Influence is the sum of what arrives after 0, 1, 2... steps. Every turn adds a step. If what arrives
-    at each node is at least ``low`` and at most ``high`` times that of the step before, the same holds for all
-    later steps, so the sum of these lies between two geometric series. The turns end when both are
-    close enough for every node, mostly after 20 to 60, whatever the number of nodes.
+    Up to a common factor, influence is the sum of what arrives after 0, 1, 2... edges if one reader
+    starts at each node. That sum converges slowly in networks with very popular nodes. So after every
+    ``STEPS`` steps, these are weighted such that as little as possible is missing (``missing``), and
+    the next steps start from that. What is still missing bounds the error of every node.
+
+    The edges stay where they are, grouped by their source. Only what arrives is shuffled in each step.
     """
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = scratch_table(ends.where("a != b").distinct(), "links")
+    pairs = scratch_table(ends.where("a != b").distinct(), "links")
+    share = pairs.groupBy("a").agg((follow / F.count(F.lit(1))).alias("share"))
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = pairs.repartition(tasks, "a").join(share, "a").persist()
     nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
-    out = links.where("b is not null").groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    nodes = scratch_table(nodes.join(out, "node", "left"), "nodes")
-    n = nodes.count()
-    start = (1 - follow) / max(1, n)
-    state = nodes.select("node", "out", F.lit(start).alias("step"), F.lit(start).alias("total"))
-    lost = state.where("out is null").agg(F.sum("step")).first()[0] or 0.0
+    one, none = F.lit(1.0), F.lit(0.0)
+    state = scratch_table(nodes.select("node", none.alias("found"), one.alias("least"), one.alias("missing")), "influence")
+    names = [f"step{k}" for k in range(STEPS + 1)]
+    first = True
     while True:
-        sent = state.where("out is not null").select(F.col("node").alias("a"), (F.col("step") / F.col("out")).alias("share"))
-        arrived = links.join(sent, "a").groupBy(F.col("b").alias("node")).agg(F.sum("share").alias("arrived"))
-        step = follow * (F.coalesce("arrived", F.lit(0.0)) + lost / max(1, n))
-        state = (
-            state.join(arrived, "node", "left").select("node", "out", F.col("step").alias("before"), step.alias("step"), "total")
-            .withColumn("total", F.col("total") + F.col("step"))
-        )
-        fell = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
+        steps = state.withColumnRenamed("missing", names[0])
+        sent = state.select(F.col("node").alias("a"), F.col("missing").alias("step"))
+        for name in names[1:]:
+            # Seven digits are enough here, and leave less to shuffle and write.
+            part = (F.col("step") * F.col("share")).cast("float")
+            arrived = links.join(sent, "a").groupBy(F.col("b").alias("node")).agg(F.sum(part).cast("float").alias(name))
+            arrived = scratch_table(arrived, "steps")
+            steps = steps.join(arrived, "node", "left")
+            sent = arrived.select(F.col("node").alias("a"), F.col(name).alias("step"))
+        steps = scratch_table(steps.fillna(0.0, names), "influence")
+        weights = _step_weights(steps, names)
+        if weights is None:
+            break
+        # A step's weight adds to what is found, and takes from what is missing there and one step later.
+        left = np.append(0.0, weights) - np.append(weights, 0.0)
+        left[0] += 1
+        total = lambda factors: sum((F.col(name) * float(x) for name, x in zip(names, factors)), none)
+        # No node's exact value is less than what arrives in any one of the first steps, or their mean.
+        least = total([1 / 3] * 3) if first else F.col("least")
         seen = Observation()
         state = scratch_table(
-            state.observe(
-                seen, F.min(fell).alias("low"), F.max(fell).alias("high"), F.max(F.col("step") / F.col("total")).alias("share"),
-                F.sum(F.when(F.col("out").isNull(), F.col("step"))).alias("lost"),
+            steps.select("node", (F.col("found") + total(weights)).alias("found"), least.alias("least"), total(left).alias("missing"))
+            .observe(
+                seen, F.max(F.abs("missing") / F.col("least")).alias("error"), F.sum(F.abs("missing")).alias("missing"),
+                F.sum("found").alias("found"),
             ),
             "influence",
         )
-        low, high, share, lost = (seen.get[k] for k in ("low", "high", "share", "lost"))
-        if low is None:
+        first = False
+        # The second part is the error of the sum that values are divided by.
+        if seen.get["error"] + seen.get["missing"] / (1 - follow) / seen.get["found"] <= tolerance:
             break
-        lost = lost or 0.0
-        if high < 1:
-            least, most = low / (1 - low), high / (1 - high)
-            if share * (most - least) / 2 <= tolerance:
-                state = state.withColumn("total", F.col("total") + F.col("step") * (least + most) / 2)
-                break
-    whole = state.agg(F.sum("total")).first()[0] or 1.0
-    return state.select("node", (F.col("total") / whole).alias("influence"))
+    links.unpersist()
+    whole = state.agg(F.sum("found")).first()[0] or 1.0
+    return state.select("node", (F.col("found") / whole).alias("influence"))
+
+
+def _step_weights(steps: DataFrame, names: list[str]) -> np.ndarray | None:
+    """Weights of all steps but the last that leave the least missing, by least squares.
+
+    Nodes count by the inverse of their value, so popular ones do not outweigh all others.
+    """
+    value = F.greatest(F.lit(1.0), sum((F.col(name) for name in names), F.col("found")))
+    at = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    sums = steps.agg(*[F.sum(F.col(names[i]) * F.col(names[j]) / value) for i, j in at]).first()
+    if sums[0] is None:
+        return None
+    products = np.zeros((len(names), len(names)))
+    for (i, j), x in zip(at, sums):
+        products[i, j] = products[j, i] = x
+    change = np.eye(len(names))[:-1] - np.eye(len(names))[1:]
+    square, side = change @ products @ change.T, change @ products[0]
+    size = np.sqrt(np.maximum(np.diag(square), 0))
+    size[size == 0] = 1
+    return np.linalg.lstsq(square / np.outer(size, size), side / size)[0] / size

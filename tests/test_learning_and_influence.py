@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import influence, members_together
+from cohortlens.operators import graph, influence, members_together
 from cohortlens.plans import inactivity, social
 from cohortlens.sources import TableSet
 
@@ -88,6 +88,18 @@ def test_influence_of_accounts(spark, sf0001):
     assert influence(spark.createDataFrame([], "a long, b long"), "a", "b").isEmpty()
 
 
+def test_influence_takes_few_steps_with_popular_accounts(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    edges = [(int(a), int(b)) for a, b in zip(rng.integers(0, 2000, 9000), 2000 * rng.random(9000) ** 6)]
+    edges = [(a, b) for a, b in edges if a > 1] + [(0, 1), (1, 0)]
+    written = []
+    write = graph.scratch_table
+    monkeypatch.setattr(graph, "scratch_table", lambda df, name: written.append(name) or write(df, name))
+    found = {r.node: r.influence for r in influence(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
+    assert found == pytest.approx(exact_influence(edges), rel=1e-3)
+    assert len(written) <= 36
+
+
 def test_pairs_of_large_groups(spark):
     rows = [(1, k) for k in range(100)] + [(2, 5), (2, 5), (2, 99), (3, 7)]
     found = {(r.a, r.b): r.groups for r in members_together(spark.createDataFrame(rows, "g int, m int"), "g", "m").collect()}
