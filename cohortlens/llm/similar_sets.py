@@ -311,6 +311,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     compared = None
     for turn in count():
         entries = members.join(component, "id")
+        if turn == 0:  # most rows are in this turn: the hubs are chosen from the same shuffled rows that they then join
+            entries = entries.repartition("entry")
         spanning = stored(_candidates(entries.join(_hubs(entries, turn), "entry"), percent), "members")
         if spanning.isEmpty():
             break
