@@ -46,11 +46,12 @@ from cohortlens.llm.arrays import (
 )
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.shared_keys import key_filter, may_contain
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, stored_without_steps
 
 BAND_GROWTH = 1.4
 COMPARISON_COST = 50
-HUB_GROWTH = 8
+# How many hubs an entry has in each turn, at most. A few at first: they join most copies, which spares comparisons.
+FIRST_HUBS, HUB_GROWTH = (1, 8), 64
 BROADCAST_PAIRS = 1_000_000
 # Shingles are kept as 52-bit hashes, which leaves 12 bits for the text's number in a batch.
 TEXTS = 4_096
@@ -300,18 +301,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     and wordless texts have no shingles and stay alone. A row without id belongs to the component of
     documents with the same shingles, or else to none (null). Repeated rows each keep their result.
     """
-    rows = stored(describe(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), words, percent), "sets")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    return stored_without_steps(docs.sparkSession, "groups", lambda: _grouped(texts, words, percent))
+
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """:func:`near_duplicates` of ``docs`` (``id, text``), read from the steps stored for it."""
+    rows = stored(describe(docs, words, percent), "sets")
     nodes = stored(
         rows.where("id is not null and size(entries) > 0").groupBy("n", "print")
         .agg(F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("row", "segments", "sketch", "entries")]),
         "nodes",
     )
-    members = stored(nodes.select("id", F.explode("entries").alias("entry")), "members")
     component = nodes.select("id", "n", "sketch", F.col("id").alias("component"))
     compared = None
     for turn in count():
-        entries = members.join(component, "id")
-        if turn == 0:  # most rows are in this turn: the hubs are chosen from the same shuffled rows that they then join
+        if turn == 0:
+            entries = nodes.select("id", "n", "sketch", F.col("id").alias("component"), F.explode("entries").alias("entry"))
+        else:
+            entries = members.join(component, "id")
+        if turn < 2:  # most rows are in these turns: the hubs are chosen from the same shuffled rows that they then join
             entries = entries.repartition("entry")
         spanning = stored(_candidates(entries.join(_hubs(entries, turn), "entry"), percent), "members")
         if spanning.isEmpty():
@@ -352,8 +361,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
 def _hubs(entries: DataFrame, turn: int) -> DataFrame:
     """``entry, hubs`` for the entries that span several components: one hub, later more and more."""
+    most = FIRST_HUBS[turn] if turn < len(FIRST_HUBS) else FIRST_HUBS[-1] * HUB_GROWTH ** (turn - len(FIRST_HUBS) + 1)
     hub = (F.min if turn % 2 == 0 else F.max)(F.struct("n", "id", "component", "sketch"))
-    parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(HUB_GROWTH ** turn)).alias("part")] if turn else []
+    parts = [F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(most)).alias("part")] if turn else []
     return (
         entries.groupBy("entry", *parts)
         .agg(hub.alias("hub"), F.min("component").alias("a"), F.max("component").alias("b"))
@@ -389,13 +399,21 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int, compared: DataFr
     if compared is not None:
         pairs = pairs.join(compared.select("id", "hub"), ["id", "hub"], "left_anti")
         pairs = pairs.join(compared.select(F.col("hub").alias("id"), F.col("id").alias("hub")), ["id", "hub"], "left_anti")
-    own, other = (nodes.select(F.col("id").alias(name), F.struct("n", "segments", "entries").alias(f"{name}_set")) for name in ("id", "hub"))
+    pairs = stored(pairs, "candidates")
+    few = pairs.count() <= BROADCAST_PAIRS
+
+    def sets(name: str) -> DataFrame:
+        """The sets on one side of the pairs. If these are few, the others are left out before the shuffle."""
+        ids = pairs.select(F.col(name).alias("id")).distinct()
+        some = nodes.join(F.broadcast(ids), "id", "left_semi") if few else nodes
+        return some.select(F.col("id").alias(name), F.struct("n", "segments", "entries").alias(f"{name}_set"))
+
     a, b = F.col("id_set"), F.col("hub_set")
     differences = F.floor((100 - percent) * (a["n"] + b["n"]) / (100 + percent))
     segments = F.when(a["n"] <= b["n"], a["segments"]).otherwise(b["segments"])
     common = F.size(F.array_intersect(a["entries"], b["entries"]))
     return (
-        pairs.join(own, "id").join(other, "hub")
+        pairs.join(sets("id"), "id").join(sets("hub"), "hub")
         .where(F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
         .where(common >= segments - differences)
     )

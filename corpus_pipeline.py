@@ -9,12 +9,13 @@ writes every result, so a later stage never repeats an earlier one's work.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, packing, quality_rules, secret_scan, similar_sets
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, stored_without_steps
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -88,5 +89,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table of ``folder``."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored_without_steps(spark, name.replace(" ", "-"), partial(stage, spark, docs, folder))
     return docs

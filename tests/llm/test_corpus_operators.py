@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import repeated_text, similar_sets, suffixes
 from cohortlens.llm.arrays import PrefixHashes
 from cohortlens.llm.components import connected_components
+from cohortlens.sources.workspace import work_dir
 from llm_texts import words
 
 
@@ -102,6 +104,16 @@ def test_near_duplicates_on_odd_rows(spark, odd_documents):
     assert similar_sets.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_leave_only_their_result_on_disk(spark):
+    docs = spark.createDataFrame(list(enumerate([*family(3), *scattered(4)])), "doc_id int, text string")
+    folder = Path(work_dir(spark).removeprefix("file:"), "llm")
+    before = set(folder.glob("*"))
+    groups = similar_sets.near_duplicates(docs)
+    left = set(folder.glob("*")) - before
+    assert [path.name.partition("-")[0] for path in left] == ["groups"]
+    assert groups.count() == docs.count()
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
