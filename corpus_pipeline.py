@@ -51,8 +51,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     doc_id = F.col("row.doc_id")
     order = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "key")
     first = groups.join(rows.select("key", order.alias("order")), "key").groupBy("component_id").agg(F.min("order").alias("first"))
-    copies = groups.join(first.select("first.key"), "key", "left_anti").select("key")
-    return rows.join(copies, "key", "left_anti").select("row.*")
+    copies = stored(groups.join(first.select("first.key"), "key", "left_anti").select("key"), "copies")
+    return rows.join(similar_sets.sent_if_few(copies), "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

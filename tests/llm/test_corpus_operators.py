@@ -67,6 +67,24 @@ def test_near_duplicates_equal_brute_force(spark, odd_documents):
         assert found == expected_groups(rows, size, percent)
 
 
+def test_near_duplicates_of_large_sets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SKETCHED", 100)
+    monkeypatch.setattr(similar_sets, "BROADCAST_ROWS", 0)
+    rows = list(enumerate([*family(3), *scattered(4), *family(3)]))
+    found = similar_sets.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(rows, 5, 80)
+
+
+def test_texts_with_too_many_differences_are_not_compared(spark, monkeypatch):
+    compared = []
+    compare = similar_sets.compare
+    monkeypatch.setattr(similar_sets, "compare", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    rows = [(k, words(480, 7) + " " + words(120, 20 + k)) for k in range(6)]  # two thirds of their shingles are common
+    found = similar_sets.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert not compared
+
+
 def test_sketches_never_differ_more_than_their_sets():
     texts = [t for f in range(6) for t in family(f)] + ["", "one", None]
     sets, sizes = similar_sets.shingle_sets(pa.array(texts, pa.string()), 3)
